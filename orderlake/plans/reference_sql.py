@@ -1,0 +1,185 @@
+"""Reference SQL for the jobs, in DuckDB's dialect, used to test them.
+
+Each constant states what one job returns, over views named after the sources
+(``customers``, ``purchase_orders``, ``order_items``, ...). They are written
+independently of the Spark plans: straightforward SQL with window functions
+for "first row in file order" (a view over a Parquet file yields its rows in
+file order, so ``row_number() OVER ()`` numbers them in that order).
+"""
+
+from __future__ import annotations
+
+
+def _ts(col: str) -> str:
+    """Timestamp text to TIMESTAMP; other layouts and impossible dates to NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, "
+        r"'[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?') "
+        f"THEN TRY_CAST({col} AS TIMESTAMP) END"
+    )
+
+
+def _cents(col: str) -> str:
+    """Money as whole cents, NaN and NULL counted as 0."""
+    return f"coalesce(CAST(round((CASE WHEN isnan({col}) THEN NULL ELSE {col} END) * 100) AS BIGINT), 0)"
+
+
+def _money(col: str) -> str:
+    """Exact sum of a two-decimal money column."""
+    return f"(sum(CAST(round({col} * 100) AS BIGINT)) / 100.0)"
+
+
+def _first(source: str, key: str) -> str:
+    return (
+        f"SELECT * EXCLUDE (_pos, _rk) FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _pos) AS _rk "
+        f"FROM (SELECT *, row_number() OVER () AS _pos FROM {source})) WHERE _rk = 1"
+    )
+
+
+# Common table expressions building the dimensions and the item fact.
+STAR_CTES = f"""
+WITH
+dim_customers AS ({_first('customers', 'customer_id')}),
+dim_sellers AS ({_first('sellers', 'seller_id')}),
+dim_products AS (
+  SELECT p.*, t.product_category_name_english
+  FROM ({_first('products', 'product_id')}) p
+  LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name
+),
+fact AS (
+  SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id,
+         {_ts('i.shipping_limit_date')} AS shipping_limit_date,
+         i.price, i.freight_value,
+         ({_cents('i.price')} + {_cents('i.freight_value')}) / 100.0 AS item_total,
+         o.customer_id, o.order_status,
+         {_ts('o.order_purchase_timestamp')} AS order_purchase_timestamp,
+         o.order_approved_at,
+         {_ts('o.order_delivered_carrier_date')} AS order_delivered_carrier_date,
+         {_ts('o.order_delivered_customer_date')} AS order_delivered_customer_date,
+         {_ts('o.order_estimated_delivery_date')} AS order_estimated_delivery_date,
+         c.customer_city, c.customer_state,
+         p.product_category_name, p.product_category_name_english,
+         coalesce(strftime({_ts('o.order_purchase_timestamp')}, '%Y-%m'), 'NaT') AS year_month
+  FROM order_items i
+  JOIN purchase_orders o ON i.order_id = o.order_id
+  LEFT JOIN dim_customers c ON o.customer_id = c.customer_id
+  LEFT JOIN dim_products p ON i.product_id = p.product_id
+),
+delivered AS (
+  SELECT *, (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0
+            AS delivery_days
+  FROM fact
+  WHERE order_delivered_customer_date IS NOT NULL
+    AND (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0
+        BETWEEN 0 AND 365
+),
+reviews_m AS (
+  SELECT r.*, coalesce(strftime({_ts('o.order_purchase_timestamp')}, '%Y-%m'), 'NaT') AS year_month
+  FROM order_reviews r LEFT JOIN purchase_orders o ON r.order_id = o.order_id
+)
+"""
+
+DIM_CUSTOMERS_SQL = STAR_CTES + "SELECT * FROM dim_customers"
+
+DIM_SELLERS_SQL = STAR_CTES + "SELECT * FROM dim_sellers"
+
+DIM_PRODUCTS_SQL = STAR_CTES + "SELECT * FROM dim_products"
+
+FACT_ORDER_ITEMS_SQL = STAR_CTES + "SELECT * FROM fact"
+
+MONTHLY_REVENUE_SQL = STAR_CTES + f"""
+SELECT year_month, {_money('item_total')} AS revenue FROM fact GROUP BY year_month ORDER BY year_month
+"""
+
+CATEGORY_REVENUE_SQL = STAR_CTES + f"""
+SELECT product_category_name_english AS product_category, {_money('item_total')} AS revenue, count(*) AS n_items
+FROM fact WHERE product_category_name_english IS NOT NULL
+GROUP BY 1 ORDER BY revenue DESC, product_category
+"""
+
+TOP_CATEGORIES_SQL = STAR_CTES + f"""
+SELECT product_category_name_english AS product_category, {_money('item_total')} AS revenue
+FROM fact WHERE product_category_name_english IS NOT NULL
+GROUP BY 1 ORDER BY revenue DESC, product_category LIMIT 10
+"""
+
+TOP_CATEGORY_SQL = STAR_CTES + f"""
+SELECT t.product_category, t.revenue FROM (SELECT 1) one LEFT JOIN (
+  SELECT product_category_name_english AS product_category, {_money('item_total')} AS revenue
+  FROM fact WHERE product_category_name_english IS NOT NULL
+  GROUP BY 1 ORDER BY revenue DESC, product_category LIMIT 1) t ON TRUE
+"""
+
+TOTAL_REVENUE_SQL = STAR_CTES + f"""
+SELECT coalesce({_money('item_total')}, 0) AS total_revenue FROM fact
+"""
+
+DELIVERY_DAYS_ITEMS_SQL = STAR_CTES + f"""
+SELECT order_id, order_item_id, year_month, delivery_days FROM delivered
+"""
+
+DELIVERY_METRICS_SQL = STAR_CTES + f"""
+SELECT year_month, avg(delivery_days) AS avg_delivery_days FROM delivered GROUP BY year_month ORDER BY year_month
+"""
+
+MEAN_DELIVERY_SQL = STAR_CTES + f"""
+SELECT avg(avg_delivery_days) AS mean_delivery_days FROM (
+  SELECT year_month, avg(delivery_days) AS avg_delivery_days FROM delivered GROUP BY year_month)
+"""
+
+REVIEWS_MONTHLY_SQL = STAR_CTES + f"""
+SELECT year_month, avg(review_score) AS avg_review_score FROM reviews_m GROUP BY year_month ORDER BY year_month
+"""
+
+MONTHLY_REVENUE_BY_STATE_SQL = STAR_CTES + f"""
+SELECT year_month, customer_state, {_money('item_total')} AS revenue
+FROM fact WHERE customer_state IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = STAR_CTES + f"""
+SELECT year_month, product_category_name_english AS product_category, {_money('item_total')} AS revenue,
+       count(*) AS n_items
+FROM fact WHERE product_category_name_english IS NOT NULL
+GROUP BY 1, 2 ORDER BY year_month, revenue DESC, product_category
+"""
+
+MONTHLY_TOP_CATEGORIES_SQL = STAR_CTES + f"""
+SELECT year_month, category_rank, product_category, revenue FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year_month ORDER BY revenue DESC, product_category) AS INTEGER)
+            AS category_rank
+  FROM (SELECT year_month, product_category_name_english AS product_category, {_money('item_total')} AS revenue
+        FROM fact WHERE product_category_name_english IS NOT NULL GROUP BY 1, 2))
+WHERE category_rank <= 3 ORDER BY year_month, category_rank
+"""
+
+SELLER_REVENUE_SQL = STAR_CTES + f"""
+SELECT seller_id, {_money('item_total')} AS revenue, count(*) AS n_items, count(DISTINCT order_id) AS n_orders,
+       {_money('item_total')} / nullif((SELECT {_money('item_total')} FROM fact), 0) AS share
+FROM fact GROUP BY seller_id ORDER BY revenue DESC, seller_id
+"""
+
+SELLER_MONTHLY_REVENUE_SQL = STAR_CTES + f"""
+SELECT seller_id, year_month, {_money('item_total')} AS revenue, count(*) AS n_items
+FROM fact GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+DELIVERY_METRICS_BY_STATE_SQL = STAR_CTES + f"""
+SELECT year_month, customer_state, avg(delivery_days) AS avg_delivery_days, count(*) AS n_items
+FROM delivered WHERE customer_state IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+DELIVERY_METRICS_BY_SELLER_SQL = STAR_CTES + f"""
+SELECT seller_id, avg(delivery_days) AS avg_delivery_days, count(*) AS n_items
+FROM delivered GROUP BY 1 ORDER BY 1
+"""
+
+REVIEWS_BY_STATE_SQL = STAR_CTES + f"""
+SELECT c.customer_state, avg(r.review_score) AS avg_review_score, count(*) AS n_reviews
+FROM order_reviews r
+JOIN purchase_orders o ON r.order_id = o.order_id
+JOIN dim_customers c ON o.customer_id = c.customer_id
+WHERE c.customer_state IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""

@@ -1,0 +1,47 @@
+"""Each job against its reference SQL, over the sample sources and the odd copy.
+
+The odd copy holds nulls, repeated rows and repeated keys, so it exercises
+the keep-first rule, null keys, NaN money and junk timestamps.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, duckdb_rows
+from orderlake.plans import jobs
+from orderlake.plans import reference_sql as ref
+
+CASES = [
+    ("dim_customers", jobs.dim_customers, ref.DIM_CUSTOMERS_SQL, False),
+    ("dim_sellers", jobs.dim_sellers, ref.DIM_SELLERS_SQL, False),
+    ("dim_products", jobs.dim_products, ref.DIM_PRODUCTS_SQL, False),
+    ("fact_order_items", jobs.fact_order_items, ref.FACT_ORDER_ITEMS_SQL, False),
+    ("monthly_revenue", jobs.monthly_revenue, ref.MONTHLY_REVENUE_SQL, True),
+    ("category_revenue", jobs.category_revenue, ref.CATEGORY_REVENUE_SQL, True),
+    ("top_categories", jobs.top_categories, ref.TOP_CATEGORIES_SQL, True),
+    ("top_category", jobs.top_category, ref.TOP_CATEGORY_SQL, True),
+    ("total_revenue", jobs.total_revenue, ref.TOTAL_REVENUE_SQL, True),
+    ("delivery_days_items", jobs.delivery_days_items, ref.DELIVERY_DAYS_ITEMS_SQL, False),
+    ("delivery_metrics", jobs.delivery_metrics, ref.DELIVERY_METRICS_SQL, True),
+    ("mean_delivery", jobs.mean_delivery, ref.MEAN_DELIVERY_SQL, True),
+    ("reviews_monthly", jobs.reviews_monthly, ref.REVIEWS_MONTHLY_SQL, True),
+    ("monthly_revenue_by_state", jobs.monthly_revenue_by_state, ref.MONTHLY_REVENUE_BY_STATE_SQL, True),
+    ("monthly_revenue_by_category", jobs.monthly_revenue_by_category, ref.MONTHLY_REVENUE_BY_CATEGORY_SQL, True),
+    ("monthly_top_categories", jobs.monthly_top_categories, ref.MONTHLY_TOP_CATEGORIES_SQL, True),
+    ("seller_revenue", jobs.seller_revenue, ref.SELLER_REVENUE_SQL, True),
+    ("seller_monthly_revenue", jobs.seller_monthly_revenue, ref.SELLER_MONTHLY_REVENUE_SQL, True),
+    ("delivery_metrics_by_state", jobs.delivery_metrics_by_state, ref.DELIVERY_METRICS_BY_STATE_SQL, True),
+    ("delivery_metrics_by_seller", jobs.delivery_metrics_by_seller, ref.DELIVERY_METRICS_BY_SELLER_SQL, True),
+    ("reviews_by_state", jobs.reviews_by_state, ref.REVIEWS_BY_STATE_SQL, True),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, sf001, odd, name, job, sql, ordered, which):
+    root = sf001 if which == "sf0.01" else odd
+    df = job(spark, root)
+    cols, expected = duckdb_rows(root, sql)
+    assert df.columns == cols
+    assert_same_rows(df.collect(), expected, ordered=ordered)
