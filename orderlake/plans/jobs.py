@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import metrics, star
-from orderlake.sources.catalog import load_catalog, read_source
+from orderlake import functions as columns
+from orderlake.operators import dedup, profile
+from orderlake.plans import audits, metrics, report, star
+from orderlake.sources import catalog, schema, typing
+from orderlake.sources.catalog import SOURCES, data_columns, load_catalog, read_source
 
 FACT_SOURCES = ("order_items", "purchase_orders", "customers", "products", "category_translation")
 
@@ -133,3 +136,157 @@ def reviews_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Mean review score per customer state."""
     cat = load_catalog(spark, root, ("order_reviews", "purchase_orders", "customers"))
     return metrics.reviews_by_state(cat["order_reviews"], cat["purchase_orders"], star.dim_customers(cat["customers"]))
+
+
+# Cleaning and audits ------------------------------------------------------
+
+
+def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
+    """One review per order: the first review row of each order in file order."""
+    reviews = read_source(spark, root, "order_reviews")
+    return dedup.keep_first(reviews, "order_id").select(*data_columns(reviews))
+
+
+def dedup_full_row(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct rows of the orders source, as stored."""
+    return dedup.distinct_rows(read_source(spark, root, "purchase_orders"))
+
+
+def coerce_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """The orders source with its date and time columns parsed; bad values null."""
+    return columns.coerce_timestamps(read_source(spark, root, "purchase_orders", with_order=False))
+
+
+KEYED_SOURCES = (
+    ("customers", "customer_id"),
+    ("sellers", "seller_id"),
+    ("products", "product_id"),
+    ("purchase_orders", "order_id"),
+    ("order_reviews", "review_id"),
+)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys held by two or more rows in the keyed sources, with their row versions."""
+    cat = load_catalog(spark, root, [t for t, _ in KEYED_SOURCES], with_order=False)
+    return dedup.duplicate_keys({t: (cat[t], k) for t, k in KEYED_SOURCES})
+
+
+def dedup_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows before, after and removed by the dimension deduplication."""
+    keyed = KEYED_SOURCES[:3]
+    cat = load_catalog(spark, root, [t for t, _ in keyed], with_order=False)
+    return dedup.dedup_audit({t: (cat[t], k) for t, k in keyed})
+
+
+def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose references find no match."""
+    names = ("order_items", "purchase_orders", "order_reviews", "customers", "products", "sellers", "category_translation")
+    c = load_catalog(spark, root, names, with_order=False)
+    return audits.orphan_audit(
+        c["order_items"], c["purchase_orders"], c["order_reviews"], c["customers"], c["products"], c["sellers"],
+        c["category_translation"],
+    )
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, missing cells and distinct values of every column of every source."""
+    cat = load_catalog(spark, root, with_order=False, keep_index=True)
+    return profile.union_all([profile.column_profile(name, df) for name, df in cat.items()])
+
+
+def timestamp_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and unparseable values and the parsed range of every time column."""
+    return audits.timestamp_audit(load_catalog(spark, root, ("purchase_orders", "order_items", "order_reviews"), with_order=False))
+
+
+def category_translation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which native categories the translation covers, with their product counts."""
+    cat = load_catalog(spark, root, ("products", "category_translation"))
+    return audits.category_translation_coverage(cat["products"], cat["category_translation"])
+
+
+def first_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's first purchase and number of orders."""
+    cat = load_catalog(spark, root, ("purchase_orders", "customers"))
+    return audits.first_order_per_customer(cat["purchase_orders"], cat["customers"])
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct buying persons per purchase month."""
+    cat = load_catalog(spark, root, ("purchase_orders", "customers"))
+    return audits.approx_distinct_customers_monthly(cat["purchase_orders"], cat["customers"])
+
+
+# Sources, typing and the report ---------------------------------------------
+
+
+def catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the nine sources and report their shape; a missing one fails."""
+    return catalog.catalog_load(spark, root)
+
+
+def infer_types(spark: SparkSession, root: str) -> DataFrame:
+    """One type per text column of every source, decided from all its values."""
+    return typing.infer_types(load_catalog(spark, root, with_order=False))
+
+
+def source_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Presence and stored type of every column the ETL names."""
+    names = ("customers", "purchase_orders", "products", "sellers", "category_translation", "order_items", "order_reviews")
+    return schema.source_schema_check(spark, load_catalog(spark, root, names, with_order=False))
+
+
+def dim_products_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension with its attribute text typed from all values of the source."""
+    products = read_source(spark, root, "products")
+    attributes = [c for c in typing.text_columns(products) if c not in ("product_id", star.CATEGORY)]
+    verdicts = {r["column_name"]: r["inferred_type"] for r in typing.type_verdicts(products, attributes).collect()}
+    dim = star.dim_products(products, read_source(spark, root, "category_translation"))
+    return typing.apply_types(dim, verdicts)
+
+
+def source_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, columns and missing cells of every source after timestamp coercion."""
+    return report.source_profile(load_catalog(spark, root, with_order=False))
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The eight published tables of a run, as lazy DataFrames."""
+    cat = load_catalog(spark, root, (*FACT_SOURCES, "sellers", "order_reviews"))
+    customers_dim = star.dim_customers(cat["customers"])
+    products_dim = star.dim_products(cat["products"], cat["category_translation"])
+    fact = star.fact_order_items(cat["order_items"], cat["purchase_orders"], customers_dim, products_dim)
+    tables = {
+        "dim_customers": customers_dim,
+        "dim_sellers": star.dim_sellers(cat["sellers"]),
+        "dim_products": products_dim,
+        "fact_order_items": fact,
+    }
+    tables.update(metric_tables(fact, cat["order_reviews"], cat["purchase_orders"]))
+    return tables
+
+
+def metric_tables(fact: DataFrame, reviews: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    """The four metric tables; those needing a missing time column are left out."""
+    out = {}
+    has_month = "year_month" in fact.columns
+    if has_month:
+        out["monthly_revenue"] = metrics.monthly_revenue(fact)
+    out["top_categories"] = metrics.top_categories(fact)
+    if has_month and star.DELIVERED_TIME in fact.columns:
+        out["delivery_metrics"] = metrics.delivery_metrics(fact)
+    if star.PURCHASE_TIME in orders.columns:
+        out["reviews_monthly"] = metrics.reviews_monthly(reviews, orders)
+    return out
+
+
+def output_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the eight published tables with the headline figures."""
+    return report.output_summary(published_tables(spark, root))
+
+
+def report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The run report as numbered text lines."""
+    summary = report.output_summary(published_tables(spark, root))
+    return report.report_lines(source_profile(spark, root), summary, SOURCES)

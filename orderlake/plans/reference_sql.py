@@ -183,3 +183,190 @@ JOIN dim_customers c ON o.customer_id = c.customer_id
 WHERE c.customer_state IS NOT NULL
 GROUP BY 1 ORDER BY 1
 """
+
+
+# Columns of the nine sources as stored, with their types ("s" text, "i"
+# integer, "d" double), for the queries that go through every column.
+SOURCE_COLUMNS = {
+    "customers": [("customer_id", "s"), ("customer_unique_id", "s"), ("customer_zip_code_prefix", "i"),
+                  ("customer_city", "s"), ("customer_state", "s")],
+    "purchase_orders": [("order_id", "s"), ("customer_id", "s"), ("order_status", "s"),
+                        ("order_purchase_timestamp", "s"), ("order_approved_at", "s"),
+                        ("order_delivered_carrier_date", "s"), ("order_delivered_customer_date", "s"),
+                        ("order_estimated_delivery_date", "s")],
+    "geoloc": [("geolocation_zip_code_prefix", "i"), ("geolocation_lat", "d"), ("geolocation_lng", "d"),
+               ("geolocation_city", "s"), ("geolocation_state", "s")],
+    "products": [("product_id", "s"), ("product_category_name", "s"), ("product_name_length", "s"),
+                 ("product_description_length", "s"), ("product_photos_qty", "s"), ("product_weight_g", "s"),
+                 ("product_length_cm", "s"), ("product_height_cm", "s"), ("product_width_cm", "s")],
+    "sellers": [("seller_id", "s"), ("seller_zip_code_prefix", "i"), ("seller_city", "s"), ("seller_state", "s")],
+    "category_translation": [("index", "i"), ("product_category_name", "s"), ("product_category_name_english", "s")],
+    "order_items": [("order_id", "s"), ("order_item_id", "i"), ("product_id", "s"), ("seller_id", "s"),
+                    ("shipping_limit_date", "s"), ("price", "d"), ("freight_value", "d")],
+    "order_pymts": [("order_id", "s"), ("payment_sequential", "i"), ("payment_type", "s"),
+                    ("payment_installments", "i"), ("payment_value", "d")],
+    "order_reviews": [("review_id", "s"), ("order_id", "s"), ("review_score", "i"), ("review_comment_title", "s"),
+                      ("review_comment_message", "s"), ("review_creation_date", "s"),
+                      ("review_answer_timestamp", "s")],
+}
+
+
+def _is_time(name: str) -> bool:
+    return "date" in name.lower() or "time" in name.lower()
+
+
+def _missing(col: str, kind: str) -> str:
+    return f"({col} IS NULL OR isnan({col}))" if kind == "d" else f"({col} IS NULL)"
+
+
+def _loaded(table: str) -> list[tuple[str, str]]:
+    return [(c, k) for c, k in SOURCE_COLUMNS[table] if c != "index"]
+
+
+CATALOG_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, CAST({len(_loaded(t))} AS BIGINT) AS n_columns FROM {t}"
+    for t in SOURCE_COLUMNS
+)
+
+SOURCE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows, CAST({len(_loaded(t))} AS BIGINT) AS n_columns, "
+    "CAST(" + " + ".join(
+        f"count(*) FILTER (WHERE {_ts(c) + ' IS NULL' if _is_time(c) and k == 's' else _missing(c, k)})"
+        for c, k in _loaded(t)
+    ) + f" AS BIGINT) AS n_missing FROM {t}"
+    for t in SOURCE_COLUMNS
+)
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {_missing(c, k)}) AS n_null, "
+    f"count(DISTINCT {c}) FILTER (WHERE NOT {_missing(c, k)}) AS n_distinct FROM {t}"
+    for t in SOURCE_COLUMNS
+    for c, k in SOURCE_COLUMNS[t]
+)
+
+TIMESTAMP_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_ts(c)} IS NULL) AS n_unparseable, "
+    f"min({_ts(c)}) AS min_value, max({_ts(c)}) AS max_value FROM {t}"
+    for t in ("purchase_orders", "order_items", "order_reviews")
+    for c, k in SOURCE_COLUMNS[t]
+    if _is_time(c)
+)
+
+_NULL_TOKENS = ", ".join(
+    "'" + tok.replace("'", "''") + "'"
+    for tok in ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+)
+
+
+def _verdict(table: str, col: str) -> str:
+    v = f"(CASE WHEN {col} IN ({_NULL_TOKENS}) THEN NULL ELSE {col} END)"
+    int_ok = f"(regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL)"
+    dbl_ok = (f"(regexp_full_match({v}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+              f"AND TRY_CAST({v} AS DOUBLE) IS NOT NULL)")
+    bool_ok = f"({v} IN ('true', 'True', 'TRUE', 'false', 'False', 'FALSE'))"
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, CASE "
+        f"WHEN count({v}) = 0 THEN 'string' "
+        f"WHEN bool_and({v} IS NULL OR {int_ok}) THEN 'bigint' "
+        f"WHEN bool_and({v} IS NULL OR {dbl_ok}) THEN 'double' "
+        f"WHEN bool_and({v} IS NULL OR {bool_ok}) THEN 'boolean' "
+        f"ELSE 'string' END AS inferred_type FROM {table}"
+    )
+
+
+INFER_TYPES_SQL = "\nUNION ALL\n".join(
+    _verdict(t, c) for t in SOURCE_COLUMNS for c, k in _loaded(t) if k == "s"
+)
+
+DEDUP_KEEP_FIRST_SQL = _first("order_reviews", "order_id")
+
+DEDUP_FULL_ROW_SQL = "SELECT DISTINCT * FROM purchase_orders"
+
+COERCE_TIMESTAMPS_SQL = "SELECT " + ", ".join(
+    f"{_ts(c)} AS {c}" if _is_time(c) else c for c, _ in SOURCE_COLUMNS["purchase_orders"]
+) + " FROM purchase_orders"
+
+_KEYED = (("customers", "customer_id"), ("sellers", "seller_id"), ("products", "product_id"),
+          ("purchase_orders", "order_id"), ("order_reviews", "review_id"))
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(n.{k} AS VARCHAR) AS key_value, n.n_rows, v.n_versions FROM "
+    f"(SELECT {k}, count(*) AS n_rows FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) >= 2) n "
+    f"JOIN (SELECT {k}, count(*) AS n_versions FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k}) v ON n.{k} = v.{k}"
+    for t, k in _KEYED
+)
+
+DEDUP_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, count(*) AS rows_before, "
+    f"count(DISTINCT {k}) + CASE WHEN count(*) FILTER (WHERE {k} IS NULL) > 0 THEN 1 ELSE 0 END AS rows_after, "
+    f"count(*) - count(DISTINCT {k}) - CASE WHEN count(*) FILTER (WHERE {k} IS NULL) > 0 THEN 1 ELSE 0 END "
+    f"AS rows_removed FROM {t}"
+    for t, k in _KEYED[:3]
+)
+
+
+def _orphans(name: str, table: str, key: str, ref: str, ref_key: str) -> str:
+    return (
+        f"SELECT '{name}' AS check_name, count(*) AS n_rows FROM {table} x "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {ref} r WHERE r.{ref_key} = x.{key})"
+    )
+
+
+ORPHAN_AUDIT_SQL = "\nUNION ALL\n".join([
+    _orphans("items_without_order", "order_items", "order_id", "purchase_orders", "order_id"),
+    _orphans("orders_without_items", "purchase_orders", "order_id", "order_items", "order_id"),
+    _orphans("reviews_without_order", "order_reviews", "order_id", "purchase_orders", "order_id"),
+    _orphans("orders_without_customer", "purchase_orders", "customer_id", "customers", "customer_id"),
+    _orphans("items_without_product", "order_items", "product_id", "products", "product_id"),
+    _orphans("items_without_seller", "order_items", "seller_id", "sellers", "seller_id"),
+    _orphans("products_without_translation", "products", "product_category_name", "category_translation",
+             "product_category_name"),
+])
+
+CATEGORY_TRANSLATION_COVERAGE_SQL = STAR_CTES + """
+SELECT p.product_category_name, count(*) AS n_products,
+       coalesce(max(t.n_english), 0) AS n_english
+FROM (SELECT DISTINCT product_id, product_category_name FROM (""" + _first("products", "product_id") + """)) p
+LEFT JOIN (SELECT product_category_name, count(*) AS n_english FROM category_translation GROUP BY 1) t
+  ON p.product_category_name = t.product_category_name
+WHERE p.product_category_name IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+FIRST_ORDER_PER_CUSTOMER_SQL = STAR_CTES + f""",
+kept AS (
+  SELECT o.order_id, c.customer_unique_id, {_ts('o.order_purchase_timestamp')} AS t
+  FROM purchase_orders o JOIN dim_customers c ON o.customer_id = c.customer_id
+  WHERE {_ts('o.order_purchase_timestamp')} IS NOT NULL
+)
+SELECT f.customer_unique_id, f.order_id AS first_order_id, f.t AS first_purchase, n.n_orders
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY t, order_id) AS rk FROM kept) f
+JOIN (SELECT customer_unique_id, count(DISTINCT order_id) AS n_orders FROM kept GROUP BY 1) n
+  ON f.customer_unique_id = n.customer_unique_id
+WHERE f.rk = 1
+"""
+
+OUTPUT_SUMMARY_SQL = STAR_CTES + f""",
+monthly AS (SELECT year_month, {_money('item_total')} AS revenue FROM fact GROUP BY 1),
+cats AS (SELECT product_category_name_english AS product_category, {_money('item_total')} AS revenue
+         FROM fact WHERE product_category_name_english IS NOT NULL GROUP BY 1
+         ORDER BY revenue DESC, product_category LIMIT 10),
+delivery AS (SELECT year_month, avg(delivery_days) AS avg_delivery_days FROM delivered GROUP BY 1),
+reviews AS (SELECT year_month FROM reviews_m GROUP BY 1)
+SELECT 'dim_customers' AS table_name, (SELECT count(*) FROM dim_customers) AS n_rows,
+       CAST(NULL AS DOUBLE) AS total_revenue, CAST(NULL AS VARCHAR) AS top_category,
+       CAST(NULL AS DOUBLE) AS mean_delivery_days
+UNION ALL SELECT 'dim_sellers', (SELECT count(*) FROM dim_sellers), NULL, NULL, NULL
+UNION ALL SELECT 'dim_products', (SELECT count(*) FROM dim_products), NULL, NULL, NULL
+UNION ALL SELECT 'fact_order_items', (SELECT count(*) FROM fact), NULL, NULL, NULL
+UNION ALL SELECT 'monthly_revenue', (SELECT count(*) FROM monthly),
+                 (SELECT coalesce({_money('revenue')}, 0) FROM monthly), NULL, NULL
+UNION ALL SELECT 'top_categories', (SELECT count(*) FROM cats), NULL,
+                 (SELECT product_category FROM cats ORDER BY revenue DESC, product_category LIMIT 1), NULL
+UNION ALL SELECT 'delivery_metrics', (SELECT count(*) FROM delivery), NULL, NULL,
+                 (SELECT avg(avg_delivery_days) FROM delivery)
+UNION ALL SELECT 'reviews_monthly', (SELECT count(*) FROM reviews), NULL, NULL, NULL
+"""

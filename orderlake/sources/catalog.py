@@ -78,8 +78,14 @@ def split_file_order() -> Column:
     )
 
 
-def read_source(spark: SparkSession, root: str, name: str, with_order: bool = True) -> DataFrame:
-    """Read one Parquet source, dropping ``index`` and attaching its file order."""
+def read_source(
+    spark: SparkSession, root: str, name: str, with_order: bool = True, keep_index: bool = False
+) -> DataFrame:
+    """Read one Parquet source, dropping ``index`` and attaching its file order.
+
+    ``keep_index`` keeps a stored ``index`` column, for profiles of the data
+    exactly as stored.
+    """
     path = source_path(root, name)
     try:
         df = spark.read.parquet(path)
@@ -87,7 +93,7 @@ def read_source(spark: SparkSession, root: str, name: str, with_order: bool = Tr
         raise MissingSourceError(f"source '{name}' is missing: no data at {path}") from exc
     if with_order:
         df = df.select("*", parquet_file_order().alias(FILE_ORDER))
-    return drop_index(df)
+    return df if keep_index else drop_index(df)
 
 
 def load_catalog(
@@ -95,9 +101,10 @@ def load_catalog(
     root: str,
     names: Iterable[str] = SOURCES,
     with_order: bool = True,
+    keep_index: bool = False,
 ) -> dict[str, DataFrame]:
     """Read the named sources from one root; a missing one fails, naming it."""
-    return {name: read_source(spark, root, name, with_order) for name in names}
+    return {name: read_source(spark, root, name, with_order, keep_index) for name in names}
 
 
 def catalog_shape(catalog: dict[str, DataFrame]) -> DataFrame:

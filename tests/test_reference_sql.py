@@ -34,6 +34,20 @@ CASES = [
     ("delivery_metrics_by_state", jobs.delivery_metrics_by_state, ref.DELIVERY_METRICS_BY_STATE_SQL, True),
     ("delivery_metrics_by_seller", jobs.delivery_metrics_by_seller, ref.DELIVERY_METRICS_BY_SELLER_SQL, True),
     ("reviews_by_state", jobs.reviews_by_state, ref.REVIEWS_BY_STATE_SQL, True),
+    ("catalog_load", jobs.catalog_load, ref.CATALOG_LOAD_SQL, False),
+    ("source_profile", jobs.source_profile, ref.SOURCE_PROFILE_SQL, False),
+    ("column_null_profile", jobs.column_null_profile, ref.COLUMN_NULL_PROFILE_SQL, False),
+    ("timestamp_audit", jobs.timestamp_audit, ref.TIMESTAMP_AUDIT_SQL, False),
+    ("infer_types", jobs.infer_types, ref.INFER_TYPES_SQL, False),
+    ("dedup_keep_first", jobs.dedup_keep_first, ref.DEDUP_KEEP_FIRST_SQL, False),
+    ("dedup_full_row", jobs.dedup_full_row, ref.DEDUP_FULL_ROW_SQL, False),
+    ("coerce_timestamps", jobs.coerce_timestamps, ref.COERCE_TIMESTAMPS_SQL, False),
+    ("duplicate_keys", jobs.duplicate_keys, ref.DUPLICATE_KEYS_SQL, False),
+    ("dedup_audit", jobs.dedup_audit, ref.DEDUP_AUDIT_SQL, False),
+    ("orphan_audit", jobs.orphan_audit, ref.ORPHAN_AUDIT_SQL, False),
+    ("category_translation_coverage", jobs.category_translation_coverage, ref.CATEGORY_TRANSLATION_COVERAGE_SQL, True),
+    ("first_order_per_customer", jobs.first_order_per_customer, ref.FIRST_ORDER_PER_CUSTOMER_SQL, False),
+    ("output_summary", jobs.output_summary, ref.OUTPUT_SUMMARY_SQL, False),
 ]
 
 
