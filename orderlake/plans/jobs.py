@@ -9,10 +9,13 @@ where a job's purpose is to write (exports, catalog tables, streams, runs).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import functions as columns
+from orderlake import sinks
+from orderlake.config import fresh_folder
 from orderlake.operators import dedup, profile
-from orderlake.plans import audits, metrics, report, star
+from orderlake.plans import audits, metrics, pipeline, report, star
 from orderlake.sources import catalog, schema, typing
 from orderlake.sources.catalog import SOURCES, data_columns, load_catalog, read_source
 
@@ -290,3 +293,35 @@ def report_lines(spark: SparkSession, root: str) -> DataFrame:
     """The run report as numbered text lines."""
     summary = report.output_summary(published_tables(spark, root))
     return report.report_lines(source_profile(spark, root), summary, SOURCES)
+
+
+# Publishing and exports -----------------------------------------------------
+
+
+def etl_full_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole ETL into the catalog and a fresh output folder; row counts of the published tables."""
+    return pipeline.run_etl(spark, root, fresh_folder(spark, "etl_full_run"))
+
+
+def table_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the eight catalog tables; their row counts as read back."""
+    return pipeline.publish_tables(spark, root)
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the reviews as a CSV folder and return the folder read back."""
+    reviews = read_source(spark, root, "order_reviews", with_order=False)
+    path = fresh_folder(spark, "csv_export")
+    sinks.write_csv(reviews, path)
+    return sinks.read_csv_export(spark, path, reviews.schema)
+
+
+def fact_export_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact partitioned by purchase month; rows and revenue per partition, read back."""
+    fact = fact_order_items(spark, root)
+    path = fresh_folder(spark, "fact_export_by_month")
+    sinks.write_partitioned(fact, path, "year_month")
+    stored = spark.read.schema(fact.schema).parquet(path)
+    return stored.groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("n_rows"), columns.money_sum("item_total").alias("revenue")
+    )

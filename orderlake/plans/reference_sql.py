@@ -370,3 +370,10 @@ UNION ALL SELECT 'delivery_metrics', (SELECT count(*) FROM delivery), NULL, NULL
                  (SELECT avg(avg_delivery_days) FROM delivery)
 UNION ALL SELECT 'reviews_monthly', (SELECT count(*) FROM reviews), NULL, NULL, NULL
 """
+
+ITEMS_ORDERS_PAIRS_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, i.price, i.freight_value,
+       o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
+       o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date
+FROM order_items i JOIN purchase_orders o ON i.order_id = o.order_id
+"""
