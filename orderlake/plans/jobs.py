@@ -17,6 +17,7 @@ from orderlake.config import fresh_folder
 from orderlake.operators import dedup, profile
 from orderlake.plans import audits, metrics, pipeline, report, star
 from orderlake.sources import catalog, schema, typing
+from orderlake.sources import csv as csv_sources
 from orderlake.sources.catalog import SOURCES, data_columns, load_catalog, read_source
 
 FACT_SOURCES = ("order_items", "purchase_orders", "customers", "products", "category_translation")
@@ -325,3 +326,17 @@ def fact_export_by_month(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("n_rows"), columns.money_sum("item_total").alias("revenue")
     )
+
+
+def csv_scan(spark: SparkSession, csv_root: str) -> DataFrame:
+    """Read the nine sources from CSV exports below ``csv_root`` and report their shape."""
+    return csv_sources.csv_catalog_shape(spark, csv_root)
+
+
+def top_categories_of(catalog_tables: dict[str, DataFrame]) -> DataFrame:
+    """Top ten categories of the fact built from already loaded sources.
+
+    Without an English column in the translation, the ranking uses the native
+    category name.
+    """
+    return metrics.top_categories(star.star_from_catalog(catalog_tables, with_places=False))

@@ -73,7 +73,7 @@ def delivery_days_items(fact: DataFrame, max_days: int = MAX_DELIVERY_DAYS) -> D
     days = elapsed_days(PURCHASE_TIME, DELIVERED_TIME)
     kept = fact.where(F.col(DELIVERED_TIME).isNotNull()).withColumn("delivery_days", days)
     kept = kept.where(F.col("delivery_days").between(0, max_days))
-    front = ["order_id", "order_item_id", "year_month", "delivery_days"]
+    front = [c for c in ("order_id", "order_item_id", "year_month", "delivery_days") if c in kept.columns]
     return kept.select(*front, *[c for c in kept.columns if c not in front])
 
 

@@ -51,9 +51,13 @@ def data_columns(df: DataFrame) -> list[str]:
 
 def drop_index(df: DataFrame) -> DataFrame:
     """Drop a column named exactly ``index``; the match is case-sensitive."""
-    if INDEX_COLUMN not in df.columns:
+    names = df.columns
+    if INDEX_COLUMN not in names:
         return df
-    return df.select([F.col(f"`{c}`") for c in df.columns if c != INDEX_COLUMN])
+    # Columns are picked by position: name resolution is case-insensitive by
+    # default, so a name such as Index would be ambiguous next to index.
+    positional = df.toDF(*[f"_c{i}" for i in range(len(names))])
+    return positional.select([F.col(f"_c{i}").alias(n) for i, n in enumerate(names) if n != INDEX_COLUMN])
 
 
 def parquet_file_order() -> Column:

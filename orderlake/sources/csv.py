@@ -19,7 +19,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlake.sources.catalog import FILE_ORDER, SOURCES, MissingSourceError, drop_index, source_path, split_file_order
+from orderlake.sources.catalog import (
+    FILE_ORDER,
+    SOURCES,
+    MissingSourceError,
+    catalog_shape,
+    drop_index,
+    source_path,
+    split_file_order,
+)
+from orderlake.sources.typing import typed
 
 # Reader options matching the exports: doubled quotes, blanks kept.
 CSV_READ_OPTIONS = {
@@ -65,3 +74,19 @@ def load_csv_catalog(
         except AnalysisException as exc:
             raise MissingSourceError(f"source '{name}' is missing: no data at {path}") from exc
     return out
+
+
+def csv_catalog_shape(spark: SparkSession, root: str, multiline: bool = True) -> DataFrame:
+    """Read the nine CSV sources below ``root`` and report ``table_name``, ``n_rows``, ``n_columns``."""
+    return catalog_shape(load_csv_catalog(spark, root, multiline=multiline, with_order=False))
+
+
+def load_typed_csv_catalog(
+    spark: SparkSession, root: str, names: Iterable[str] = SOURCES, multiline: bool = True
+) -> dict[str, DataFrame]:
+    """Read CSV sources and give every text column the type its values support.
+
+    Null tokens become null in typed columns; columns that stay text keep
+    their values as read.
+    """
+    return {name: typed(df) for name, df in load_csv_catalog(spark, root, names, multiline).items()}
