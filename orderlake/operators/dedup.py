@@ -32,12 +32,11 @@ def keep_first(df: DataFrame, keys: Sequence[str] | str, order: str = FILE_ORDER
     names = df.columns
     if order not in names:
         raise ValueError(f"keep_first needs the order column '{order}'")
-    picked = (
-        df.groupBy(*_cols(keys))
-        .agg(F.min_by(F.struct(*_cols(names)), F.col(order)).alias("_first"))
-        .select("_first.*")
-    )
-    return picked.select(*_cols(names))
+    others = [c for c in names if c not in keys]
+    picked = df.groupBy(*_cols(keys)).agg(F.min_by(F.struct(*_cols(others)), F.col(order)).alias("_first"))
+    # The keys come straight from the grouping, so the result stays known to be
+    # hash-partitioned by them and a join on the key needs no second shuffle.
+    return picked.select(*[F.col(f"`{c}`") if c in keys else F.col("_first").getField(c).alias(c) for c in names])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

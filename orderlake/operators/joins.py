@@ -1,11 +1,13 @@
 """Joins of the star schema.
 
-All joins are single-key equi-joins. A null key never matches. Joins against
-tables that grow with the data (orders, customer and product dimensions) carry
-no broadcast hint: adaptive execution measures both sides after the shuffle map
-stage and switches to a broadcast join only when a side is measured small, and
-it splits skewed partitions (a hot product, a busy seller) of the streamed
-side. Only lookups whose size is checked here are broadcast explicitly.
+All joins are single-key equi-joins. A null key never matches. The joins
+carry no broadcast hints: Spark's planner broadcasts a side only when its size
+is checked to be below ``spark.sql.autoBroadcastJoinThreshold``, first from
+the file statistics of the scan (which is how the fixed-size category
+translation is broadcast) and again under adaptive execution from the measured
+shuffle output. Tables that grow with the data (orders, customer and product
+dimensions) therefore join by shuffle at scale, and adaptive execution splits
+skewed partitions (a hot product, a busy seller) of the streamed side.
 """
 
 from __future__ import annotations
@@ -30,27 +32,26 @@ def join_keep_order(
 
     The key appears once, where it stands in the left table. Other columns
     present on both sides get the suffixes. Right columns follow in their own
-    order.
+    order. A null key matches nothing.
     """
-    lcols = [c for c in left.columns]
     rcols = [c for c in right.columns if c != key]
-    clash = set(lcols) & set(rcols)
-    lname = {c: (c + suffixes[0] if c in clash else c) for c in lcols}
-    rname = {c: (c + suffixes[1] if c in clash else c) for c in rcols}
-    lkey, rkey = "_lkey", "_rkey"
-    l = left.select(*[F.col(f"`{c}`").alias(lname[c]) for c in lcols], F.col(f"`{key}`").alias(lkey))
-    r = right.select(*[F.col(f"`{c}`").alias(rname[c]) for c in rcols], F.col(f"`{key}`").alias(rkey))
-    joined = l.join(r, F.col(lkey) == F.col(rkey), how)
-    return joined.select(*[F.col(f"`{lname[c]}`") for c in lcols], *[F.col(f"`{rname[c]}`") for c in rcols])
+    clash = set(left.columns) & set(rcols)
+    if clash:
+        left = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
+        right = right.withColumnsRenamed({c: c + suffixes[1] for c in clash})
+        rcols = [c + suffixes[1] if c in clash else c for c in rcols]
+    joined = left.join(right, on=key, how=how)
+    return joined.select(*[F.col(f"`{c}`") for c in left.columns], *[F.col(f"`{c}`") for c in rcols])
 
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
     """Broadcast hint for a lookup table, given only after counting its rows.
 
-    A lookup that turns out larger than ``max_rows`` is returned unhinted and
-    joins by shuffle, so a broadcast never grows with the data.
+    For lookups that do not come with file statistics. A lookup larger than
+    ``max_rows`` is returned unhinted and joins by shuffle, so a broadcast
+    never grows with the data.
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
 
 
 def semi_keys(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import coerce_timestamps, item_total, month_label
 from orderlake.operators.dedup import keep_first
-from orderlake.operators.joins import bounded_broadcast, join_keep_order
+from orderlake.operators.joins import join_keep_order
 from orderlake.sources.catalog import data_columns
 
 ENGLISH = "product_category_name_english"
@@ -52,7 +52,7 @@ def translation_lookup(translation: DataFrame) -> DataFrame | None:
     """
     if ENGLISH not in translation.columns:
         return None
-    return bounded_broadcast(translation.select(CATEGORY, ENGLISH))
+    return translation.select(CATEGORY, ENGLISH)
 
 
 def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:

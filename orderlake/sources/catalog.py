@@ -32,6 +32,10 @@ SOURCES = (
 # Hidden column holding a row's place in its source files.
 FILE_ORDER = "_file_order"
 
+# Sources whose rows are deduplicated by key, keeping the first in file order;
+# only these get the file-order column by default.
+ORDERED_SOURCES = frozenset({"customers", "sellers", "products", "order_reviews"})
+
 # A column with exactly this name is the row number of an export; it is dropped.
 INDEX_COLUMN = "index"
 
@@ -83,13 +87,16 @@ def split_file_order() -> Column:
 
 
 def read_source(
-    spark: SparkSession, root: str, name: str, with_order: bool = True, keep_index: bool = False
+    spark: SparkSession, root: str, name: str, with_order: bool | None = None, keep_index: bool = False
 ) -> DataFrame:
     """Read one Parquet source, dropping ``index`` and attaching its file order.
 
+    ``with_order`` defaults to the sources that are deduplicated by key.
     ``keep_index`` keeps a stored ``index`` column, for profiles of the data
     exactly as stored.
     """
+    if with_order is None:
+        with_order = name in ORDERED_SOURCES
     path = source_path(root, name)
     try:
         df = spark.read.parquet(path)
@@ -104,7 +111,7 @@ def load_catalog(
     spark: SparkSession,
     root: str,
     names: Iterable[str] = SOURCES,
-    with_order: bool = True,
+    with_order: bool | None = None,
     keep_index: bool = False,
 ) -> dict[str, DataFrame]:
     """Read the named sources from one root; a missing one fails, naming it."""
