@@ -62,11 +62,15 @@ def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     finds nothing and keeps a null English name. Without an English column in
     the translation the dimension has no English column either.
     """
-    base = _data(keep_first(products, "product_id"))
-    lookup = translation_lookup(translation)
+    return with_english(_data(keep_first(products, "product_id")), translation)
+
+
+def with_english(products: DataFrame, translation: DataFrame | None) -> DataFrame:
+    """Product rows plus their English category name (no deduplication here)."""
+    lookup = translation_lookup(translation) if translation is not None else None
     if lookup is None:
-        return base
-    return join_keep_order(base, lookup, CATEGORY, "left")
+        return products
+    return join_keep_order(products, lookup, CATEGORY, "left")
 
 
 def fact_order_items(
@@ -112,3 +116,31 @@ def star_from_catalog(catalog: dict[str, DataFrame], with_places: bool = True) -
     customers_dim = dim_customers(catalog["customers"]) if with_places else None
     products_dim = dim_products(catalog["products"], catalog["category_translation"])
     return fact_order_items(catalog["order_items"], catalog["purchase_orders"], customers_dim, products_dim)
+
+
+def fact_core(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Items paired with orders, with ``item_total`` and ``year_month``, not yet enriched.
+
+    The rows of the fact before the customer and product lookups; the
+    incremental run stores them by month and enriches them with
+    :func:`enrich_fact`.
+    """
+    item_cols = data_columns(items)
+    items_t = coerce_timestamps(_data(items)).withColumn(
+        "item_total", item_total("price", "freight_value" if "freight_value" in item_cols else None)
+    )
+    core = join_keep_order(items_t, coerce_timestamps(_data(orders)), "order_id", "inner")
+    if PURCHASE_TIME in core.columns:
+        core = core.withColumn("year_month", month_label(PURCHASE_TIME))
+    return core
+
+
+def enrich_fact(core: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """Add customer place and both category names to fact core rows, in the fact's column order."""
+    base = [c for c in core.columns if c != "year_month"]
+    tail = ["year_month"] if "year_month" in core.columns else []
+    place_cols = ["customer_city", "customer_state"]
+    category_cols = [c for c in (CATEGORY, ENGLISH) if c in products_dim.columns]
+    placed = join_keep_order(core, customers_dim.select("customer_id", *place_cols), "customer_id", "left")
+    named = join_keep_order(placed, products_dim.select("product_id", *category_cols), "product_id", "left")
+    return named.select(*[F.col(f"`{c}`") for c in [*base, *place_cols, *category_cols, *tail]])
