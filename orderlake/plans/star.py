@@ -44,15 +44,14 @@ def dim_sellers(sellers: DataFrame) -> DataFrame:
     return _data(keep_first(sellers, "seller_id"))
 
 
-def translation_lookup(translation: DataFrame) -> DataFrame | None:
-    """The (native, English) name pairs, or None when there is no English column.
+def translation_lookup(translation: DataFrame) -> DataFrame:
+    """The native name and, when present, the English name of every translation row.
 
-    The lookup is not deduplicated: a category with two English names makes
-    its products appear twice. Its ``index`` column is not carried.
+    The lookup is not deduplicated: a category listed twice makes its products
+    appear twice, also when the translation has no English column and the
+    join adds no column at all. Its ``index`` column is not carried.
     """
-    if ENGLISH not in translation.columns:
-        return None
-    return translation.select(CATEGORY, ENGLISH)
+    return translation.select(CATEGORY, ENGLISH) if ENGLISH in translation.columns else translation.select(CATEGORY)
 
 
 def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -60,17 +59,17 @@ def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
 
     The lookup matches exact text: an upper-cased or blank-padded category
     finds nothing and keeps a null English name. Without an English column in
-    the translation the dimension has no English column either.
+    the translation the dimension has no English column either, but a category
+    listed twice still doubles its products.
     """
     return with_english(_data(keep_first(products, "product_id")), translation)
 
 
 def with_english(products: DataFrame, translation: DataFrame | None) -> DataFrame:
     """Product rows plus their English category name (no deduplication here)."""
-    lookup = translation_lookup(translation) if translation is not None else None
-    if lookup is None:
+    if translation is None:
         return products
-    return join_keep_order(products, lookup, CATEGORY, "left")
+    return join_keep_order(products, translation_lookup(translation), CATEGORY, "left")
 
 
 def fact_order_items(
