@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # Largest lookup table broadcast without a shuffle; the size is counted first.
 MAX_BROADCAST_LOOKUP_ROWS = 100_000
 
+# A join key holding at least this share of a table's rows is hot.
+HOT_KEY_SHARE = 0.01
+
 
 def join_keep_order(
     left: DataFrame,
@@ -54,6 +57,37 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_RO
     return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
 
 
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Key values that may hold at least ``share`` of the rows (never null).
+
+    One pass of Spark's frequent-items sketch over the key column. It can
+    return a few keys below the share but never misses one above it, and it
+    returns at most ``1 / share`` values, so the list brought to the Spark
+    driver is bounded whatever the data size.
+    """
+    found = df.select(key).freqItems([key], support=share).collect()[0][0]
+    return [k for k in found if k is not None]
+
+
+def left_join_split_hot(
+    big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "left"
+) -> DataFrame:
+    """Join ``big`` to ``small`` on ``key``, sending the hot keys down a broadcast join.
+
+    Rows of ``big`` whose key is hot meet a broadcast of the ``small`` rows of
+    those keys, which is bounded by the number of hot keys times the rows per
+    key, so they are never shuffled and never pile up in one task. All other
+    rows, null keys included, join by shuffle as usual. Both parts together
+    are exactly the plain join.
+    """
+    if not hot:
+        return join_keep_order(big, small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = join_keep_order(big.where(is_hot), F.broadcast(small.where(is_hot)), key, how)
+    cold_part = join_keep_order(big.where(F.col(key).isNull() | ~is_hot), small.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)
+
+
 def semi_keys(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
     """Distinct non-null key values, for anti and semi joins."""
     keys = [keys] if isinstance(keys, str) else list(keys)

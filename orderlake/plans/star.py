@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import coerce_timestamps, item_total, month_label
 from orderlake.operators.dedup import keep_first
-from orderlake.operators.joins import join_keep_order
+from orderlake.operators.joins import hot_keys, join_keep_order, left_join_split_hot
 from orderlake.sources.catalog import data_columns
 
 ENGLISH = "product_category_name_english"
@@ -77,6 +77,7 @@ def fact_order_items(
     orders: DataFrame,
     customers_dim: DataFrame | None,
     products_dim: DataFrame,
+    split_hot_products: bool = True,
 ) -> DataFrame:
     """Item-grain sales fact.
 
@@ -86,6 +87,11 @@ def fact_order_items(
     one join), both category names and ``year_month`` (omitted when the orders
     have no purchase time). Text columns whose name mentions date or time are
     parsed to timestamps.
+
+    Best-selling products are joined apart (``split_hot_products``): the
+    products holding at least 1% of the items are found with one sketch pass
+    over the item keys and joined through a broadcast of their few dimension
+    rows, so their items are not shuffled into a handful of tasks.
     """
     item_cols = data_columns(items)
     items_t = coerce_timestamps(_data(items)).withColumn(
@@ -100,7 +106,11 @@ def fact_order_items(
         orders_t = join_keep_order(orders_t, customers_dim.select("customer_id", *place_cols), "customer_id", "left")
 
     category_cols = [c for c in (CATEGORY, ENGLISH) if c in products_dim.columns]
-    items_p = join_keep_order(items_t, products_dim.select("product_id", *category_cols), "product_id", "left")
+    products = products_dim.select("product_id", *category_cols)
+    if split_hot_products and not items.isStreaming:
+        items_p = left_join_split_hot(items_t, products, "product_id", hot_keys(items, "product_id"))
+    else:
+        items_p = join_keep_order(items_t, products, "product_id", "left")
 
     fact = join_keep_order(items_p, orders_t, "order_id", "inner")
     ordered = [*item_cols, "item_total", *order_cols, *place_cols, *category_cols]
