@@ -16,6 +16,7 @@ from orderlake import sinks
 from orderlake.config import fresh_folder
 from orderlake.operators import dedup, profile
 from orderlake.plans import audits, metrics, pipeline, report, star
+from orderlake.operators.joins import join_keep_order
 from orderlake.sources import catalog, schema, typing
 from orderlake.sources import csv as csv_sources
 from orderlake.sources.catalog import SOURCES, data_columns, load_catalog, read_source
@@ -340,3 +341,70 @@ def top_categories_of(catalog_tables: dict[str, DataFrame]) -> DataFrame:
     category name.
     """
     return metrics.top_categories(star.star_from_catalog(catalog_tables, with_places=False))
+
+
+# Single operators of the star schema, over the sources ----------------------
+
+
+def drop_index(spark: SparkSession, root: str) -> DataFrame:
+    """The category translation as loaded: its ``index`` column dropped, other columns kept."""
+    return read_source(spark, root, "category_translation", with_order=False)
+
+
+def customer_places(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension projected to the columns the fact takes from it."""
+    return star.dim_customers(read_source(spark, root, "customers")).select("customer_id", "customer_city", "customer_state")
+
+
+def items_with_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Order items with ``item_total``: price plus freight, missing values as 0."""
+    items = read_source(spark, root, "order_items")
+    return items.withColumn("item_total", columns.item_total("price", "freight_value"))
+
+
+def orders_with_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with their purchase month (``NaT`` without a parseable purchase time)."""
+    orders = read_source(spark, root, "purchase_orders")
+    return orders.withColumn("year_month", columns.month_label(columns.parse_timestamp(star.PURCHASE_TIME)))
+
+
+def orders_delivery_days(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with signed fractional days from purchase to customer delivery (null when either is missing)."""
+    orders = columns.coerce_timestamps(read_source(spark, root, "purchase_orders"))
+    return orders.select(
+        "order_id", columns.elapsed_days(star.PURCHASE_TIME, star.DELIVERED_TIME).alias("delivery_days")
+    )
+
+
+def items_with_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every item paired with every order row of its order, values as stored."""
+    cat = load_catalog(spark, root, ("order_items", "purchase_orders"))
+    return join_keep_order(cat["order_items"], cat["purchase_orders"], "order_id", "inner")
+
+
+def orders_with_places(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with the city and state of their customer (left join; unknown customers keep nulls)."""
+    cat = load_catalog(spark, root, ("purchase_orders", "customers"))
+    places = star.dim_customers(cat["customers"]).select("customer_id", "customer_city", "customer_state")
+    return join_keep_order(cat["purchase_orders"], places, "customer_id", "left")
+
+
+def items_with_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Items with both category names of their product (left join that may fan out)."""
+    cat = load_catalog(spark, root, ("order_items", "products", "category_translation"))
+    products = star.dim_products(cat["products"], cat["category_translation"])
+    return join_keep_order(
+        cat["order_items"], products.select("product_id", star.CATEGORY, star.ENGLISH), "product_id", "left"
+    )
+
+
+def delivered_items(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose customer delivery time is known."""
+    fact = _fact(spark, root, with_places=True)
+    return fact.where(F.col(star.DELIVERED_TIME).isNotNull())
+
+
+def reviews_with_month(spark: SparkSession, root: str) -> DataFrame:
+    """Every review with the purchase month of its order (left join; ``NaT`` without one)."""
+    cat = load_catalog(spark, root, ("order_reviews", "purchase_orders"))
+    return metrics.reviews_with_month(cat["order_reviews"], cat["purchase_orders"]).drop(star.PURCHASE_TIME)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import coerce_timestamps, elapsed_days, money_sum, month_label
+from orderlake.operators.joins import join_keep_order
 from orderlake.plans.star import CATEGORY, DELIVERED_TIME, ENGLISH, PURCHASE_TIME
 from orderlake.sources.catalog import data_columns
 
@@ -96,7 +97,7 @@ def reviews_with_month(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """
     times = coerce_timestamps(orders.select("order_id", PURCHASE_TIME))
     r = reviews.select(*[F.col(f"`{c}`") for c in data_columns(reviews)])
-    joined = r.join(times, "order_id", "left")
+    joined = join_keep_order(r, times, "order_id", "left")
     return joined.withColumn("year_month", month_label(PURCHASE_TIME))
 
 

@@ -377,3 +377,38 @@ SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_
        o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date
 FROM order_items i JOIN purchase_orders o ON i.order_id = o.order_id
 """
+
+DROP_INDEX_SQL = "SELECT product_category_name, product_category_name_english FROM category_translation"
+
+CUSTOMER_PLACES_SQL = STAR_CTES + "SELECT customer_id, customer_city, customer_state FROM dim_customers"
+
+ITEMS_WITH_TOTALS_SQL = f"""
+SELECT *, ({_cents('price')} + {_cents('freight_value')}) / 100.0 AS item_total FROM order_items
+"""
+
+ORDERS_WITH_MONTH_SQL = f"""
+SELECT *, coalesce(strftime({_ts('order_purchase_timestamp')}, '%Y-%m'), 'NaT') AS year_month FROM purchase_orders
+"""
+
+ORDERS_DELIVERY_DAYS_SQL = f"""
+SELECT order_id, (epoch_us({_ts('order_delivered_customer_date')}) - epoch_us({_ts('order_purchase_timestamp')}))
+                 / 86400000000.0 AS delivery_days
+FROM purchase_orders
+"""
+
+ORDERS_WITH_PLACES_SQL = STAR_CTES + """
+SELECT o.*, c.customer_city, c.customer_state
+FROM purchase_orders o LEFT JOIN dim_customers c ON o.customer_id = c.customer_id
+"""
+
+ITEMS_WITH_CATEGORIES_SQL = STAR_CTES + """
+SELECT i.*, p.product_category_name, p.product_category_name_english
+FROM order_items i LEFT JOIN dim_products p ON i.product_id = p.product_id
+"""
+
+DELIVERED_ITEMS_SQL = STAR_CTES + "SELECT * FROM fact WHERE order_delivered_customer_date IS NOT NULL"
+
+REVIEWS_WITH_MONTH_SQL = f"""
+SELECT r.*, coalesce(strftime({_ts('o.order_purchase_timestamp')}, '%Y-%m'), 'NaT') AS year_month
+FROM order_reviews r LEFT JOIN purchase_orders o ON r.order_id = o.order_id
+"""

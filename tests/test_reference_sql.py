@@ -48,6 +48,16 @@ CASES = [
     ("category_translation_coverage", jobs.category_translation_coverage, ref.CATEGORY_TRANSLATION_COVERAGE_SQL, True),
     ("first_order_per_customer", jobs.first_order_per_customer, ref.FIRST_ORDER_PER_CUSTOMER_SQL, False),
     ("output_summary", jobs.output_summary, ref.OUTPUT_SUMMARY_SQL, False),
+    ("drop_index", jobs.drop_index, ref.DROP_INDEX_SQL, False),
+    ("customer_places", jobs.customer_places, ref.CUSTOMER_PLACES_SQL, False),
+    ("items_with_totals", jobs.items_with_totals, ref.ITEMS_WITH_TOTALS_SQL, False),
+    ("orders_with_month", jobs.orders_with_month, ref.ORDERS_WITH_MONTH_SQL, False),
+    ("orders_delivery_days", jobs.orders_delivery_days, ref.ORDERS_DELIVERY_DAYS_SQL, False),
+    ("delivered_items", jobs.delivered_items, ref.DELIVERED_ITEMS_SQL, False),
+    ("items_with_orders", jobs.items_with_orders, ref.ITEMS_ORDERS_PAIRS_SQL, False),
+    ("orders_with_places", jobs.orders_with_places, ref.ORDERS_WITH_PLACES_SQL, False),
+    ("items_with_categories", jobs.items_with_categories, ref.ITEMS_WITH_CATEGORIES_SQL, False),
+    ("reviews_with_month", jobs.reviews_with_month, ref.REVIEWS_WITH_MONTH_SQL, False),
 ]
 
 
