@@ -25,9 +25,30 @@ ADAPTIVE_SETTINGS = {
 }
 
 
-def tune_session(spark: SparkSession) -> None:
-    """Turn on adaptive execution and skew-join splitting for this session."""
-    for key, value in ADAPTIVE_SETTINGS.items():
+# Settings for runs over tens of terabytes, on top of the adaptive ones.
+# Many initial shuffle partitions let adaptive execution coalesce towards the
+# advisory size instead of spilling oversized partitions; scans split files
+# into 256 MB tasks; a partition is skewed at five times the median and
+# above 256 MB, and is then split into advisory-size pieces; streaming state
+# lives in RocksDB, off the JVM heap.
+LARGE_SCALE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def tune_session(spark: SparkSession, large_scale: bool = False) -> None:
+    """Turn on adaptive execution and skew-join splitting; optionally the large-run settings."""
+    settings = dict(ADAPTIVE_SETTINGS)
+    if large_scale:
+        settings.update(LARGE_SCALE_SETTINGS)
+    for key, value in settings.items():
         spark.conf.set(key, value)
 
 

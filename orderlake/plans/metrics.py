@@ -175,15 +175,16 @@ def monthly_top_categories(fact: DataFrame, k: int = 3) -> DataFrame:
 def seller_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, items, distinct orders and revenue share per seller.
 
-    The share divides by the total revenue, computed once as a scalar
-    subquery; it is null when that total is 0.
+    The share divides by the total revenue, a scalar subquery summing the
+    per-seller revenues (exact cents), so the fact is aggregated once; it is
+    null when that total is 0.
     """
     per_seller = fact.groupBy("seller_id").agg(
         money_sum("item_total").alias("revenue"),
         F.count(F.lit(1)).alias("n_items"),
         F.count_distinct("order_id").alias("n_orders"),
     )
-    total = fact.agg(money_sum("item_total")).scalar()
+    total = per_seller.agg(money_sum("revenue")).scalar()
     share = F.when(total != 0, F.col("revenue") / total)
     return per_seller.withColumn("share", share).orderBy(F.desc("revenue"), F.asc("seller_id"))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.config import fresh_folder
+from orderlake.plans import star
 from orderlake.sources.catalog import load_catalog
 from orderlake.streaming import pipelines as p
 from orderlake.streaming.feeds import source_stream
@@ -16,39 +17,41 @@ from orderlake.streaming.feeds import source_stream
 REFERENCE = ("purchase_orders", "customers", "products", "category_translation")
 
 
-def _fact(spark: SparkSession, root: str) -> DataFrame:
+def _fact(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The fact stream, joined to dimensions built once and stored in the job folder."""
     ref = load_catalog(spark, root, REFERENCE)
-    items = source_stream(spark, root, "order_items")
-    return p.fact_stream(
-        items, ref["purchase_orders"], ref["customers"], ref["products"], ref["category_translation"]
+    customers, products = p.store_dimensions(
+        ref["customers"], ref["products"], ref["category_translation"], f"{folder}/dimensions"
     )
+    items = source_stream(spark, root, "order_items")
+    return star.fact_order_items(items, ref["purchase_orders"], customers, products)
 
 
 def stream_fact_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Append the enriched item fact as item files arrive."""
     folder = fresh_folder(spark, "stream_fact_order_items")
-    p.append_fact(_fact(spark, root), f"{folder}/table", f"{folder}/checkpoint")
+    p.append_fact(_fact(spark, root, folder), f"{folder}/table", f"{folder}/checkpoint")
     return p.read_table(spark, f"{folder}/table")
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Keep monthly revenue up to date as items arrive."""
     folder = fresh_folder(spark, "stream_monthly_revenue")
-    p.keep_monthly_revenue(_fact(spark, root), f"{folder}/table", f"{folder}/checkpoint")
+    p.keep_monthly_revenue(_fact(spark, root, folder), f"{folder}/table", f"{folder}/checkpoint")
     return p.read_table(spark, f"{folder}/table").orderBy("year_month")
 
 
 def stream_delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Keep the monthly mean delivery days up to date as items arrive."""
     folder = fresh_folder(spark, "stream_delivery_metrics")
-    p.keep_delivery_metrics(_fact(spark, root), f"{folder}/table", f"{folder}/checkpoint")
+    p.keep_delivery_metrics(_fact(spark, root, folder), f"{folder}/table", f"{folder}/checkpoint")
     return p.read_table(spark, f"{folder}/table").orderBy("year_month")
 
 
 def stream_top_categories(spark: SparkSession, root: str) -> DataFrame:
     """Keep the ten best English categories up to date as items arrive."""
     folder = fresh_folder(spark, "stream_top_categories")
-    p.keep_top_categories(_fact(spark, root), f"{folder}/table", f"{folder}/checkpoint")
+    p.keep_top_categories(_fact(spark, root, folder), f"{folder}/table", f"{folder}/checkpoint")
     return p.read_table(spark, f"{folder}/table").orderBy("revenue", ascending=False)
 
 

@@ -44,6 +44,21 @@ def fact_stream(
     )
 
 
+def store_dimensions(
+    customers: DataFrame, products: DataFrame, translation: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Build the customer and product dimensions once and store them below ``folder``.
+
+    A stream-static join evaluates its static side for every micro-batch;
+    joining stored dimensions reads two small tables instead of deduplicating
+    the sources again each time.
+    """
+    spark = customers.sparkSession
+    star.dim_customers(customers).write.mode("overwrite").parquet(f"{folder}/dim_customers")
+    star.dim_products(products, translation).write.mode("overwrite").parquet(f"{folder}/dim_products")
+    return spark.read.parquet(f"{folder}/dim_customers"), spark.read.parquet(f"{folder}/dim_products")
+
+
 def append_fact(fact: DataFrame, path: str, checkpoint: str) -> None:
     """Append enriched fact rows to a Parquet table, exactly once."""
     append_to_files(fact, path, checkpoint)
