@@ -20,6 +20,9 @@ leaves exactly the outputs of one clean run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,21 @@ from orderlake.sources.schema import require_columns
 # month or per top category).
 ORDERED_METRICS = ("monthly_revenue", "top_categories", "delivery_metrics", "reviews_monthly")
 
+# Independent Spark jobs submitted at the same time, so that small jobs (a
+# dimension, a metric, a CSV export) share the cluster instead of queueing.
+CONCURRENT_JOBS = 4
+
+
+def run_together(tasks: dict[str, Callable[[], DataFrame | None]]) -> dict[str, DataFrame | None]:
+    """Run independent tasks that each submit Spark jobs, from a few threads.
+
+    Spark schedules jobs from several threads of one session side by side.
+    Any task's error is raised once all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 def build_and_store(catalog: dict[str, DataFrame], database: str | None = None) -> dict[str, DataFrame]:
     """Build the eight published tables, storing each in the catalog as it is built.
@@ -40,11 +58,13 @@ def build_and_store(catalog: dict[str, DataFrame], database: str | None = None)
     Returns the tables as read back from the catalog. Tables that need a
     missing time column are not built.
     """
-    stored: dict[str, DataFrame] = {}
-    stored["dim_customers"] = replace_table(star.dim_customers(catalog["customers"]), "dim_customers", database)
-    stored["dim_sellers"] = replace_table(star.dim_sellers(catalog["sellers"]), "dim_sellers", database)
-    stored["dim_products"] = replace_table(
-        star.dim_products(catalog["products"], catalog["category_translation"]), "dim_products", database
+    dims = {
+        "dim_customers": star.dim_customers(catalog["customers"]),
+        "dim_sellers": star.dim_sellers(catalog["sellers"]),
+        "dim_products": star.dim_products(catalog["products"], catalog["category_translation"]),
+    }
+    stored: dict[str, DataFrame] = run_together(
+        {name: (lambda df=df, name=name: replace_table(df, name, database)) for name, df in dims.items()}
     )
     fact = star.fact_order_items(
         catalog["order_items"], catalog["purchase_orders"], stored["dim_customers"], stored["dim_products"]
@@ -60,9 +80,10 @@ def build_and_store(catalog: dict[str, DataFrame], database: str | None = None)
         candidates["delivery_metrics"] = metrics.delivery_metrics(fact)
     if star.PURCHASE_TIME in orders.columns:
         candidates["reviews_monthly"] = metrics.reviews_monthly(catalog["order_reviews"], orders)
-    for name, df in candidates.items():
-        stored[name] = replace_table(df, name, database)
-    return stored
+    stored.update(
+        run_together({name: (lambda df=df, name=name: replace_table(df, name, database)) for name, df in candidates.items()})
+    )
+    return {name: stored[name] for name in report.PUBLISHED if name in stored}
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -83,12 +104,15 @@ def run_etl(spark: SparkSession, input_root: str, output_root: str, database: st
     require_columns(catalog)
     stored = build_and_store(catalog, database)
     out = output_root.rstrip("/")
-    for name, df in stored.items():
+
+    def export(name: str, df: DataFrame) -> None:
         if name in ORDERED_METRICS:
             order = ["year_month"] if name != "top_categories" else [F.desc("revenue"), F.asc("product_category")]
             write_csv(df.orderBy(*order), f"{out}/{name}", single_part=True)
         else:
             write_csv(df, f"{out}/{name}")
+
+    run_together({name: (lambda name=name, df=df: export(name, df)) for name, df in stored.items()})
     profile = report.source_profile(load_catalog(spark, input_root, SOURCES, with_order=False))
     summary = report.output_summary(stored)
     write_report(report.report_lines(profile, summary, SOURCES), f"{out}/report")

@@ -6,6 +6,9 @@ after a failure, leaves the same output as one clean run.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -49,11 +52,33 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
 def replace_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
     """Save ``df`` as catalog table ``name``, replacing any table of that name.
 
-    Other tables are untouched. Returns the table as read back from the catalog.
+    Other tables are untouched. When no table has the name but files of an
+    earlier session occupy its default location, those files are left alone
+    and the table is created at a fresh location in the database's folder.
+    Returns the table as read back from the catalog.
     """
-    full = f"{database}.{name}" if database else name
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
-    return df.sparkSession.table(full)
+    spark = df.sparkSession
+    db = database or spark.catalog.currentDatabase()
+    full = f"{db}.{name}"
+    writer = df.write.mode("overwrite").format("parquet")
+    if spark.catalog.tableExists(full):
+        # Replaced where it stands, so a table kept at its own location stays there.
+        writer.option("path", table_location(spark, full)).saveAsTable(full)
+    else:
+        try:
+            writer.saveAsTable(full)
+        except SparkRuntimeException as exc:
+            if "LOCATION_ALREADY_EXISTS" not in str(exc):
+                raise
+            location = f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+            writer.option("path", location).saveAsTable(full)
+    return spark.table(full)
+
+
+def table_location(spark: SparkSession, full_name: str) -> str:
+    """The storage location of a catalog table, from its extended description."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
 
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
