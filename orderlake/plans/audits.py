@@ -15,7 +15,7 @@ from orderlake.operators.dedup import keep_first
 from orderlake.operators.joins import semi_keys
 from orderlake.operators.profile import union_all
 from orderlake.plans.star import CATEGORY, PURCHASE_TIME, dim_customers
-from orderlake.sources.catalog import data_columns
+from orderlake.sources.catalog import FILE_ORDER, data_columns
 
 
 def _count(name: str, rows: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def category_translation_coverage(products: DataFrame, translation: DataFrame) -
 
     ``n_english`` = 0 means untranslated; 2 means the lookup fans out.
     """
-    firsts = keep_first(products, "product_id")
+    firsts = keep_first(products.select("product_id", CATEGORY, FILE_ORDER), "product_id")
     per_category = (
         firsts.where(F.col(CATEGORY).isNotNull()).groupBy(CATEGORY).agg(F.count(F.lit(1)).alias("n_products"))
     )
@@ -113,7 +113,7 @@ def orders_of_persons(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Orders with a null or unknown ``customer_id`` are dropped (an inner join).
     """
-    persons = dim_customers(customers).select("customer_id", "customer_unique_id")
+    persons = dim_customers(customers.select("customer_id", "customer_unique_id", FILE_ORDER))
     picked = orders.select("order_id", "customer_id", PURCHASE_TIME)
     return picked.join(persons, "customer_id", "inner").withColumn("purchase_time", parse_timestamp(PURCHASE_TIME))
 

@@ -140,7 +140,8 @@ def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def reviews_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Mean review score per customer state."""
     cat = load_catalog(spark, root, ("order_reviews", "purchase_orders", "customers"))
-    return metrics.reviews_by_state(cat["order_reviews"], cat["purchase_orders"], star.dim_customers(cat["customers"]))
+    customers = cat["customers"].select("customer_id", "customer_state", catalog.FILE_ORDER)
+    return metrics.reviews_by_state(cat["order_reviews"], cat["purchase_orders"], star.dim_customers(customers))
 
 
 # Cleaning and audits ------------------------------------------------------

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import coerce_timestamps, item_total, month_label
 from orderlake.operators.dedup import keep_first
 from orderlake.operators.joins import hot_keys, join_keep_order, left_join_split_hot
-from orderlake.sources.catalog import data_columns
+from orderlake.sources.catalog import FILE_ORDER, data_columns
 
 ENGLISH = "product_category_name_english"
 CATEGORY = "product_category_name"
@@ -120,10 +120,28 @@ def fact_order_items(
     return fact
 
 
+def _narrow(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Only the given columns and the file order, for a deduplication that needs no more.
+
+    Keep-first aggregates whole rows, which stops column pruning at the
+    aggregate; narrowing first keeps unused columns out of the scan and the
+    shuffle. The first row per key is the same.
+    """
+    keep = [c for c in cols if c in df.columns]
+    return df.select(*keep, FILE_ORDER) if FILE_ORDER in df.columns else df.select(*keep)
+
+
 def star_from_catalog(catalog: dict[str, DataFrame], with_places: bool = True) -> DataFrame:
-    """The fact built from the raw sources of a catalog."""
-    customers_dim = dim_customers(catalog["customers"]) if with_places else None
-    products_dim = dim_products(catalog["products"], catalog["category_translation"])
+    """The fact built from the raw sources of a catalog.
+
+    The dimensions are built from only the columns the fact takes from them.
+    """
+    customers_dim = (
+        dim_customers(_narrow(catalog["customers"], ["customer_id", "customer_city", "customer_state"]))
+        if with_places
+        else None
+    )
+    products_dim = dim_products(_narrow(catalog["products"], ["product_id", CATEGORY]), catalog["category_translation"])
     return fact_order_items(catalog["order_items"], catalog["purchase_orders"], customers_dim, products_dim)
 
 
