@@ -44,6 +44,8 @@ def join_keep_order(
         right = right.withColumnsRenamed({c: c + suffixes[1] for c in clash})
         rcols = [c + suffixes[1] if c in clash else c for c in rcols]
     joined = left.join(right, on=key, how=how)
+    if how in ("left_anti", "left_semi", "anti", "semi", "leftanti", "leftsemi"):
+        return joined.select(*[F.col(f"`{c}`") for c in left.columns])
     return joined.select(*[F.col(f"`{c}`") for c in left.columns], *[F.col(f"`{c}`") for c in rcols])
 
 
@@ -69,23 +71,40 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     return [k for k in found if k is not None]
 
 
-def left_join_split_hot(
-    big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "left"
-) -> DataFrame:
-    """Join ``big`` to ``small`` on ``key``, sending the hot keys down a broadcast join.
+def split_join(big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "left") -> DataFrame:
+    """Join ``big`` to ``small`` on ``key`` with null and hot keys routed apart.
+
+    ``how`` is ``left``, ``inner`` or ``left_anti``. Three parts, together
+    exactly the plain join:
 
-    Rows of ``big`` whose key is hot meet a broadcast of the ``small`` rows of
-    those keys, which is bounded by the number of hot keys times the rows per
-    key, so they are never shuffled and never pile up in one task. All other
-    rows, null keys included, join by shuffle as usual. Both parts together
-    are exactly the plain join.
+    * rows of ``big`` with a null key never match, so they skip the join (kept
+      with null right columns by a left join, kept as they are by an anti join,
+      dropped by an inner join) instead of hashing into one task;
+    * rows with a hot key meet a broadcast of the ``small`` rows of those keys,
+      bounded by the number of hot keys times the rows per key;
+    * all other rows join by shuffle.
     """
-    if not hot:
-        return join_keep_order(big, small, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = join_keep_order(big.where(is_hot), F.broadcast(small.where(is_hot)), key, how)
-    cold_part = join_keep_order(big.where(F.col(key).isNull() | ~is_hot), small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    rcols = [c for c in small.columns if c != key]
+    is_null = F.col(key).isNull()
+    parts = []
+    if how == "left":
+        types = dict(small.dtypes)
+        parts.append(
+            big.where(is_null).select(*big.columns, *[F.lit(None).cast(types[c]).alias(c) for c in rcols])
+        )
+    elif how == "left_anti":
+        parts.append(big.where(is_null))
+    if hot:
+        is_hot = F.col(key).isin(hot)
+        parts.append(join_keep_order(big.where(is_hot), F.broadcast(small.where(is_hot)), key, how))
+        cold = ~is_null & ~is_hot
+        parts.append(join_keep_order(big.where(cold), small.where(~is_hot), key, how))
+    else:
+        parts.append(join_keep_order(big.where(~is_null), small, key, how))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def semi_keys(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import is_timestamp_name, month_label, parse_timestamp
 from orderlake.operators.dedup import keep_first
-from orderlake.operators.joins import semi_keys
+from orderlake.operators.joins import hot_keys, join_keep_order, semi_keys, split_join
 from orderlake.operators.profile import union_all
 from orderlake.plans.star import CATEGORY, PURCHASE_TIME, dim_customers
 from orderlake.sources.catalog import FILE_ORDER, data_columns
@@ -22,11 +22,18 @@ def _count(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("check_name"), "n_rows")
 
 
-def _unmatched(rows: DataFrame, key: str, reference: DataFrame, ref_key: str | None = None) -> DataFrame:
-    """Rows whose key is null or absent from the reference (an anti join)."""
-    ref_key = ref_key or key
-    keys = semi_keys(reference, ref_key).withColumnRenamed(ref_key, "_ref_key")
-    return rows.join(keys, F.col(key) == F.col("_ref_key"), "left_anti")
+def _unmatched(rows: DataFrame, key: str, reference: DataFrame, split_hot: bool = False) -> DataFrame:
+    """Rows whose key is null or absent from the reference (an anti join).
+
+    With ``split_hot`` the frequent keys of ``rows`` (a best-selling product,
+    a busy seller) are checked against a broadcast of their reference keys and
+    null keys skip the join, so no key is shuffled into a single task.
+    """
+    keys = semi_keys(reference, key)
+    rows = rows.select(key)
+    if split_hot:
+        return split_join(rows, keys, key, hot_keys(rows, key), "left_anti")
+    return join_keep_order(rows, keys, key, "left_anti")
 
 
 def orphan_audit(
@@ -47,8 +54,8 @@ def orphan_audit(
         _count("orders_without_items", _unmatched(orders, "order_id", items)),
         _count("reviews_without_order", _unmatched(reviews, "order_id", orders)),
         _count("orders_without_customer", _unmatched(orders, "customer_id", customers)),
-        _count("items_without_product", _unmatched(items, "product_id", products)),
-        _count("items_without_seller", _unmatched(items, "seller_id", sellers)),
+        _count("items_without_product", _unmatched(items, "product_id", products, split_hot=True)),
+        _count("items_without_seller", _unmatched(items, "seller_id", sellers, split_hot=True)),
         _count("products_without_translation", _unmatched(products, CATEGORY, translation)),
     ]
     return union_all(checks)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import coerce_timestamps, item_total, month_label
 from orderlake.operators.dedup import keep_first
-from orderlake.operators.joins import hot_keys, join_keep_order, left_join_split_hot
+from orderlake.operators.joins import hot_keys, join_keep_order, split_join
 from orderlake.sources.catalog import FILE_ORDER, data_columns
 
 ENGLISH = "product_category_name_english"
@@ -77,7 +77,7 @@ def fact_order_items(
     orders: DataFrame,
     customers_dim: DataFrame | None,
     products_dim: DataFrame,
-    split_hot_products: bool = True,
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Item-grain sales fact.
 
@@ -88,10 +88,11 @@ def fact_order_items(
     have no purchase time). Text columns whose name mentions date or time are
     parsed to timestamps.
 
-    Best-selling products are joined apart (``split_hot_products``): the
-    products holding at least 1% of the items are found with one sketch pass
-    over the item keys and joined through a broadcast of their few dimension
-    rows, so their items are not shuffled into a handful of tasks.
+    Hot and null keys are joined apart (``split_hot_keys``): the products
+    holding at least 1% of the items, and the customers holding at least 1%
+    of the orders, are found with one sketch pass over the key column and
+    joined through a broadcast of their few dimension rows; rows with a null
+    key skip the join. No key, however frequent, is shuffled into one task.
     """
     item_cols = data_columns(items)
     items_t = coerce_timestamps(_data(items)).withColumn(
@@ -103,12 +104,16 @@ def fact_order_items(
     place_cols: list[str] = []
     if customers_dim is not None:
         place_cols = ["customer_city", "customer_state"]
-        orders_t = join_keep_order(orders_t, customers_dim.select("customer_id", *place_cols), "customer_id", "left")
+        places = customers_dim.select("customer_id", *place_cols)
+        if split_hot_keys and not orders.isStreaming:
+            orders_t = split_join(orders_t, places, "customer_id", hot_keys(orders, "customer_id"))
+        else:
+            orders_t = join_keep_order(orders_t, places, "customer_id", "left")
 
     category_cols = [c for c in (CATEGORY, ENGLISH) if c in products_dim.columns]
     products = products_dim.select("product_id", *category_cols)
-    if split_hot_products and not items.isStreaming:
-        items_p = left_join_split_hot(items_t, products, "product_id", hot_keys(items, "product_id"))
+    if split_hot_keys and not items.isStreaming:
+        items_p = split_join(items_t, products, "product_id", hot_keys(items, "product_id"))
     else:
         items_p = join_keep_order(items_t, products, "product_id", "left")
 

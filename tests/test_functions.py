@@ -192,3 +192,22 @@ def test_missing_source_fails_naming_it(spark, tmp_path, bad):
 
     with pytest.raises(MissingSourceError, match="customers"):
         load_catalog(spark, str(tmp_path / bad), ("customers",))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_split_join_equals_the_plain_join(spark, how):
+    from orderlake.operators.joins import hot_keys, split_join
+
+    # One hot key holds most rows; null keys and unknown keys are present.
+    big_rows = [("hot", i) for i in range(60)] + [(None, 100 + i) for i in range(20)]
+    big_rows += [("k1", 200), ("k2", 201), ("zz", 202)]
+    big = spark.createDataFrame(big_rows, "k string, n int")
+    small = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k1", "B"), (None, "N")], "k string, v string")
+    hot = hot_keys(big, "k", 0.3)
+    assert "hot" in hot and None not in hot
+    got = split_join(big, small, "k", hot, how)
+    expected = join_keep_order(big, small, "k", how)
+    assert got.columns == expected.columns
+    assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+    if how == "left":
+        assert got.where("k is null and v is null").count() == 20
