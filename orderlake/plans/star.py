@@ -173,6 +173,8 @@ def enrich_fact(core: DataFrame, customers_dim: DataFrame, products_dim: DataFra
     tail = ["year_month"] if "year_month" in core.columns else []
     place_cols = ["customer_city", "customer_state"]
     category_cols = [c for c in (CATEGORY, ENGLISH) if c in products_dim.columns]
-    placed = join_keep_order(core, customers_dim.select("customer_id", *place_cols), "customer_id", "left")
-    named = join_keep_order(placed, products_dim.select("product_id", *category_cols), "product_id", "left")
+    places = customers_dim.select("customer_id", *place_cols)
+    placed = split_join(core, places, "customer_id", hot_keys(core, "customer_id"))
+    names = products_dim.select("product_id", *category_cols)
+    named = split_join(placed, names, "product_id", hot_keys(core, "product_id"))
     return named.select(*[F.col(f"`{c}`") for c in [*base, *place_cols, *category_cols, *tail]])

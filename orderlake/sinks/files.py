@@ -75,6 +75,17 @@ def replace_table(df: DataFrame, name: str, database: str | None = None) -> Data
     return spark.table(full)
 
 
+def replace_jdbc_table(df: DataFrame, url: str, name: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Replace table ``name`` in a database reached over JDBC; other tables are untouched.
+
+    Spark writes from every task over its own connection. Returns the table
+    as read back from the database.
+    """
+    props = dict(properties or {})
+    df.write.mode("overwrite").jdbc(url, name, properties=props)
+    return df.sparkSession.read.jdbc(url, name, properties=props)
+
+
 def table_location(spark: SparkSession, full_name: str) -> str:
     """The storage location of a catalog table, from its extended description."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").where("col_name = 'Location'").collect()

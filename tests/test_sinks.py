@@ -80,3 +80,18 @@ def test_partitioned_export_holds_every_fact_row(spark, odd, tmp_path):
     assert stored.count() == fact.count()
     assert parts == {r.year_month for r in fact.select("year_month").distinct().collect()}
     assert "NaT" in parts
+
+
+def test_jdbc_replace_uses_an_in_process_database(spark, tmp_path):
+    from orderlake.sinks.files import replace_jdbc_table
+
+    # Embedded Derby runs inside the Spark process; no server is started.
+    url = f"jdbc:derby:{tmp_path}/store;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    other = spark.createDataFrame([(7,)], "x int")
+    replace_jdbc_table(other, url, "OTHER_TABLE", props)
+    first = spark.createDataFrame([("2020-01", 1.5), ("2020-02", 2.5)], "year_month string, revenue double")
+    replace_jdbc_table(first, url, "MONTHLY_REVENUE", props)
+    again = replace_jdbc_table(first.limit(1), url, "MONTHLY_REVENUE", props)
+    assert again.count() == 1
+    assert spark.read.jdbc(url, "OTHER_TABLE", properties=props).count() == 1
