@@ -22,14 +22,14 @@ def _count(name: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("check_name"), "n_rows")
 
 
-def _unmatched(rows: DataFrame, key: str, reference: DataFrame, split_hot: bool = False) -> DataFrame:
-    """Rows whose key is null or absent from the reference (an anti join).
+def _unmatched(rows: DataFrame, key: str, referenced: DataFrame, split_hot: bool = False) -> DataFrame:
+    """Rows whose key is null or absent from the referenced table (an anti join).
 
     With ``split_hot`` the frequent keys of ``rows`` (a best-selling product,
-    a busy seller) are checked against a broadcast of their reference keys and
+    a busy seller) are checked against a broadcast of their referenced keys and
     null keys skip the join, so no key is shuffled into a single task.
     """
-    keys = semi_keys(reference, key)
+    keys = semi_keys(referenced, key)
     rows = rows.select(key)
     if split_hot:
         return split_join(rows, keys, key, hot_keys(rows, key), "left_anti")
@@ -47,7 +47,7 @@ def orphan_audit(
 ) -> DataFrame:
     """Counts of rows whose references find no match, one row per check.
 
-    Anti joins against the distinct reference keys; a null key never matches.
+    Anti joins against the distinct referenced keys; a null key never matches.
     """
     checks = [
         _count("items_without_order", _unmatched(items, "order_id", orders)),

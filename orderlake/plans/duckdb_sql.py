@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, used to test them.
+"""DuckDB SQL stating what each job returns, used to test the jobs.
 
 Each constant states what one job returns, over views named after the sources
 (``customers``, ``purchase_orders``, ``order_items``, ...). They are written

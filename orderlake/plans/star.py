@@ -5,7 +5,7 @@ order item with every order row of the same ``order_id``; nothing is
 deduplicated, so repeated rows on either side multiply, exactly as the metrics
 expect.
 
-Plan shape of the fact. The contract is "items inner-join orders, then
+Plan shape of the fact. By definition the fact is "items inner-join orders, then
 left-join customers on ``customer_id`` and products on ``product_id``". The
 customer dimension has one row per key, so enriching the *orders* before the
 item join gives the same rows while shuffling the narrower orders table

@@ -14,12 +14,12 @@ from orderlake.sources.catalog import load_catalog
 from orderlake.streaming import pipelines as p
 from orderlake.streaming.feeds import source_stream
 
-REFERENCE = ("purchase_orders", "customers", "products", "category_translation")
+LOOKUPS = ("purchase_orders", "customers", "products", "category_translation")
 
 
 def _fact(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """The fact stream, joined to dimensions built once and stored in the job folder."""
-    ref = load_catalog(spark, root, REFERENCE)
+    ref = load_catalog(spark, root, LOOKUPS)
     customers, products = p.store_dimensions(
         ref["customers"], ref["products"], ref["category_translation"], f"{folder}/dimensions"
     )

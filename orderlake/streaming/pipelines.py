@@ -1,6 +1,6 @@
 """Streaming versions of the fact, the dimensions and the metrics.
 
-Each pipeline takes its feeds as streaming DataFrames and the reference
+Each pipeline takes its feeds as streaming DataFrames and the lookup
 tables as batch DataFrames, reuses the batch transformations of
 :mod:`orderlake.plans`, and writes to a sink folder with a checkpoint. Once a
 feed is drained, every result equals the batch job of the same name over the

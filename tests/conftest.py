@@ -65,7 +65,7 @@ SOURCE_TABLES = (
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL over views of the sources in ``root``."""
+    """Run DuckDB SQL over views of the sources in ``root``."""
     import duckdb
 
     con = duckdb.connect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from conftest import duckdb_rows
 from orderlake.plans import jobs
-from orderlake.plans.reference_sql import DELIVERY_DAYS_ITEMS_SQL, STAR_CTES, _ts
+from orderlake.plans.duckdb_sql import DELIVERY_DAYS_ITEMS_SQL, STAR_CTES, _ts
 
 
 def test_distinct_buyers_within_five_percent(spark, sf001, odd):

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, over the sample sources and the odd copy.
+"""Each job against DuckDB SQL stating its result, over the sample sources and the odd copy.
 
 The odd copy holds nulls, repeated rows and repeated keys, so it exercises
 the keep-first rule, null keys, NaN money and junk timestamps.
@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same_rows, duckdb_rows
 from orderlake.plans import jobs
-from orderlake.plans import reference_sql as ref
+from orderlake.plans import duckdb_sql as ref
 
 CASES = [
     ("dim_customers", jobs.dim_customers, ref.DIM_CUSTOMERS_SQL, False),
@@ -63,7 +63,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, sf001, odd, name, job, sql, ordered, which):
+def test_job_matches_duckdb_sql(spark, sf001, odd, name, job, sql, ordered, which):
     root = sf001 if which == "sf0.01" else odd
     df = job(spark, root)
     cols, expected = duckdb_rows(root, sql)

@@ -16,7 +16,7 @@ from orderlake.sources.catalog import load_catalog
 from orderlake.streaming import pipelines as p
 from orderlake.streaming.feeds import source_stream
 
-REFERENCE = ("purchase_orders", "customers", "products", "category_translation")
+LOOKUPS = ("purchase_orders", "customers", "products", "category_translation")
 
 
 def write_in_files(spark, src_root, dst_root, name, n_files):
@@ -34,13 +34,13 @@ def write_in_files(spark, src_root, dst_root, name, n_files):
 @pytest.fixture()
 def split_root(spark, odd, tmp_path):
     root = str(tmp_path / "src")
-    for name in REFERENCE + ("order_reviews",):
+    for name in LOOKUPS + ("order_reviews",):
         spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
     return root
 
 
 def _fact_stream(spark, root):
-    ref = load_catalog(spark, root, REFERENCE)
+    ref = load_catalog(spark, root, LOOKUPS)
     items = source_stream(spark, root, "order_items", max_files_per_trigger=1)
     return p.fact_stream(items, ref["purchase_orders"], ref["customers"], ref["products"], ref["category_translation"])
 
