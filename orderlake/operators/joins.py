@@ -30,12 +30,15 @@ def join_keep_order(
     key: str,
     how: str = "inner",
     suffixes: tuple[str, str] = ("_x", "_y"),
+    null_safe: bool = False,
 ) -> DataFrame:
     """Equi-join on one column, keeping the left columns first, in their order.
 
     The key appears once, where it stands in the left table. Other columns
     present on both sides get the suffixes. Right columns follow in their own
-    order. A null key matches nothing.
+    order. A null key matches nothing, unless ``null_safe`` makes null keys
+    match each other (still planned as a hash or sort-merge join; many null
+    keys on both sides then multiply, so it is off by default).
     """
     rcols = [c for c in right.columns if c != key]
     clash = set(left.columns) & set(rcols)
@@ -43,7 +46,11 @@ def join_keep_order(
         left = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
         right = right.withColumnsRenamed({c: c + suffixes[1] for c in clash})
         rcols = [c + suffixes[1] if c in clash else c for c in rcols]
-    joined = left.join(right, on=key, how=how)
+    if null_safe:
+        r = right.withColumnRenamed(key, "_right_key")
+        joined = left.join(r, left[key].eqNullSafe(r["_right_key"]), how)
+    else:
+        joined = left.join(right, on=key, how=how)
     if how in ("left_anti", "left_semi", "anti", "semi", "leftanti", "leftsemi"):
         return joined.select(*[F.col(f"`{c}`") for c in left.columns])
     return joined.select(*[F.col(f"`{c}`") for c in left.columns], *[F.col(f"`{c}`") for c in rcols])

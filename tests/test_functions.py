@@ -211,3 +211,12 @@ def test_split_join_equals_the_plain_join(spark, how):
     assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
     if how == "left":
         assert got.where("k is null and v is null").count() == 20
+
+
+def test_null_safe_join_matches_null_keys(spark):
+    left = spark.createDataFrame([("o1", 1), (None, 2)], "k string, n int")
+    right = spark.createDataFrame([("o1", "a"), (None, "b")], "k string, v string")
+    got = sorted(join_keep_order(left, right, "k", "left", null_safe=True).collect(), key=lambda r: r.n)
+    assert [tuple(r) for r in got] == [("o1", 1, "a"), (None, 2, "b")]
+    plain = sorted(join_keep_order(left, right, "k", "left").collect(), key=lambda r: r.n)
+    assert [tuple(r) for r in plain] == [("o1", 1, "a"), (None, 2, None)]
