@@ -43,6 +43,7 @@ from orderlake.functions.columns import money_sum
 from orderlake.operators.dedup import keep_first
 from orderlake.operators.profile import union_all
 from orderlake.plans import metrics, star
+from orderlake.plans.pipeline import run_together
 from orderlake.sources.catalog import FILE_ORDER, MissingSourceError, data_columns, read_source
 
 BATCH = "_batch"
@@ -138,17 +139,13 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
     tag = F.lit(batch).alias(BATCH)
 
     # Raw rows of the growing sources, this batch's partition only.
-    for name in RAW:
-        if name in src:
-            df = src[name]
-            _overwrite_partitions(df.select(*data_columns(df), tag), layout.table(STATE_NAME[name]), BATCH)
+    def store_raw(name: str) -> None:
+        df = src[name]
+        _overwrite_partitions(df.select(*data_columns(df), tag), layout.table(STATE_NAME[name]), BATCH)
 
     # Dimension keys first seen in this batch: the batch's first row per key,
     # minus keys held by other batches.
-    new_keys: dict[str, DataFrame] = {}
-    for name, key in KEYED:
-        if name not in src:
-            continue
+    def store_new_keys(name: str, key: str) -> DataFrame:
         firsts = keep_first(src[name], key)
         held = _read(spark, layout.table(STATE_NAME[name]))
         if held is not None:
@@ -156,7 +153,12 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
             firsts = firsts.join(held_keys, firsts[key].eqNullSafe(held_keys["_held"]), "left_anti")
         fresh = _staged(firsts.select(*data_columns(firsts), tag), layout.stage(batch, name))
         _overwrite_partitions(fresh, layout.table(STATE_NAME[name]), BATCH)
-        new_keys[name] = fresh.select(key)
+        return fresh.select(key)
+
+    tasks = {name: (lambda name=name: store_raw(name)) for name in RAW if name in src}
+    tasks.update({name: (lambda name=name, key=key: store_new_keys(name, key)) for name, key in KEYED if name in src})
+    done = run_together(tasks)
+    new_keys: dict[str, DataFrame] = {name: done[name] for name, _ in KEYED if name in src}
 
     customers_dim = _without_batch(spark.read.parquet(layout.table("customers")))
     translation = _read(spark, layout.table("translation"))
@@ -196,15 +198,23 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
     fact_rows = star.enrich_fact(core.join(touched, "year_month", "left_semi").drop(BATCH), customers_dim, products_dim)
     _overwrite_partitions(fact_rows, layout.out("fact_order_items"), "year_month")
     fact = spark.read.parquet(layout.out("fact_order_items")).join(touched, "year_month", "left_semi")
-    _overwrite_partitions(metrics.monthly_revenue(fact), layout.out("monthly_revenue"), "year_month")
-    _overwrite_partitions(metrics.delivery_metrics(fact), layout.out("delivery_metrics"), "year_month")
     cat = metrics.category_column(fact)
     per_month = (
         fact.where(F.col(cat).isNotNull())
         .groupBy("year_month", F.col(cat).alias("product_category"))
         .agg(money_sum("item_total").alias("revenue"))
     )
-    _overwrite_partitions(per_month, layout.table("category_month"), "year_month")
+    run_together(
+        {
+            "monthly_revenue": lambda: _overwrite_partitions(
+                metrics.monthly_revenue(fact), layout.out("monthly_revenue"), "year_month"
+            ),
+            "delivery_metrics": lambda: _overwrite_partitions(
+                metrics.delivery_metrics(fact), layout.out("delivery_metrics"), "year_month"
+            ),
+            "category_month": lambda: _overwrite_partitions(per_month, layout.table("category_month"), "year_month"),
+        }
+    )
 
     # Tables rewritten whole: they are small (top ten, months) or are
     # dimensions published from their state.
@@ -212,12 +222,15 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
         money_sum("revenue").alias("revenue")
     )
     top = totals.orderBy(F.desc("revenue"), F.asc("product_category")).limit(metrics.TOP_K)
-    top.write.mode("overwrite").parquet(layout.out("top_categories"))
     reviews = _without_batch(spark.read.parquet(layout.table("reviews")))
-    metrics.reviews_monthly(reviews, orders.drop(BATCH)).write.mode("overwrite").parquet(layout.out("reviews_monthly"))
-    customers_dim.write.mode("overwrite").parquet(layout.out("dim_customers"))
-    _without_batch(spark.read.parquet(layout.table("sellers"))).write.mode("overwrite").parquet(layout.out("dim_sellers"))
-    products_dim.write.mode("overwrite").parquet(layout.out("dim_products"))
+    whole = {
+        "top_categories": top,
+        "reviews_monthly": metrics.reviews_monthly(reviews, orders.drop(BATCH)),
+        "dim_customers": customers_dim,
+        "dim_sellers": _without_batch(spark.read.parquet(layout.table("sellers"))),
+        "dim_products": products_dim,
+    }
+    run_together({name: (lambda name=name, df=df: df.write.mode("overwrite").parquet(layout.out(name))) for name, df in whole.items()})
 
     # Done: record the batch.
     _overwrite_partitions(spark.createDataFrame([(batch, True)], f"{BATCH} string, applied boolean"), layout.log, BATCH)
