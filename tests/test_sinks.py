@@ -95,3 +95,22 @@ def test_jdbc_replace_uses_an_in_process_database(spark, tmp_path):
     again = replace_jdbc_table(first.limit(1), url, "MONTHLY_REVENUE", props)
     assert again.count() == 1
     assert spark.read.jdbc(url, "OTHER_TABLE", properties=props).count() == 1
+
+
+def test_full_run_without_purchase_or_delivery_time(spark, odd, tmp_path):
+    src = str(tmp_path / "src")
+    for name in ("customers", "geoloc", "products", "sellers", "category_translation", "order_items", "order_pymts", "order_reviews"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    orders = spark.read.parquet(f"{odd}/purchase_orders.parquet")
+    orders.drop("order_purchase_timestamp").write.parquet(f"{src}/purchase_orders.parquet")
+    counts = {r.table_name for r in pipeline.run_etl(spark, src, str(tmp_path / "out")).collect()}
+    assert counts == {"dim_customers", "dim_sellers", "dim_products", "fact_order_items", "top_categories"}
+    assert "year_month" not in spark.table("fact_order_items").columns
+
+    src2 = str(tmp_path / "src2")
+    for name in ("customers", "geoloc", "products", "sellers", "category_translation", "order_items", "order_pymts", "order_reviews"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{src2}/{name}.parquet")
+    orders.drop("order_delivered_customer_date").write.parquet(f"{src2}/purchase_orders.parquet")
+    counts = {r.table_name for r in pipeline.run_etl(spark, src2, str(tmp_path / "out2")).collect()}
+    assert "delivery_metrics" not in counts
+    assert {"monthly_revenue", "reviews_monthly", "top_categories"} <= counts
