@@ -67,47 +67,57 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_RO
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Key values that may hold at least ``share`` of the rows (never null).
+    """Key values that may hold at least ``share`` of the rows; None stands for the null key.
 
     One pass of Spark's frequent-items sketch over the key column. It can
     return a few keys below the share but never misses one above it, and it
     returns at most ``1 / share`` values, so the list brought to the Spark
     driver is bounded whatever the data size.
     """
-    found = df.select(key).freqItems([key], support=share).collect()[0][0]
-    return [k for k in found if k is not None]
+    return list(df.select(key).freqItems([key], support=share).collect()[0][0])
 
 
 def split_join(big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "left") -> DataFrame:
-    """Join ``big`` to ``small`` on ``key`` with null and hot keys routed apart.
+    """Join ``big`` to ``small`` on ``key`` with frequent null and hot keys routed apart.
 
-    ``how`` is ``left``, ``inner`` or ``left_anti``. Three parts, together
-    exactly the plain join:
+    ``how`` is ``left``, ``inner`` or ``left_anti``; ``hot`` comes from
+    :func:`hot_keys`. Up to three parts, together exactly the plain join:
 
-    * rows of ``big`` with a null key never match, so they skip the join (kept
-      with null right columns by a left join, kept as they are by an anti join,
-      dropped by an inner join) instead of hashing into one task;
+    * when null is frequent, rows of ``big`` with a null key skip the join
+      (they never match: kept with null right columns by a left join, kept as
+      they are by an anti join, dropped by an inner join) instead of hashing
+      into one task;
     * rows with a hot key meet a broadcast of the ``small`` rows of those keys,
       bounded by the number of hot keys times the rows per key;
     * all other rows join by shuffle.
+
+    Without frequent keys it is the plain join.
     """
+    null_is_hot = None in hot
+    hot = [k for k in hot if k is not None]
+    if not hot and not null_is_hot:
+        return join_keep_order(big, small, key, how)
     rcols = [c for c in small.columns if c != key]
     is_null = F.col(key).isNull()
     parts = []
-    if how == "left":
+    if null_is_hot and how == "left":
         types = dict(small.dtypes)
         parts.append(
             big.where(is_null).select(*big.columns, *[F.lit(None).cast(types[c]).alias(c) for c in rcols])
         )
-    elif how == "left_anti":
+    elif null_is_hot and how == "left_anti":
         parts.append(big.where(is_null))
+    # Rows of the shuffled part: neither hot nor, when null is frequent, null.
+    cold = F.lit(True)
+    if null_is_hot:
+        cold = cold & ~is_null
     if hot:
         is_hot = F.col(key).isin(hot)
         parts.append(join_keep_order(big.where(is_hot), F.broadcast(small.where(is_hot)), key, how))
-        cold = ~is_null & ~is_hot
+        cold = cold & (is_null | ~is_hot)
         parts.append(join_keep_order(big.where(cold), small.where(~is_hot), key, how))
     else:
-        parts.append(join_keep_order(big.where(~is_null), small, key, how))
+        parts.append(join_keep_order(big.where(cold), small, key, how))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -41,9 +41,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import money_sum
 from orderlake.operators.dedup import keep_first
+from orderlake.operators.parallel import run_together
 from orderlake.operators.profile import union_all
 from orderlake.plans import metrics, star
-from orderlake.plans.pipeline import run_together
 from orderlake.sources.catalog import FILE_ORDER, MissingSourceError, data_columns, read_source
 
 BATCH = "_batch"

@@ -20,12 +20,10 @@ leaves exactly the outputs of one clean run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.parallel import run_together
 from orderlake.operators.profile import union_all
 from orderlake.plans import metrics, report, star
 from orderlake.sinks.files import replace_table, write_csv, write_report
@@ -36,22 +34,6 @@ from orderlake.sources.schema import require_columns
 # month or per top category).
 ORDERED_METRICS = ("monthly_revenue", "top_categories", "delivery_metrics", "reviews_monthly")
 
-# Independent Spark jobs submitted at the same time, so that small jobs (a
-# dimension, a metric, a CSV export) share the cluster instead of queueing.
-CONCURRENT_JOBS = 4
-
-
-def run_together(tasks: dict[str, Callable[[], DataFrame | None]]) -> dict[str, DataFrame | None]:
-    """Run independent tasks that each submit Spark jobs, from a few threads.
-
-    Spark schedules jobs from several threads of one session side by side.
-    Any task's error is raised once all have finished.
-    """
-    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def build_and_store(catalog: dict[str, DataFrame], database: str | None = None) -> dict[str, DataFrame]:
     """Build the eight published tables, storing each in the catalog as it is built.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import coerce_timestamps, item_total, month_label
 from orderlake.operators.dedup import keep_first
 from orderlake.operators.joins import hot_keys, join_keep_order, split_join
+from orderlake.operators.parallel import run_together
 from orderlake.sources.catalog import FILE_ORDER, data_columns
 
 ENGLISH = "product_category_name_english"
@@ -101,21 +102,23 @@ def fact_order_items(
     orders_t = coerce_timestamps(_data(orders))
     order_cols = [c for c in orders_t.columns if c != "order_id"]
 
+    # Frequent keys of both lookups, found by two sketch jobs run side by side.
+    sketches = {}
+    if split_hot_keys and not items.isStreaming:
+        tasks = {"product_id": lambda: hot_keys(items, "product_id")}
+        if customers_dim is not None:
+            tasks["customer_id"] = lambda: hot_keys(orders, "customer_id")
+        sketches = run_together(tasks)
+
     place_cols: list[str] = []
     if customers_dim is not None:
         place_cols = ["customer_city", "customer_state"]
         places = customers_dim.select("customer_id", *place_cols)
-        if split_hot_keys and not orders.isStreaming:
-            orders_t = split_join(orders_t, places, "customer_id", hot_keys(orders, "customer_id"))
-        else:
-            orders_t = join_keep_order(orders_t, places, "customer_id", "left")
+        orders_t = split_join(orders_t, places, "customer_id", sketches.get("customer_id", []))
 
     category_cols = [c for c in (CATEGORY, ENGLISH) if c in products_dim.columns]
     products = products_dim.select("product_id", *category_cols)
-    if split_hot_keys and not items.isStreaming:
-        items_p = split_join(items_t, products, "product_id", hot_keys(items, "product_id"))
-    else:
-        items_p = join_keep_order(items_t, products, "product_id", "left")
+    items_p = split_join(items_t, products, "product_id", sketches.get("product_id", []))
 
     fact = join_keep_order(items_p, orders_t, "order_id", "inner")
     ordered = [*item_cols, "item_total", *order_cols, *place_cols, *category_cols]

@@ -194,8 +194,9 @@ def test_missing_source_fails_naming_it(spark, tmp_path, bad):
         load_catalog(spark, str(tmp_path / bad), ("customers",))
 
 
+@pytest.mark.parametrize("hot", [["hot", None], ["hot"], [None], [], ["hot", "unseen"]])
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
-def test_split_join_equals_the_plain_join(spark, how):
+def test_split_join_equals_the_plain_join(spark, how, hot):
     from orderlake.operators.joins import hot_keys, split_join
 
     # One hot key holds most rows; null keys and unknown keys are present.
@@ -203,14 +204,16 @@ def test_split_join_equals_the_plain_join(spark, how):
     big_rows += [("k1", 200), ("k2", 201), ("zz", 202)]
     big = spark.createDataFrame(big_rows, "k string, n int")
     small = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k1", "B"), (None, "N")], "k string, v string")
-    hot = hot_keys(big, "k", 0.3)
-    assert "hot" in hot and None not in hot
+    # The sketch never misses a key above the share; it may add others.
+    assert "hot" in hot_keys(big, "k", 0.3)
     got = split_join(big, small, "k", hot, how)
     expected = join_keep_order(big, small, "k", how)
     assert got.columns == expected.columns
     assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
     if how == "left":
         assert got.where("k is null and v is null").count() == 20
+    if how == "left_anti":
+        assert got.where("k is null").count() == 20
 
 
 def test_null_safe_join_matches_null_keys(spark):
