@@ -28,6 +28,12 @@ months holding items whose customer or product first arrived with it. A batch
 that brings translation rows touches every month. The review metric is
 recomputed from the stored reviews and orders, since a late order moves its
 reviews between months. A log of applied batches lets a rerun skip them.
+
+Pairing a batch reads all stored orders (for the batch's items) and all
+stored items (for the batch's orders). The read grows with history, but the
+shuffle need not: Spark's runtime bloom filter, on by default for scans above
+10 GB, filters the stored side by the batch's order ids before the exchange,
+so only matching rows move.
 """
 
 from __future__ import annotations
