@@ -14,7 +14,11 @@ State, below ``<state_root>/state``, every table partitioned by ``_batch``:
 * ``fact_core``: items paired with orders, partitioned by ``year_month`` and
   ``_batch``;
 * ``category_month``: revenue per month and English category, for the top
-  categories.
+  categories;
+* ``review_pairs`` and ``review_month_scores``: reviews paired with their
+  order rows, by month, and their score sums per month;
+* ``orderless_reviews``: reviews without any order row, one version per
+  applied batch.
 
 Published tables, below ``<state_root>/published``: the three dimensions,
 ``fact_order_items``, ``monthly_revenue`` and ``delivery_metrics``
@@ -25,9 +29,11 @@ so applying it again, or restarting it after a failure, rewrites the same
 partitions with the same rows. Only the months a batch touches are rewritten
 in the fact and the month metrics: months of its new item-order pairs, and
 months holding items whose customer or product first arrived with it. A batch
-that brings translation rows touches every month. The review metric is
-recomputed from the stored reviews and orders, since a late order moves its
-reviews between months. A log of applied batches lets a rerun skip them.
+that brings translation rows touches every month. The review metric keeps
+per-month score sums of review-order pairs (rewritten for touched months) and
+a versioned set of reviews whose order has not arrived yet (the ``NaT``
+month). A log of applied batches, with their order, lets a rerun skip them.
+Batches apply in order; re-applying the last one (a restart) is safe.
 
 Pairing a batch reads all stored orders (for the batch's items) and all
 stored items (for the batch's orders). The read grows with history, but the
@@ -45,9 +51,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import money_sum
+from orderlake.functions.columns import MISSING_MONTH, coerce_timestamps, money_sum, month_label
 from orderlake.operators.dedup import keep_first
 from orderlake.operators.parallel import run_together
+from orderlake.operators.joins import join_keep_order, semi_keys
 from orderlake.operators.profile import union_all
 from orderlake.plans import metrics, star
 from orderlake.sources.catalog import FILE_ORDER, MissingSourceError, data_columns, read_source
@@ -125,8 +132,13 @@ def _without_batch(df: DataFrame) -> DataFrame:
 
 def applied_batches(spark: SparkSession, layout: Layout) -> set[str]:
     """Ids of the batches already applied (a short list, one row per batch)."""
+    return set(_applied_sequence(spark, layout))
+
+
+def _applied_sequence(spark: SparkSession, layout: Layout) -> dict[str, int]:
+    """Applied batch ids with their position in the order they were applied."""
     log = _read(spark, layout.log)
-    return set() if log is None else {r[BATCH] for r in log.select(BATCH).distinct().collect()}
+    return {} if log is None else {r[BATCH]: r["seq"] for r in log.select(BATCH, "seq").collect()}
 
 
 def _load_batch(spark: SparkSession, batch_root: str) -> dict[str, DataFrame]:
@@ -228,10 +240,9 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
         money_sum("revenue").alias("revenue")
     )
     top = totals.orderBy(F.desc("revenue"), F.asc("product_category")).limit(metrics.TOP_K)
-    reviews = _without_batch(spark.read.parquet(layout.table("reviews")))
     whole = {
         "top_categories": top,
-        "reviews_monthly": metrics.reviews_monthly(reviews, orders.drop(BATCH)),
+        "reviews_monthly": _review_months(spark, src, batch, layout, orders),
         "dim_customers": customers_dim,
         "dim_sellers": _without_batch(spark.read.parquet(layout.table("sellers"))),
         "dim_products": products_dim,
@@ -239,7 +250,86 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
     run_together({name: (lambda name=name, df=df: df.write.mode("overwrite").parquet(layout.out(name))) for name, df in whole.items()})
 
     # Done: record the batch.
-    _overwrite_partitions(spark.createDataFrame([(batch, True)], f"{BATCH} string, applied boolean"), layout.log, BATCH)
+    seq = _sequence_of(spark, layout, batch)
+    _overwrite_partitions(spark.createDataFrame([(batch, seq)], f"{BATCH} string, seq int"), layout.log, BATCH)
+
+
+def _sequence_of(spark: SparkSession, layout: Layout, batch: str) -> int:
+    """Position of ``batch`` in application order: its logged one, else the next."""
+    applied = _applied_sequence(spark, layout)
+    return applied.get(batch, len(applied))
+
+
+def _scores(df: DataFrame) -> DataFrame:
+    """Per month: sum and count of non-null scores, and rows."""
+    return df.groupBy("year_month").agg(
+        F.sum("review_score").alias("score_sum"),
+        F.count("review_score").alias("score_n"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+
+
+def _review_months(
+    spark: SparkSession, src: dict[str, DataFrame], batch: str, layout: Layout, orders: DataFrame
+) -> DataFrame:
+    """The review metric, maintained from review-order pairs and reviews still without an order.
+
+    A review's rows are its pairs with every order row of its id, or one
+    ``NaT`` row while no order row exists. Pairs only ever grow, so they are
+    stored by month and batch and only touched months' score sums are
+    recomputed. Reviews without an order only shrink; that small set is kept
+    as one version per applied batch, each derived from the previous one, so
+    replaying a batch derives the same version again.
+    """
+    seq = _sequence_of(spark, layout, batch)
+    reviews = spark.read.parquet(layout.table("reviews"))
+    times = coerce_timestamps(orders.select("order_id", star.PURCHASE_TIME, BATCH))
+
+    def paired(r: DataFrame, o: DataFrame) -> DataFrame:
+        joined = join_keep_order(r.drop(BATCH), o.drop(BATCH), "order_id", "inner")
+        return joined.withColumn("year_month", month_label(star.PURCHASE_TIME)).drop(star.PURCHASE_TIME)
+
+    pairs = []
+    if "order_reviews" in src:
+        pairs.append(paired(reviews.where(F.col(BATCH) == batch), times))
+    if "purchase_orders" in src:
+        pairs.append(paired(reviews.where(F.col(BATCH) != batch), times.where(F.col(BATCH) == batch)))
+    if pairs:
+        staged = _staged(union_all(pairs).select("*", F.lit(batch).alias(BATCH)), layout.stage(batch, "review_pairs"))
+        _overwrite_partitions(staged, layout.table("review_pairs"), "year_month", BATCH)
+        touched = staged.select("year_month").distinct()
+        stored_pairs = spark.read.parquet(layout.table("review_pairs")).join(touched, "year_month", "left_semi")
+        _overwrite_partitions(_scores(stored_pairs), layout.table("review_month_scores"), "year_month")
+
+    # Reviews without any order row: the previous version minus those whose
+    # order arrived now, plus this batch's reviews whose order is nowhere.
+    order_ids = semi_keys(orders, "order_id")
+    parts = []
+    if seq > 0:
+        parts.append(spark.read.parquet(f"{layout.table('orderless_reviews')}/seq={seq - 1}"))
+    if "order_reviews" in src:
+        parts.append(reviews.where(F.col(BATCH) == batch).drop(BATCH))
+    if parts:
+        orderless = join_keep_order(union_all(parts), order_ids, "order_id", "left_anti")
+    else:
+        orderless = reviews.drop(BATCH).limit(0)
+    orderless.write.mode("overwrite").parquet(f"{layout.table('orderless_reviews')}/seq={seq}")
+    orderless = spark.read.parquet(f"{layout.table('orderless_reviews')}/seq={seq}")
+
+    columns = ["year_month", "score_sum", "score_n", "rows"]
+    parts = [_scores(orderless.withColumn("year_month", F.lit(MISSING_MONTH))).select(columns)]
+    stored = _read(spark, layout.table("review_month_scores"))
+    if stored is not None:
+        parts.append(stored.select(columns))
+    # A month whose scores are all null keeps its row with a null mean.
+    mean = F.when(F.col("score_n") > 0, F.col("score_sum") / F.col("score_n"))
+    return (
+        union_all(parts)
+        .groupBy("year_month")
+        .agg(F.sum("score_sum").alias("score_sum"), F.sum("score_n").alias("score_n"), F.sum("rows").alias("rows"))
+        .where(F.col("rows") > 0)
+        .select("year_month", mean.cast("double").alias("avg_review_score"))
+    )
 
 
 def published_tables(spark: SparkSession, state_root: str) -> dict[str, DataFrame]:
