@@ -17,7 +17,8 @@ from orderlake.config import fresh_folder
 from orderlake.operators import dedup, profile
 from orderlake.plans import audits, metrics, pipeline, report, star
 from orderlake.operators.joins import join_keep_order
-from orderlake.sources import catalog, schema, typing
+from orderlake.sources import catalog, schema
+from orderlake.sources import typing as source_types
 from orderlake.sources import csv as csv_sources
 from orderlake.sources.catalog import SOURCES, data_columns, load_catalog, read_source
 
@@ -234,7 +235,7 @@ def catalog_load(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_types(spark: SparkSession, root: str) -> DataFrame:
     """One type per text column of every source, decided from all its values."""
-    return typing.infer_types(load_catalog(spark, root, with_order=False))
+    return source_types.infer_types(load_catalog(spark, root, with_order=False))
 
 
 def source_schema_check(spark: SparkSession, root: str) -> DataFrame:
@@ -246,10 +247,10 @@ def source_schema_check(spark: SparkSession, root: str) -> DataFrame:
 def dim_products_typed(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension with its attribute text typed from all values of the source."""
     products = read_source(spark, root, "products")
-    attributes = [c for c in typing.text_columns(products) if c not in ("product_id", star.CATEGORY)]
-    verdicts = {r["column_name"]: r["inferred_type"] for r in typing.type_verdicts(products, attributes).collect()}
+    attributes = [c for c in source_types.text_columns(products) if c not in ("product_id", star.CATEGORY)]
+    verdicts = {r["column_name"]: r["inferred_type"] for r in source_types.type_verdicts(products, attributes).collect()}
     dim = star.dim_products(products, read_source(spark, root, "category_translation"))
-    return typing.apply_types(dim, verdicts)
+    return source_types.apply_types(dim, verdicts)
 
 
 def source_profile(spark: SparkSession, root: str) -> DataFrame:
