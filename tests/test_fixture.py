@@ -161,3 +161,28 @@ def test_missing_required_column_fails(spark, tmp_path):
 def test_union_all_keeps_rows(spark):
     a = spark.createDataFrame([(1,)], "x int")
     assert union_all([a, a, a]).count() == 3
+
+
+def test_typed_product_dimension_matches_a_plain_parse(spark, odd):
+    from orderlake.plans import jobs
+    from orderlake.sources.typing import NULL_TOKENS
+
+    typed = jobs.dim_products_typed(spark, odd)
+    text = jobs.dim_products(spark, odd)
+    types = dict(typed.dtypes)
+    attributes = [c for c in text.columns if c.startswith("product_") and c not in ("product_id", "product_category_name", "product_category_name_english")]
+    assert all(types[c] in ("bigint", "double", "boolean", "string") for c in attributes)
+    assert any(types[c] != "string" for c in attributes)
+
+    def parse(value, kind):
+        if value is None or value in NULL_TOKENS:
+            return None
+        return {"bigint": int, "double": float, "string": str}[kind](value)
+
+    key = ["product_id", "product_category_name_english"]
+    expected = sorted(
+        ((tuple(r[k] for k in key), tuple(parse(r[c], types[c]) for c in attributes)) for r in text.collect()),
+        key=repr,
+    )
+    got = sorted(((tuple(r[k] for k in key), tuple(r[c] for c in attributes)) for r in typed.collect()), key=repr)
+    assert got == expected
