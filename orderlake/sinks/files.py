@@ -95,10 +95,12 @@ def table_location(spark: SparkSession, full_name: str) -> str:
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
     """Write Parquet partitioned by one column, one sub-folder per value, replacing an earlier export.
 
-    Each task writes the values it holds, sorted so that it keeps one file
-    open at a time; no value is gathered into a single task.
+    The rebalance hint lets adaptive execution gather each value's rows into
+    partitions of the advisory size, splitting a value that holds a large
+    share of the rows over several tasks, so each sub-folder gets a few
+    well-sized files and no value is gathered into a single task.
     """
-    df.sortWithinPartitions(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
 def write_report(lines: DataFrame, path: str) -> None:
