@@ -111,9 +111,10 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
-    """Replace only the partitions present in ``df``."""
+    """Replace only the partitions present in ``df``, each written as a few well-sized files."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
