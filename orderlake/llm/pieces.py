@@ -8,7 +8,10 @@ can change what lies before it, and those ids are final.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,8 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 # How much worse than the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
-# Parts of texts whose ids one task remembers.
-REMEMBERED_PARTS = 400_000
+# Parts of texts, and pairs of pieces, that a Python worker remembers.
+REMEMBERED = 600_000
 
 
 class PieceModel:
@@ -33,10 +36,9 @@ class PieceModel:
     each boundary, the one that the merges of the text up to there produce.
     """
 
-    def __init__(self, model_file: str):
+    def __init__(self, serialized: bytes):
         proto = sentencepiece_model_pb2.ModelProto()
-        with open(model_file, "rb") as f:
-            proto.ParseFromString(f.read())
+        proto.ParseFromString(serialized)
         kind, norm = proto.trainer_spec.model_type, proto.normalizer_spec
         types = {p.type for p in proto.pieces}
         if kind not in (1, 2) or 6 not in types or 4 in types:
@@ -84,12 +86,10 @@ class PieceModel:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def _may_follow(self, before: str, piece: str) -> bool:
-        if not self.merges:
-            return True
         known = self._allowed.get((before, piece))
         if known is None:
             known = self._merged(before + piece) == ([before, piece] if before else [piece])
-            if len(self._allowed) < 4 * REMEMBERED_PARTS:
+            if len(self._allowed) < REMEMBERED:
                 self._allowed[before, piece] = known
         return known
 
@@ -106,29 +106,35 @@ class PieceModel:
                 found.append(piece)
             return found[::-1]
 
+        endings, scores, longest, merges, allowed = self._endings, self.scores, self.longest, self.merges, self._allowed
         for end in range(1, len(text) + 1):
-            # Pieces that end here, the longest last; longer texts end no piece once one doesn't.
-            open_pieces = []
-            for start in range(end - 1, max(final, end - self.longest) - 1, -1):
+            # Pieces that end here, the longest last; no piece ends with a text that ends none.
+            start = end - 1
+            piece = text[start:end]
+            open_pieces = [(start, piece)]
+            while start > final and end - start < longest:
+                start -= 1
                 piece = text[start:end]
-                if piece not in self._endings:
+                if piece not in endings:
                     break
-                if piece in self.scores:
+                if piece in scores:
                     open_pieces.append((start, piece))
-            if not open_pieces or open_pieces[0][0] < end - 1:
-                open_pieces.insert(0, (end - 1, text[end - 1]))
             best = None
-            for start, piece in reversed(open_pieces):
-                total, _, before = paths[start]
-                total += self.scores.get(piece, self.unknown_score)
-                if (best is None or total > best[0]) and self._may_follow(before, piece):
-                    best = (total, start, piece)
-                    if self.merges:
-                        break
+            if merges:
+                while best is None:
+                    start, piece = open_pieces.pop()
+                    before = paths[start][2]
+                    if allowed.get((before, piece)) or self._may_follow(before, piece):
+                        best = (0.0, start, piece)
+            else:
+                for start, piece in open_pieces:
+                    total = paths[start][0] + scores.get(piece, self.unknown_score)
+                    if best is None or total > best[0]:
+                        best = (total, start, piece)
             paths[end] = best
-            if end - final >= 2 * self.longest:
+            if end - final >= 2 * longest:
                 # Follow the open paths back, the furthest first, until they meet.
-                heads = set(range(end - self.longest + 1, end + 1))
+                heads = set(range(end - longest + 1, end + 1))
                 while len(heads) > 1:
                     furthest = max(heads)
                     heads.remove(furthest)
@@ -145,8 +151,8 @@ class PieceModel:
         for piece in self.pieces(part):
             at = self.ids.get(piece)
             ids.extend([at] if at is not None else [self.byte_ids[b] for b in piece.encode()])
-        found = np.array(ids, np.int32).tobytes()
-        if len(self._remembered) < REMEMBERED_PARTS:
+        found = array("i", ids).tobytes()
+        if len(self._remembered) < REMEMBERED:
             self._remembered[part] = found
         return found
 
@@ -166,6 +172,12 @@ class PieceModel:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def shared_model(serialized: bytes) -> PieceModel:
+    """One model for all tasks of a Python worker, so that later tasks know the parts that earlier ones met."""
+    return PieceModel(serialized)
+
+
 def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     """Add ``piece_ids``, the ids of the whole ``text``, to every document.
 
@@ -175,10 +187,11 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     The model is read where this function is called and sent to the tasks, so
     its file is needed on that machine only.
     """
-    model = PieceModel(model_file)
+    serialized = Path(model_file).read_bytes()
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
+        model = shared_model(serialized)
         ids = [model.encode(t or "") for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), np.concatenate([np.zeros(0, np.int32), *ids]), mask=texts.is_null())
@@ -192,11 +205,14 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
     All other columns are kept; an earlier ``decoded`` column is replaced.
     """
-    model = PieceModel(model_file)
+    serialized = Path(model_file).read_bytes()
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else model.decode(ids) for ids in lists.to_pylist()], pa.string())
+        model = shared_model(serialized)
+        # Row by row: the ids of a whole batch as Python numbers would fill the memory.
+        texts = (model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists)
+        return pa.array(texts, pa.string())
 
     kept = [F.col(f"`{c}`") for c in encoded.columns if c.lower() != "decoded"]
     return encoded.select(*kept, decoded("piece_ids").alias("decoded"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -44,14 +45,14 @@ def made_up_texts():
 
 
 def test_merge_model_gives_the_ids_of_the_library(model_file):
-    library, model = sentencepiece.SentencePieceProcessor(model_file=model_file), PieceModel(model_file)
+    library, model = sentencepiece.SentencePieceProcessor(model_file=model_file), PieceModel(Path(model_file).read_bytes())
     for text in made_up_texts():
         assert model.encode(text).tolist() == library.encode(text), repr(text[:60])
 
 
 def test_unigram_model_gives_the_best_score(unigram_file):
     """Paths may tie, so the sums of scores are compared."""
-    library, model = sentencepiece.SentencePieceProcessor(model_file=unigram_file), PieceModel(unigram_file)
+    library, model = sentencepiece.SentencePieceProcessor(model_file=unigram_file), PieceModel(Path(unigram_file).read_bytes())
     for text in made_up_texts():
         found, expected = model.encode(text).tolist(), library.encode(text)
         assert sum(map(library.get_score, found)) == pytest.approx(sum(map(library.get_score, expected))), repr(text[:60])
@@ -60,7 +61,7 @@ def test_unigram_model_gives_the_best_score(unigram_file):
 
 def test_ids_are_final_early(model_file):
     """A long text without a forced boundary is not searched as a whole."""
-    model = PieceModel(model_file)
+    model = PieceModel(Path(model_file).read_bytes())
     pieces = model.pieces("internationalisation" * 100_000)
     assert "".join(next(pieces) for _ in range(5)).startswith("intern")
 
