@@ -123,13 +123,13 @@ def mix_sources(
         ordered.join(last, [*LEVELS, "slice"])
         .withColumn("read", read)
         .groupBy(*LEVELS)
-        # Without a document of the slice, the prefix ends before the slice.
-        .agg(F.coalesce(F.max(F.when(F.col("read") <= F.col("rest"), F.col("order"))), F.shiftleft(F.min("slice"), 64 - SLICE_BITS) - 1).alias("end"))
+        # The first document that the budget does not cover.
+        .agg(F.min(F.when(F.col("read") > F.col("rest"), F.col("order"))).alias("end"))
     )
     plan = stored(budgets.join(ends, list(LEVELS), "left").select(*[F.col(c).alias(f"_{c}") for c in LEVELS], "whole", "end"), "mix-plan")
 
     kept = [F.col(f"d.`{c}`") for c in documents.columns if c.lower() != "epochs"]
     matched = [column == F.col(f"p._{name}") for column, name in zip(leaf, LEVELS)]
-    part = F.coalesce((F.xxhash64(F.lit(seed), F.col("p.whole"), F.col("d.doc_id")) <= F.col("p.end")).cast("int"), F.lit(0))
+    part = F.coalesce((F.xxhash64(F.lit(seed), F.col("p.whole"), F.col("d.doc_id")) < F.col("p.end")).cast("int"), F.lit(0))
     epochs = (F.col("p.whole") + part).cast("int")
     return documents.alias("d").join(plan.alias("p"), matched).where(epochs > 0).select(*kept, epochs.alias("epochs"))

@@ -90,3 +90,11 @@ def test_all_and_nothing(spark):
     weights = spark.createDataFrame([], SCHEMA)
     assert mix_sources(df, F.lit(None), weights, max_epochs=1).count() == 50
     assert mix_sources(df.where("false"), F.lit("all"), weights).count() == 0
+
+
+def test_budget_that_ends_in_the_first_slice(spark):
+    """One document, larger than its budget, anywhere in the random order."""
+    weights = spark.createDataFrame([], SCHEMA)
+    df = spark.createDataFrame([(i, "w " * 50, "en", f"s{i}") for i in range(3000)], "doc_id long, text string, lang string, source string")
+    assert mix_sources(df, F.lit("all"), weights, total_tokens=3000, max_epochs=1).count() == 0
+    assert mix_sources(df.withColumn("source", F.lit("s")), F.lit("all"), weights, total_tokens=75, max_epochs=1).count() == 1
