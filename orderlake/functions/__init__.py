@@ -3,9 +3,9 @@
 from orderlake.functions.columns import (
     MISSING_MONTH,
     TIMESTAMP_TEXT,
-    cents,
     coerce_timestamps,
     elapsed_days,
+    exact_money,
     is_timestamp_name,
     item_total,
     missing,
@@ -19,9 +19,9 @@ from orderlake.functions.columns import (
 __all__ = [
     "MISSING_MONTH",
     "TIMESTAMP_TEXT",
-    "cents",
     "coerce_timestamps",
     "elapsed_days",
+    "exact_money",
     "is_timestamp_name",
     "item_total",
     "missing",

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 # Timestamp text the sources use: yyyy-MM-dd HH:mm:ss, optionally with a T
 # separator and fractional seconds. Anything else (blanks, NaT, n/a,
 # 31/12/2020 10:00, surrounding blanks) is not a timestamp.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 # Label of the month group of rows without a purchase time.
 MISSING_MONTH = "NaT"
@@ -73,29 +73,29 @@ def zero_if_missing(col: Column | str) -> Column:
     return F.coalesce(nan_to_null(col), F.lit(0.0))
 
 
-def cents(col: Column | str) -> Column:
-    """Money (two decimals) as whole cents in a long; null or NaN stays null.
+def exact_money(col: Column | str) -> Column:
+    """Money as a decimal with six places; null, NaN or an infinite amount is null.
 
-    Sums of cents are exact and do not depend on how Spark partitions the
+    Sums of decimals are exact and do not depend on how Spark partitions the
     rows, so equal revenues compare equal and ties break by name as intended.
     """
-    return F.rint(nan_to_null(col) * F.lit(100.0)).cast("long")
+    return nan_to_null(col).try_cast("decimal(24,6)")
 
 
 def money_sum(col: Column | str = "item_total") -> Column:
     """Exact sum of a money column, as a double; null for no rows."""
-    return F.sum(cents(col)) / F.lit(100.0)
+    return F.sum(exact_money(col)).cast("double")
 
 
 def item_total(price: Column | str = "price", freight: Column | str | None = "freight_value") -> Column:
     """Price plus freight, each missing value counted as 0; price alone without freight.
 
-    Added in cents, so the total is the exact two-decimal amount.
+    Added as decimals, so the total is the exact amount, fractions of a cent included.
     """
-    total = F.coalesce(cents(price), F.lit(0))
+    total = F.coalesce(exact_money(price), F.lit(0).cast("decimal(24,6)"))
     if freight is not None:
-        total = total + F.coalesce(cents(freight), F.lit(0))
-    return total / F.lit(100.0)
+        total = total + F.coalesce(exact_money(freight), F.lit(0).cast("decimal(24,6)"))
+    return total.cast("double")
 
 
 def month_label(ts: Column | str, missing_label: str | None = MISSING_MONTH) -> Column:

@@ -17,9 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table broadcast without a shuffle; the size is counted first.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
-
 # A join key holding at least this share of a table's rows is hot.
 HOT_KEY_SHARE = 0.01
 
@@ -56,25 +53,22 @@ def join_keep_order(
     return joined.select(*[F.col(f"`{c}`") for c in left.columns], *[F.col(f"`{c}`") for c in rcols])
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup table, given only after counting its rows.
-
-    For lookups that do not come with file statistics. A lookup larger than
-    ``max_rows`` is returned unhinted and joins by shuffle, so a broadcast
-    never grows with the data.
-    """
-    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
-
-
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Key values that may hold at least ``share`` of the rows; None stands for the null key.
+    """Key values that hold at least ``share`` of the rows; None stands for the null key.
 
-    One pass of Spark's frequent-items sketch over the key column. It can
-    return a few keys below the share but never misses one above it, and it
-    returns at most ``1 / share`` values, so the list brought to the Spark
-    driver is bounded whatever the data size.
+    Spark's frequent-items sketch names at most ``1 / share`` candidates and
+    misses none; their rows are then counted exactly, so a table without a hot
+    key gives an empty list and joins plainly. Both passes read only the key
+    column, and the list brought to the Spark driver is bounded whatever the
+    data size.
     """
-    return list(df.select(key).freqItems([key], support=share).collect()[0][0])
+    keys = df.select(F.col(key).alias("k"))
+    candidates = keys.freqItems(["k"], support=share).collect()[0][0]
+    known = [k for k in candidates if k is not None]
+    named = F.when(F.col("k").isin(known), F.col("k")) if known else F.lit(None)
+    counts = keys.groupBy(named.alias("k"), F.col("k").isNull().alias("is_null")).count().collect()
+    total = sum(r["count"] for r in counts)
+    return [r["k"] for r in counts if r["count"] >= share * total and (r["k"] is not None or r["is_null"])]
 
 
 def split_join(big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "left") -> DataFrame:

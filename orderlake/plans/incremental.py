@@ -44,7 +44,9 @@ so only matching rows move.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -106,7 +108,9 @@ class Layout:
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -350,21 +354,34 @@ def published_tables(spark: SparkSession, state_root: str) -> dict[str, DataFram
     return out
 
 
+def batch_id(root: str) -> str:
+    """Id of the batch in a folder: the folder's name and a hash of its whole path.
+
+    Folders of the same name below different parents are different batches. The
+    id never looks like a number or a date, so Spark reads it back from a
+    partition folder as the text it is.
+    """
+    path = root.rstrip("/")
+    name = re.sub("[^A-Za-z0-9_-]", "_", os.path.basename(path))
+    return f"batch_{name}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
 def apply_batches(spark: SparkSession, batch_roots: Sequence[str], state_root: str) -> DataFrame:
     """Apply the batches not yet applied, in order; ``table_name``, ``n_rows`` of the published tables.
 
-    A batch is identified by the last component of its root folder.
+    A batch is identified by its root folder, see :func:`batch_id`.
     """
     layout = Layout(state_root)
     done = applied_batches(spark, layout)
     for root in batch_roots:
-        batch = os.path.basename(root.rstrip("/"))
+        batch = batch_id(root)
         if batch not in done:
             apply_batch(spark, root, batch, layout)
+            done.add(batch)
     tables = published_tables(spark, state_root)
     return union_all(
         [df.agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for n, df in tables.items()]
     )
 
 
-__all__ = ["FILE_ORDER", "Layout", "apply_batch", "apply_batches", "applied_batches", "published_tables"]
+__all__ = ["FILE_ORDER", "Layout", "apply_batch", "apply_batches", "applied_batches", "batch_id", "published_tables"]

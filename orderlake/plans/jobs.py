@@ -16,7 +16,7 @@ from orderlake import sinks
 from orderlake.config import fresh_folder
 from orderlake.operators import dedup, profile
 from orderlake.plans import audits, metrics, pipeline, report, star
-from orderlake.operators.joins import join_keep_order
+from orderlake.operators.joins import hot_keys, join_keep_order, split_join
 from orderlake.sources import catalog, schema
 from orderlake.sources import typing as source_types
 from orderlake.sources import csv as csv_sources
@@ -388,16 +388,16 @@ def orders_with_places(spark: SparkSession, root: str) -> DataFrame:
     """Orders with the city and state of their customer (left join; unknown customers keep nulls)."""
     cat = load_catalog(spark, root, ("purchase_orders", "customers"))
     places = star.dim_customers(cat["customers"]).select("customer_id", "customer_city", "customer_state")
-    return join_keep_order(cat["purchase_orders"], places, "customer_id", "left")
+    orders = cat["purchase_orders"]
+    return split_join(orders, places, "customer_id", hot_keys(orders, "customer_id"))
 
 
 def items_with_categories(spark: SparkSession, root: str) -> DataFrame:
     """Items with both category names of their product (left join that may fan out)."""
     cat = load_catalog(spark, root, ("order_items", "products", "category_translation"))
     products = star.dim_products(cat["products"], cat["category_translation"])
-    return join_keep_order(
-        cat["order_items"], products.select("product_id", star.CATEGORY, star.ENGLISH), "product_id", "left"
-    )
+    names = products.select("product_id", star.CATEGORY, star.ENGLISH)
+    return split_join(cat["order_items"], names, "product_id", hot_keys(cat["order_items"], "product_id"))
 
 
 def delivered_items(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.parallel import run_together
 from orderlake.operators.profile import union_all
 from orderlake.plans import metrics, report, star
-from orderlake.sinks.files import replace_table, write_csv, write_report
+from orderlake.sinks.files import clear_csv, replace_table, retire_table, write_csv, write_report
 from orderlake.sources.catalog import SOURCES, load_catalog
 from orderlake.sources.schema import require_columns
 
@@ -38,7 +38,8 @@ def build_and_store(catalog: dict[str, DataFrame], database: str | None = None)
     """Build the eight published tables, storing each in the catalog as it is built.
 
     Returns the tables as read back from the catalog. Tables that need a
-    missing time column are not built.
+    missing time column are not built, and tables that an earlier run left
+    under their names are retired.
     """
     dims = {
         "dim_customers": star.dim_customers(catalog["customers"]),
@@ -65,6 +66,9 @@ def build_and_store(catalog: dict[str, DataFrame], database: str | None = None)
     stored.update(
         run_together({name: (lambda df=df, name=name: replace_table(df, name, database)) for name, df in candidates.items()})
     )
+    for name in report.PUBLISHED:
+        if name not in stored:
+            retire_table(fact.sparkSession, name, database)
     return {name: stored[name] for name in report.PUBLISHED if name in stored}
 
 
@@ -95,6 +99,9 @@ def run_etl(spark: SparkSession, input_root: str, output_root: str, database: st
             write_csv(df, f"{out}/{name}")
 
     run_together({name: (lambda name=name, df=df: export(name, df)) for name, df in stored.items()})
+    for name in report.PUBLISHED:
+        if name not in stored:
+            clear_csv(spark, f"{out}/{name}")
     profile = report.source_profile(load_catalog(spark, input_root, SOURCES, with_order=False))
     summary = report.output_summary(stored)
     write_report(report.report_lines(profile, summary, SOURCES), f"{out}/report")

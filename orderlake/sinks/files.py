@@ -7,16 +7,17 @@ after a failure, leaves the same output as one clean run.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
-from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType, TimestampNTZType
 
 from orderlake.sources.csv import CSV_READ_OPTIONS
 
 # Writer options that read back to the same values: doubled quotes, blanks
-# kept, empty text quoted so it differs from null, zone-less timestamps in
-# the sources' own text layout.
+# kept, empty text quoted so it differs from null.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -24,10 +25,25 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 
+def plain_text(df: DataFrame) -> DataFrame:
+    """Times and amounts as the text a CSV file holds.
+
+    Times keep their fractions of a second, if any. Amounts of ten million and
+    more are written in plain digits instead of with an exponent.
+    """
+
+    def digits(c: Column) -> Column:
+        exact = F.regexp_replace(c.cast("string").try_cast("decimal(38,12)").cast("string"), r"0+\z", "")
+        return F.when(F.abs(c).between(1e7, 1e25), F.regexp_replace(exact, r"\.\z", ".0")).otherwise(c.cast("string"))
+
+    texts = {f.name: F.col(f"`{f.name}`").cast("string") for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)}
+    texts |= {f.name: digits(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, DoubleType)}
+    return df.withColumns(texts) if texts else df
+
+
 def write_csv(df: DataFrame, path: str, single_part: bool = False) -> None:
     """Write a CSV folder with a header, replacing an earlier one.
 
@@ -35,7 +51,7 @@ def write_csv(df: DataFrame, path: str, single_part: bool = False) -> None:
     small, bounded tables such as the monthly metrics.
     """
     out = df.coalesce(1) if single_part else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    plain_text(out).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -43,7 +59,6 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     return (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
-        .option("timestampNTZFormat", CSV_WRITE_OPTIONS["timestampNTZFormat"])
         .schema(schema)
         .csv(path)
     )
@@ -62,8 +77,10 @@ def replace_table(df: DataFrame, name: str, database: str | None = None) -> Data
     full = f"{db}.{name}"
     writer = df.write.mode("overwrite").format("parquet")
     if spark.catalog.tableExists(full):
-        # Replaced where it stands, so a table kept at its own location stays there.
-        writer.option("path", table_location(spark, full)).saveAsTable(full)
+        # A table kept at its own location stays there; a managed one stays managed.
+        if table_detail(spark, full, "Type") == "EXTERNAL":
+            writer = writer.option("path", table_detail(spark, full, "Location"))
+        writer.saveAsTable(full)
     else:
         try:
             writer.saveAsTable(full)
@@ -86,10 +103,28 @@ def replace_jdbc_table(df: DataFrame, url: str, name: str, properties: dict[str,
     return df.sparkSession.read.jdbc(url, name, properties=props)
 
 
-def table_location(spark: SparkSession, full_name: str) -> str:
-    """The storage location of a catalog table, from its extended description."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
+def table_detail(spark: SparkSession, full_name: str, detail: str) -> str:
+    """One detail of a catalog table, such as its location, from its extended description."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").where(F.col("col_name") == detail).first()["data_type"]
+
+
+def retire_table(spark: SparkSession, name: str, database: str | None = None) -> None:
+    """Take a table's name out of use, if it exists; its rows stay under a dated name."""
+    full = f"{database or spark.catalog.currentDatabase()}.{name}"
+    if spark.catalog.tableExists(full):
+        spark.sql(f"ALTER TABLE {full} RENAME TO {full}_until_{datetime.now():%Y%m%d_%H%M%S_%f}")
+
+
+def clear_csv(spark: SparkSession, path: str) -> None:
+    """Replace an earlier CSV folder by one without rows; without one, nothing happens."""
+    try:
+        earlier = spark.read.option("header", "true").csv(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    if earlier.columns:
+        write_csv(spark.createDataFrame([], earlier.schema), path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:

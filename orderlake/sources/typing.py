@@ -40,9 +40,9 @@ NULL_TOKENS = (
 )
 
 # An optional sign and digits (leading zeros allowed).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional point and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Text taken as a boolean.
 BOOLEAN_TEXT = ("true", "True", "TRUE", "false", "False", "FALSE")
 

@@ -7,6 +7,7 @@ and sink), processes every file present, and returns the sink read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.config import fresh_folder
 from orderlake.plans import star
@@ -52,7 +53,7 @@ def stream_top_categories(spark: SparkSession, root: str) -> DataFrame:
     """Keep the ten best English categories up to date as items arrive."""
     folder = fresh_folder(spark, "stream_top_categories")
     p.keep_top_categories(_fact(spark, root, folder), f"{folder}/table", f"{folder}/checkpoint")
-    return p.read_table(spark, f"{folder}/table").orderBy("revenue", ascending=False)
+    return p.read_table(spark, f"{folder}/table").orderBy(F.desc("revenue"), "product_category")
 
 
 def stream_reviews_monthly(spark: SparkSession, root: str) -> DataFrame:

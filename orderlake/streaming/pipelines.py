@@ -119,7 +119,9 @@ def insert_new_keys(batch: DataFrame, path: str, key: str) -> None:
     try:
         held = spark.read.parquet(path).select(F.col(key).alias("_held"))
         fresh = firsts.join(held, firsts[key].eqNullSafe(held["_held"]), "left_anti")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         fresh = firsts
     fresh.write.mode("append").parquet(path)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duckdb_rows
+from row_checks import duckdb_rows
 from orderlake.plans import jobs
 from orderlake.plans.duckdb_sql import DELIVERY_DAYS_ITEMS_SQL, STAR_CTES, _ts
 

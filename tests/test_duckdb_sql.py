@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows
+from row_checks import assert_same_rows, duckdb_rows
 from orderlake.plans import jobs
 from orderlake.plans import duckdb_sql as ref
 

@@ -204,7 +204,6 @@ def test_split_join_equals_the_plain_join(spark, how, hot):
     big_rows += [("k1", 200), ("k2", 201), ("zz", 202)]
     big = spark.createDataFrame(big_rows, "k string, n int")
     small = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k1", "B"), (None, "N")], "k string, v string")
-    # The sketch never misses a key above the share; it may add others.
     assert "hot" in hot_keys(big, "k", 0.3)
     got = split_join(big, small, "k", hot, how)
     expected = join_keep_order(big, small, "k", how)
@@ -223,3 +222,29 @@ def test_null_safe_join_matches_null_keys(spark):
     assert [tuple(r) for r in got] == [("o1", 1, "a"), (None, 2, "b")]
     plain = sorted(join_keep_order(left, right, "k", "left").collect(), key=lambda r: r.n)
     assert [tuple(r) for r in plain] == [("o1", 1, "a"), (None, 2, None)]
+
+
+def test_money_finer_than_a_cent_and_infinite(spark):
+    from orderlake.functions.columns import money_sum
+
+    df = spark.createDataFrame([(0.125, 0.004), (float("inf"), 1.0), (0.1, 0.2)], "price double, freight_value double")
+    totals = df.select(item_total().alias("item_total"))
+    assert [r[0] for r in totals.collect()] == [0.129, 1.0, 0.3]
+    assert totals.agg(money_sum()).first()[0] == 1.429
+
+
+def test_text_ending_in_a_line_break_is_no_value(spark):
+    from orderlake.functions.columns import parse_timestamp
+    from orderlake.sources.typing import type_verdicts
+
+    df = spark.createDataFrame([("12\n", "1.5\n", "2020-01-01 10:00:00\n")], "a string, b string, t string")
+    assert df.select(parse_timestamp("t")).first()[0] is None
+    assert {r.inferred_type for r in type_verdicts(df).collect()} == {"string"}
+
+
+def test_only_keys_that_reach_the_share_are_hot(spark):
+    from orderlake.operators.joins import hot_keys
+
+    df = spark.createDataFrame([("a",)] * 30 + [(None,)] * 30 + [(f"k{i}",) for i in range(240)], "k string")
+    assert set(hot_keys(df, "k", 0.1)) == {"a", None}
+    assert hot_keys(df.where("k like 'k%'"), "k", 0.01) == []

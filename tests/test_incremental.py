@@ -11,14 +11,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from orderlake.plans import incremental, jobs
 
 SOURCES = ("customers", "purchase_orders", "products", "sellers", "order_items", "order_reviews")
 
 
 def cut_into_batches(spark, src_root, out_root, n):
-    roots = [f"{out_root}/batch_{i:03d}" for i in range(n)]
+    # Names that look like dates and numbers, two of them the same.
+    roots = [f"{out_root}/{name}" for name in ("01/2024-01-01", "02/2024-01-01", "0001")[:n]]
     for name in (*SOURCES, "category_translation"):
         df = spark.read.parquet(f"{src_root}/{name}.parquet").select("*", F.col("_metadata.row_index").alias("_pos"))
         total = df.count()
@@ -60,9 +61,9 @@ def test_reapplying_and_restarting_change_nothing(spark, odd, batches, tmp_path)
     incremental.apply_batches(spark, batches[:2], state)
     layout = incremental.Layout(state)
     # A restart that runs the second batch again, as after a stop before its log entry.
-    incremental.apply_batch(spark, batches[1], "batch_001", layout)
+    incremental.apply_batch(spark, batches[1], incremental.batch_id(batches[1]), layout)
     incremental.apply_batches(spark, batches, state)
     # Applying everything again skips every batch.
     incremental.apply_batches(spark, batches, state)
-    assert incremental.applied_batches(spark, layout) == {"batch_000", "batch_001", "batch_002"}
+    assert incremental.applied_batches(spark, layout) == {incremental.batch_id(b) for b in batches}
     assert_equals_full_run(spark, odd, state)

@@ -11,7 +11,7 @@ import io
 
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from orderlake.plans import jobs
 
 PLANNED = [

@@ -6,7 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from orderlake.plans import jobs, pipeline
 from orderlake.sinks.files import read_csv_export, replace_table, write_csv, write_partitioned
 from orderlake.sources.catalog import read_source
@@ -114,3 +114,24 @@ def test_full_run_without_purchase_or_delivery_time(spark, odd, tmp_path):
     counts = {r.table_name for r in pipeline.run_etl(spark, src2, str(tmp_path / "out2")).collect()}
     assert "delivery_metrics" not in counts
     assert {"monthly_revenue", "reviews_monthly", "top_categories"} <= counts
+
+
+def test_csv_keeps_fractions_and_plain_digits(spark, tmp_path):
+    from orderlake.sinks.files import read_csv_export, write_csv
+
+    df = spark.sql("select timestamp_ntz'2020-01-01 10:00:00.25' t, 15843553.24D m union all select timestamp_ntz'2020-01-01 10:00:00', 0.1D")
+    write_csv(df, str(tmp_path / "out"), single_part=True)
+    assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == [
+        "t,m", "2020-01-01 10:00:00.25,15843553.24", "2020-01-01 10:00:00,0.1",
+    ]
+    assert read_csv_export(spark, str(tmp_path / "out"), df.schema).collect() == df.collect()
+
+
+def test_managed_table_stays_managed_and_can_be_retired(spark):
+    from orderlake.sinks.files import replace_table, retire_table, table_detail
+
+    for n in (1, 2, 3):
+        assert replace_table(spark.range(n), "managed_example").count() == n
+        assert table_detail(spark, "default.managed_example", "Type") == "MANAGED"
+    retire_table(spark, "managed_example")
+    assert not spark.catalog.tableExists("default.managed_example")

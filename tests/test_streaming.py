@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from orderlake.plans import jobs, metrics, star
 from orderlake.sources.catalog import load_catalog
 from orderlake.streaming import pipelines as p
