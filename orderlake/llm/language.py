@@ -45,8 +45,8 @@ def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     """In how many of a task's texts each bucket occurs."""
     seen, counts, texts = np.zeros(BUCKETS, np.int8), np.zeros(BUCKETS, np.int64), 0
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            buckets = gram_buckets(text)
+        for text in batch.column("text"):
+            buckets = gram_buckets(text.as_py())
             seen[buckets] = 1
             counts += seen
             seen[buckets] = 0
@@ -170,7 +170,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
-        found = [model.predict(t) for t in texts.to_pylist()]
+        found = [model.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
             [pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], ["lang", "score"]
         )

@@ -78,8 +78,8 @@ def line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Place and 128-bit hash of every line long enough to count as repeated."""
     for batch in batches:
         rows, places, hashes = [], [], []
-        for row, text in enumerate(batch.column("text").to_pylist()):
-            for place, line in enumerate(text.encode().split(b"\n")):
+        for row, text in enumerate(batch.column("text")):
+            for place, line in enumerate(text.as_py().encode().split(b"\n")):
                 # On bytes, strip and lower know only ASCII: exactly the key's rule.
                 key = line.strip().lower()
                 if len(key) >= MIN_LINE_CHARS and (key.isascii() or len(key.decode()) >= MIN_LINE_CHARS):

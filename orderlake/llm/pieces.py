@@ -23,7 +23,7 @@ SPACE = "▁"
 # How much worse than the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
 # Parts of texts, and pairs of pieces, that a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 class PieceModel:
@@ -192,7 +192,7 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         model = shared_model(serialized)
-        ids = [model.encode(t or "") for t in texts.to_pylist()]
+        ids = [model.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), np.concatenate([np.zeros(0, np.int32), *ids]), mask=texts.is_null())
 

@@ -50,7 +50,7 @@ def fingerprint_of(text: str | None) -> int:
 @F.arrow_udf(LongType())
 def fingerprints(texts: pa.Array) -> pa.Array:
     """SimHash fingerprint of each text, as a signed 64-bit integer."""
-    return pa.array([fingerprint_of(t) for t in texts.to_pylist()], pa.int64())
+    return pa.array([fingerprint_of(t.as_py()) for t in texts], pa.int64())
 
 
 def spanning_links(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
