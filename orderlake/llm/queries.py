@@ -18,16 +18,22 @@ from orderlake.llm.source_mix import mix_sources, word_count
 from orderlake.llm.vector_dedup import group_vectors
 
 PIECE_MODEL = "piece_bpe_32k.model"
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
 
 
-# Documents fall into domains by their length in characters; half of the tokens shall be long ones.
-LENGTH_DOMAIN = (
-    F.when(F.length("text") >= 8000, "long").when(F.length("text") >= 1000, "medium").otherwise("short")
-)
+# Half of a mixture's tokens shall come from long documents.
 LENGTH_WEIGHTS = [("long", None, None, 5.0), ("medium", None, None, 4.0), ("short", None, None, 1.0)]
 
 
+def held_out() -> Column:
+    """The quarter of the documents that languages are not learned from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+
+
+def length_domain() -> Column:
+    """Domain of a document by its length in characters."""
+    return F.when(F.length("text") >= 8000, "long").when(F.length("text") >= 1000, "medium").otherwise("short")
+
+
 def documents_of(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
@@ -56,8 +62,8 @@ def length_weights(spark: SparkSession) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Which documents a balanced mixture reads, and how often."""
     documents = documents_of(spark, root).select("doc_id", "text", "lang", "source")
-    return mix_sources(documents, LENGTH_DOMAIN, length_weights(spark)).select(
-        "doc_id", LENGTH_DOMAIN.alias("domain"), "lang", "source", word_count().alias("tokens"), "epochs"
+    return mix_sources(documents, length_domain(), length_weights(spark)).select(
+        "doc_id", length_domain().alias("domain"), "lang", "source", word_count().alias("tokens"), "epochs"
     )
 
 
@@ -90,8 +96,8 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document; a quarter is held out from learning."""
     documents = documents_of(spark, root).select("doc_id", "text", "lang")
-    model = train_language_model(documents.where(~HELD_OUT))
-    return identify_languages(documents.drop("lang"), model).select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score")
+    model = train_language_model(documents.where(~held_out()))
+    return identify_languages(documents.drop("lang"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def vector_dedup(spark: SparkSession, root: str) -> DataFrame:
