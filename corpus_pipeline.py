@@ -31,7 +31,7 @@ def as_documents(df: DataFrame, docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without words or without a clear language."""
-    model = train_language_model(docs.where(~queries.HELD_OUT))
+    model = train_language_model(docs.where(~queries.held_out()))
     found = identify_languages(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
 
@@ -48,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Choose documents so that lengths, languages and sources get their weights."""
-    mixed = mix_sources(docs, queries.LENGTH_DOMAIN, queries.length_weights(spark), share=MIX_SHARE, max_epochs=1)
+    mixed = mix_sources(docs, queries.length_domain(), queries.length_weights(spark), share=MIX_SHARE, max_epochs=1)
     return mixed.select(*docs.columns)
 
 
