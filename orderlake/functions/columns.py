@@ -6,6 +6,7 @@ code generation and never move rows into Python.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ MISSING_MONTH = "NaT"
 
 MICROS_PER_DAY = 86_400_000_000.0
 
+# Fields of a time layout given by the caller.
+LAYOUT_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+
 
 def is_timestamp_name(name: str) -> bool:
     """Columns whose lower-cased name contains ``date`` or ``time`` hold times."""
@@ -39,15 +43,32 @@ def parse_timestamp(col: Column | str) -> Column:
     return F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 
-def coerce_timestamps(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
-    """Parse every text column whose name mentions date or time.
+def parse_layout(col: Column | str, layout: str) -> Column:
+    """Text of exactly the given layout, such as ``dd/MM/yyyy HH:mm``, to a zone-less timestamp.
+
+    Every field has its full number of digits; a time field the layout lacks
+    is 0. Other text and impossible dates are null.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    parts = [p for p in re.split("(" + "|".join(LAYOUT_FIELDS) + ")", layout) if p]
+    fields = [p for p in parts if p in LAYOUT_FIELDS]
+    if len(set(fields)) != len(fields) or not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"a time layout names year, month and day once each, unlike '{layout}'")
+    pattern = "^" + "".join(f"([0-9]{{{len(p)}}})" if p in fields else re.escape(p) for p in parts) + r"\z"
+    year, month, day, hour, minute, second = (f"${fields.index(f) + 1}" if f in fields else "00" for f in LAYOUT_FIELDS)
+    text = F.regexp_replace(c, pattern, f"{year}-{month}-{day} {hour}:{minute}:{second}")
+    return F.when(c.rlike(pattern), text.try_cast("timestamp_ntz"))
+
+
+def coerce_timestamps(df: DataFrame, exclude: Iterable[str] = (), layout: str | None = None) -> DataFrame:
+    """Parse every text column whose name mentions date or time, by ``layout`` if one is given.
 
     Other columns, and columns that are not text, are left as they are. The
     column order does not change.
     """
     skip = set(exclude)
     targets = {
-        f.name: parse_timestamp(f.name)
+        f.name: parse_layout(f.name, layout) if layout else parse_timestamp(f.name)
         for f in df.schema.fields
         if f.name not in skip and is_timestamp_name(f.name) and isinstance(f.dataType, StringType)
     }
@@ -115,3 +136,9 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("MICROSECOND", s, e) / F.lit(MICROS_PER_DAY)
+
+
+def mean_days(days: str) -> Column:
+    """Mean of fractional days from their exact sum, whatever the row order; null over nothing."""
+    micros = F.round(F.col(days) * MICROS_PER_DAY).cast("decimal(20,0)")
+    return F.try_divide(F.sum(micros).cast("double"), F.count(days)) / MICROS_PER_DAY

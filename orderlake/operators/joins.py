@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 # A join key holding at least this share of a table's rows is hot.
 HOT_KEY_SHARE = 0.01
 
+# Parts that the rows of a hot key are dealt over, and the column naming the part.
+SPREAD = 256
+PART = "_part"
+
 
 def join_keep_order(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "inner",
     suffixes: tuple[str, str] = ("_x", "_y"),
     null_safe: bool = False,
 ) -> DataFrame:
-    """Equi-join on one column, keeping the left columns first, in their order.
+    """Equi-join on one column (or several), keeping the left columns first, in their order.
 
     The key appears once, where it stands in the left table. Other columns
     present on both sides get the suffixes. Right columns follow in their own
@@ -37,7 +41,8 @@ def join_keep_order(
     match each other (still planned as a hash or sort-merge join; many null
     keys on both sides then multiply, so it is off by default).
     """
-    rcols = [c for c in right.columns if c != key]
+    keys = [key] if isinstance(key, str) else key
+    rcols = [c for c in right.columns if c not in keys]
     clash = set(left.columns) & set(rcols)
     if clash:
         left = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
@@ -71,51 +76,28 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     return [r["k"] for r in counts if r["count"] >= share * total and (r["k"] is not None or r["is_null"])]
 
 
-def split_join(big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "left") -> DataFrame:
-    """Join ``big`` to ``small`` on ``key`` with frequent null and hot keys routed apart.
+def split_join(
+    big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "left", spread_by: str | None = None
+) -> DataFrame:
+    """Join ``big`` to ``small`` on ``key`` with the rows of hot keys spread over many tasks.
 
     ``how`` is ``left``, ``inner`` or ``left_anti``; ``hot`` comes from
-    :func:`hot_keys`. Up to three parts, together exactly the plain join:
-
-    * when null is frequent, rows of ``big`` with a null key skip the join
-      (they never match: kept with null right columns by a left join, kept as
-      they are by an anti join, dropped by an inner join) instead of hashing
-      into one task;
-    * rows with a hot key meet a broadcast of the ``small`` rows of those keys,
-      bounded by the number of hot keys times the rows per key;
-    * all other rows join by shuffle.
-
-    Without frequent keys it is the plain join.
+    :func:`hot_keys`. Rows of ``big`` with a hot or null key are dealt over
+    :data:`SPREAD` parts, and the ``small`` rows of the hot keys are repeated
+    for each part, so both sides are read once and the result is that of the
+    plain join. The part is a hash of ``spread_by`` (by default of the whole
+    row), which a repeated task computes alike. Without hot keys it is the
+    plain join.
     """
-    null_is_hot = None in hot
-    hot = [k for k in hot if k is not None]
-    if not hot and not null_is_hot:
+    if not hot:
         return join_keep_order(big, small, key, how)
-    rcols = [c for c in small.columns if c != key]
-    is_null = F.col(key).isNull()
-    parts = []
-    if null_is_hot and how == "left":
-        types = dict(small.dtypes)
-        parts.append(
-            big.where(is_null).select(*big.columns, *[F.lit(None).cast(types[c]).alias(c) for c in rcols])
-        )
-    elif null_is_hot and how == "left_anti":
-        parts.append(big.where(is_null))
-    # Rows of the shuffled part: neither hot nor, when null is frequent, null.
-    cold = F.lit(True)
-    if null_is_hot:
-        cold = cold & ~is_null
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        parts.append(join_keep_order(big.where(is_hot), F.broadcast(small.where(is_hot)), key, how))
-        cold = cold & (is_null | ~is_hot)
-        parts.append(join_keep_order(big.where(cold), small.where(~is_hot), key, how))
-    else:
-        parts.append(join_keep_order(big.where(cold), small, key, how))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    known = [k for k in hot if k is not None]
+    is_hot = F.coalesce(F.col(key).isin(known), F.lit(False))
+    row = [F.col(f"`{c}`") for c in ([spread_by] if spread_by else big.columns)]
+    part = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*row), F.lit(SPREAD)).cast("int")).otherwise(0)
+    parts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    left, right = big.withColumn(PART, part), small.withColumn(PART, F.explode(parts))
+    return join_keep_order(left, right, [key, PART], how).drop(PART)
 
 
 def semi_keys(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:

@@ -26,14 +26,12 @@ def _unmatched(rows: DataFrame, key: str, referenced: DataFrame, split_hot: bool
     """Rows whose key is null or absent from the referenced table (an anti join).
 
     With ``split_hot`` the frequent keys of ``rows`` (a best-selling product,
-    a busy seller) are checked against a broadcast of their referenced keys and
-    null keys skip the join, so no key is shuffled into a single task.
+    a busy seller, null) are spread over many tasks. The rows then need an ``order_id``.
     """
     keys = semi_keys(referenced, key)
-    rows = rows.select(key)
     if split_hot:
-        return split_join(rows, keys, key, hot_keys(rows, key), "left_anti")
-    return join_keep_order(rows, keys, key, "left_anti")
+        return split_join(rows.select(key, "order_id"), keys, key, hot_keys(rows, key), "left_anti", spread_by="order_id")
+    return join_keep_order(rows.select(key), keys, key, "left_anti")
 
 
 def orphan_audit(
@@ -53,7 +51,7 @@ def orphan_audit(
         _count("items_without_order", _unmatched(items, "order_id", orders)),
         _count("orders_without_items", _unmatched(orders, "order_id", items)),
         _count("reviews_without_order", _unmatched(reviews, "order_id", orders)),
-        _count("orders_without_customer", _unmatched(orders, "customer_id", customers)),
+        _count("orders_without_customer", _unmatched(orders, "customer_id", customers, split_hot=True)),
         _count("items_without_product", _unmatched(items, "product_id", products, split_hot=True)),
         _count("items_without_seller", _unmatched(items, "seller_id", sellers, split_hot=True)),
         _count("products_without_translation", _unmatched(products, CATEGORY, translation)),

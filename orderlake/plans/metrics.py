@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import coerce_timestamps, elapsed_days, money_sum, month_label
+from orderlake.functions.columns import coerce_timestamps, elapsed_days, mean_days, money_sum, month_label
 from orderlake.operators.joins import join_keep_order
 from orderlake.plans.star import CATEGORY, DELIVERED_TIME, ENGLISH, PURCHASE_TIME
 from orderlake.sources.catalog import data_columns
@@ -83,7 +83,7 @@ def delivery_metrics(fact: DataFrame, max_days: int = MAX_DELIVERY_DAYS) -> Data
     return (
         delivery_days_items(fact, max_days)
         .groupBy("year_month")
-        .agg(F.avg("delivery_days").alias("avg_delivery_days"))
+        .agg(mean_days("delivery_days").alias("avg_delivery_days"))
         .orderBy("year_month")
     )
 
@@ -204,7 +204,7 @@ def delivery_metrics_by_state(fact: DataFrame, max_days: int = MAX_DELIVERY_DAYS
         delivery_days_items(fact, max_days)
         .where(F.col("customer_state").isNotNull())
         .groupBy("year_month", "customer_state")
-        .agg(F.avg("delivery_days").alias("avg_delivery_days"), F.count(F.lit(1)).alias("n_items"))
+        .agg(mean_days("delivery_days").alias("avg_delivery_days"), F.count(F.lit(1)).alias("n_items"))
         .orderBy("year_month", "customer_state")
     )
 
@@ -214,7 +214,7 @@ def delivery_metrics_by_seller(fact: DataFrame, max_days: int = MAX_DELIVERY_DAY
     return (
         delivery_days_items(fact, max_days)
         .groupBy("seller_id")
-        .agg(F.avg("delivery_days").alias("avg_delivery_days"), F.count(F.lit(1)).alias("n_items"))
+        .agg(mean_days("delivery_days").alias("avg_delivery_days"), F.count(F.lit(1)).alias("n_items"))
         .orderBy("seller_id")
     )
 

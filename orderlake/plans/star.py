@@ -91,9 +91,9 @@ def fact_order_items(
 
     Hot and null keys are joined apart (``split_hot_keys``): the products
     holding at least 1% of the items, and the customers holding at least 1%
-    of the orders, are found with one sketch pass over the key column and
-    joined through a broadcast of their few dimension rows; rows with a null
-    key skip the join. No key, however frequent, is shuffled into one task.
+    of the orders, are found with two passes over the key column, and their
+    rows are spread over many tasks of the join, as are rows with a null key.
+    No key, however frequent, is shuffled into one task.
     """
     item_cols = data_columns(items)
     items_t = coerce_timestamps(_data(items)).withColumn(
@@ -114,11 +114,11 @@ def fact_order_items(
     if customers_dim is not None:
         place_cols = ["customer_city", "customer_state"]
         places = customers_dim.select("customer_id", *place_cols)
-        orders_t = split_join(orders_t, places, "customer_id", sketches.get("customer_id", []))
+        orders_t = split_join(orders_t, places, "customer_id", sketches.get("customer_id", []), spread_by="order_id")
 
     category_cols = [c for c in (CATEGORY, ENGLISH) if c in products_dim.columns]
     products = products_dim.select("product_id", *category_cols)
-    items_p = split_join(items_t, products, "product_id", sketches.get("product_id", []))
+    items_p = split_join(items_t, products, "product_id", sketches.get("product_id", []), spread_by="order_id")
 
     fact = join_keep_order(items_p, orders_t, "order_id", "inner")
     ordered = [*item_cols, "item_total", *order_cols, *place_cols, *category_cols]
@@ -177,7 +177,7 @@ def enrich_fact(core: DataFrame, customers_dim: DataFrame, products_dim: DataFra
     place_cols = ["customer_city", "customer_state"]
     category_cols = [c for c in (CATEGORY, ENGLISH) if c in products_dim.columns]
     places = customers_dim.select("customer_id", *place_cols)
-    placed = split_join(core, places, "customer_id", hot_keys(core, "customer_id"))
+    placed = split_join(core, places, "customer_id", hot_keys(core, "customer_id"), spread_by="order_id")
     names = products_dim.select("product_id", *category_cols)
-    named = split_join(placed, names, "product_id", hot_keys(core, "product_id"))
+    named = split_join(placed, names, "product_id", hot_keys(core, "product_id"), spread_by="order_id")
     return named.select(*[F.col(f"`{c}`") for c in [*base, *place_cols, *category_cols, *tail]])
