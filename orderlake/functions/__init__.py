@@ -8,10 +8,12 @@ from orderlake.functions.columns import (
     exact_money,
     is_timestamp_name,
     item_total,
+    mean_days,
     missing,
     money_sum,
     month_label,
     nan_to_null,
+    parse_layout,
     parse_timestamp,
     zero_if_missing,
 )
@@ -24,10 +26,12 @@ __all__ = [
     "exact_money",
     "is_timestamp_name",
     "item_total",
+    "mean_days",
     "missing",
     "money_sum",
     "month_label",
     "nan_to_null",
+    "parse_layout",
     "parse_timestamp",
     "zero_if_missing",
 ]

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from orderlake import functions as columns
 from orderlake import sinks
-from orderlake.config import fresh_folder
+from orderlake.config import fresh_folder, work_root
 from orderlake.operators import dedup, profile
-from orderlake.plans import audits, metrics, pipeline, report, star
+from orderlake.plans import audits, insights, metrics, pipeline, report, star
 from orderlake.operators.joins import hot_keys, join_keep_order, split_join
 from orderlake.sources import catalog, schema
 from orderlake.sources import typing as source_types
@@ -288,14 +288,34 @@ def metric_tables(fact: DataFrame, reviews: DataFrame, orders: DataFrame) -> dic
     return out
 
 
+def summary_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The eight published tables as far as the summary needs them.
+
+    The fact is built and read once: its totals per month and category are
+    checkpointed, and its row count and three metrics are derived from them.
+    """
+    cat = load_catalog(spark, root, (*FACT_SOURCES, "sellers", "order_reviews"))
+    fact = star.star_from_catalog(cat, with_places=False)
+    work_root(spark)
+    totals = metrics.month_category_totals(fact).checkpoint()
+    return {
+        "dim_customers": star.dim_customers(cat["customers"]),
+        "dim_sellers": star.dim_sellers(cat["sellers"]),
+        "dim_products": star.dim_products(cat["products"], cat["category_translation"]),
+        "fact_order_items": totals.select(F.col("n_items").alias("n_grouped")),
+        **metrics.metrics_from_totals(totals),
+        "reviews_monthly": metrics.reviews_monthly(cat["order_reviews"], cat["purchase_orders"]),
+    }
+
+
 def output_summary(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the eight published tables with the headline figures."""
-    return report.output_summary(published_tables(spark, root))
+    return report.output_summary(summary_tables(spark, root))
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
     """The run report as numbered text lines."""
-    summary = report.output_summary(published_tables(spark, root))
+    summary = report.output_summary(summary_tables(spark, root))
     return report.report_lines(source_profile(spark, root), summary, SOURCES)
 
 
@@ -389,7 +409,7 @@ def orders_with_places(spark: SparkSession, root: str) -> DataFrame:
     cat = load_catalog(spark, root, ("purchase_orders", "customers"))
     places = star.dim_customers(cat["customers"]).select("customer_id", "customer_city", "customer_state")
     orders = cat["purchase_orders"]
-    return split_join(orders, places, "customer_id", hot_keys(orders, "customer_id"))
+    return split_join(orders, places, "customer_id", hot_keys(orders, "customer_id"), spread_by="order_id")
 
 
 def items_with_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -397,7 +417,7 @@ def items_with_categories(spark: SparkSession, root: str) -> DataFrame:
     cat = load_catalog(spark, root, ("order_items", "products", "category_translation"))
     products = star.dim_products(cat["products"], cat["category_translation"])
     names = products.select("product_id", star.CATEGORY, star.ENGLISH)
-    return split_join(cat["order_items"], names, "product_id", hot_keys(cat["order_items"], "product_id"))
+    return split_join(cat["order_items"], names, "product_id", hot_keys(cat["order_items"], "product_id"), spread_by="order_id")
 
 
 def delivered_items(spark: SparkSession, root: str) -> DataFrame:
@@ -410,3 +430,48 @@ def reviews_with_month(spark: SparkSession, root: str) -> DataFrame:
     """Every review with the purchase month of its order (left join; ``NaT`` without one)."""
     cat = load_catalog(spark, root, ("order_reviews", "purchase_orders"))
     return metrics.reviews_with_month(cat["order_reviews"], cat["purchase_orders"]).drop(star.PURCHASE_TIME)
+
+
+# Payments, lateness, retention and shipping ----------------------------------
+
+
+def payment_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Payment value and number of payments per purchase month and payment type."""
+    cat = load_catalog(spark, root, ("order_pymts", "purchase_orders"))
+    return insights.payment_monthly(cat["order_pymts"], cat["purchase_orders"])
+
+
+def review_answer_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Mean days from a review to its answer per purchase month."""
+    cat = load_catalog(spark, root, ("order_reviews", "purchase_orders"))
+    return insights.review_answer_delay(cat["order_reviews"], cat["purchase_orders"])
+
+
+def zip_places(spark: SparkSession, root: str) -> DataFrame:
+    """Points and median coordinates of every zip prefix."""
+    cat = load_catalog(spark, root, ("geoloc",))
+    return insights.zip_places(cat["geoloc"])
+
+
+def late_delivery_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Late orders per purchase month, and review scores of late and punctual ones."""
+    cat = load_catalog(spark, root, ("purchase_orders", "order_reviews"))
+    return insights.late_delivery_reviews(cat["purchase_orders"], cat["order_reviews"])
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many persons of each first-purchase month bought again in later months."""
+    cat = load_catalog(spark, root, ("purchase_orders", "customers"))
+    return insights.customer_cohorts(cat["purchase_orders"], cat["customers"])
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What each order's items cost against what was paid for it."""
+    cat = load_catalog(spark, root, ("order_items", "order_pymts"))
+    return insights.payment_reconciliation(cat["order_items"], cat["order_pymts"])
+
+
+def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Distance, freight and delivery time between seller and customer states."""
+    cat = load_catalog(spark, root, ("order_items", "purchase_orders", "customers", "sellers", "geoloc"))
+    return insights.shipping_lanes(cat["order_items"], cat["purchase_orders"], cat["customers"], cat["sellers"], cat["geoloc"])

@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import coerce_timestamps, elapsed_days, mean_days, money_sum, month_label
+from orderlake.functions.columns import (
+    MICROS_PER_DAY,
+    coerce_timestamps,
+    elapsed_days,
+    exact_money,
+    mean_days,
+    money_sum,
+    month_label,
+)
 from orderlake.operators.joins import join_keep_order
 from orderlake.plans.star import CATEGORY, DELIVERED_TIME, ENGLISH, PURCHASE_TIME
 from orderlake.sources.catalog import data_columns
@@ -88,6 +96,41 @@ def delivery_metrics(fact: DataFrame, max_days: int = MAX_DELIVERY_DAYS) -> Data
     )
 
 
+def month_category_totals(fact: DataFrame) -> DataFrame:
+    """Items, revenue and delivery sums per purchase month and category, for a fact with both times.
+
+    At most one row per month and category, from which the row count of the
+    fact, its monthly revenue, category ranking and delivery metric all follow.
+    """
+    days = elapsed_days(PURCHASE_TIME, DELIVERED_TIME)
+    counted = F.when(days.between(0, MAX_DELIVERY_DAYS), F.round(days * MICROS_PER_DAY).cast("decimal(20,0)"))
+    return (
+        fact.select("year_month", F.col(category_column(fact)).alias("product_category"), "item_total", counted.alias("micros"))
+        .groupBy("year_month", "product_category")
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.sum(exact_money("item_total")).alias("revenue"),
+            F.count("micros").alias("n_delivered"),
+            F.sum("micros").alias("micros"),
+        )
+    )
+
+
+def metrics_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """Monthly revenue, top categories and delivery metric from :func:`month_category_totals`."""
+    revenue = F.sum("revenue").cast("double").alias("revenue")
+    days = F.sum("micros").cast("double") / F.sum("n_delivered") / MICROS_PER_DAY
+    return {
+        "monthly_revenue": totals.groupBy("year_month").agg(revenue),
+        "top_categories": totals.where(F.col("product_category").isNotNull())
+        .groupBy("product_category")
+        .agg(revenue)
+        .orderBy(F.desc("revenue"), "product_category")
+        .limit(TOP_K),
+        "delivery_metrics": totals.where("n_delivered > 0").groupBy("year_month").agg(days.alias("avg_delivery_days")),
+    }
+
+
 def reviews_with_month(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Every review row with the purchase month of its order.
 

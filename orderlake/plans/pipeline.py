@@ -23,11 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.config import fresh_folder
+from orderlake.functions.columns import coerce_timestamps
 from orderlake.operators.parallel import run_together
-from orderlake.operators.profile import union_all
+from orderlake.operators.profile import table_shape, union_all
 from orderlake.plans import metrics, report, star
 from orderlake.sinks.files import clear_csv, replace_table, retire_table, write_csv, write_report
 from orderlake.sources.catalog import SOURCES, load_catalog
+from orderlake.sources.csv import load_typed_csv_catalog
 from orderlake.sources.schema import require_columns
 
 # Metric tables small enough to publish as one ordered CSV part (one row per
@@ -86,7 +89,44 @@ def run_etl(spark: SparkSession, input_root: str, output_root: str, database: st
     replaces the catalog tables, and returns ``table_name``, ``n_rows`` of the
     published tables as stored.
     """
-    catalog = load_catalog(spark, input_root, SOURCES)
+    return row_counts(publish_run(load_catalog(spark, input_root, SOURCES), output_root, database))
+
+
+def run_csv_etl(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    file_names: dict[str, str] | None = None,
+    database: str | None = None,
+    time_layout: str | None = None,
+) -> DataFrame:
+    """Run the whole ETL from nine CSV exports; the published tables with their headline figures.
+
+    A source is read from ``<name>.csv`` unless ``file_names`` names its file.
+    Null tokens are missing values in every column, and each column takes the
+    type that all its values support. Times are read by ``time_layout``, if
+    given. Every export is parsed and typed once and then stored as Parquet in
+    the session's shared folder, where the run reads it. The result has the
+    columns of the output summary and ``n_missing``, the missing cells of each
+    table.
+    """
+    typed = load_typed_csv_catalog(spark, input_root, file_names=file_names, null_text=True)
+    landing = fresh_folder(spark, "csv-sources")
+
+    def land(name: str, df: DataFrame) -> DataFrame:
+        coerce_timestamps(df, layout=time_layout).write.parquet(f"{landing}/{name}")
+        return spark.read.parquet(f"{landing}/{name}")
+
+    catalog = run_together({name: (lambda name=name, df=df: land(name, df)) for name, df in typed.items()})
+    stored = publish_run(catalog, output_root, database)
+    cells = union_all([table_shape(name, df).select("table_name", "n_missing") for name, df in stored.items()])
+    figures = report.output_summary(stored).join(cells, "table_name")
+    return figures.select("table_name", "n_rows", "n_missing", "total_revenue", "top_category", "mean_delivery_days")
+
+
+def publish_run(catalog: dict[str, DataFrame], output_root: str, database: str | None = None) -> dict[str, DataFrame]:
+    """Build, store, export and report everything from loaded sources; the tables as stored."""
+    spark = catalog["order_items"].sparkSession
     require_columns(catalog)
     stored = build_and_store(catalog, database)
     out = output_root.rstrip("/")
@@ -102,10 +142,10 @@ def run_etl(spark: SparkSession, input_root: str, output_root: str, database: st
     for name in report.PUBLISHED:
         if name not in stored:
             clear_csv(spark, f"{out}/{name}")
-    profile = report.source_profile(load_catalog(spark, input_root, SOURCES, with_order=False))
+    profile = report.source_profile(catalog)
     summary = report.output_summary(stored)
     write_report(report.report_lines(profile, summary, SOURCES), f"{out}/report")
-    return row_counts(stored)
+    return stored
 
 
 def publish_tables(spark: SparkSession, input_root: str, database: str | None = None) -> DataFrame:

@@ -42,7 +42,8 @@ def output_summary(tables: dict[str, DataFrame]) -> DataFrame:
     ``total_revenue`` sits on the monthly revenue row, ``top_category`` on the
     top categories row and ``mean_delivery_days`` on the delivery row; all
     other cells are null. Tables that were not published get no row. Each row
-    is one aggregate over its table.
+    is one aggregate over its table. A table with an ``n_grouped`` column holds
+    that many rows per row.
     """
     null_double = F.lit(None).cast("double")
     null_text = F.lit(None).cast("string")
@@ -51,6 +52,7 @@ def output_summary(tables: dict[str, DataFrame]) -> DataFrame:
         if name not in tables:
             continue
         df = tables[name]
+        rows = F.coalesce(F.sum("n_grouped"), F.lit(0)) if "n_grouped" in df.columns else F.count(F.lit(1))
         revenue, best, delay = null_double, null_text, null_double
         if name == "monthly_revenue":
             revenue = F.coalesce(money_sum("revenue"), F.lit(0.0))
@@ -61,7 +63,7 @@ def output_summary(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             df.agg(
                 F.lit(name).alias("table_name"),
-                F.count(F.lit(1)).alias("n_rows"),
+                rows.alias("n_rows"),
                 revenue.alias("total_revenue"),
                 best.alias("top_category"),
                 delay.alias("mean_delivery_days"),

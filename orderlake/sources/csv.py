@@ -17,6 +17,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.sources.catalog import (
@@ -28,7 +29,7 @@ from orderlake.sources.catalog import (
     source_path,
     split_file_order,
 )
-from orderlake.sources.typing import typed
+from orderlake.sources.typing import text_columns, typed, without_null_tokens
 
 # Reader options matching the exports: doubled quotes, blanks kept.
 CSV_READ_OPTIONS = {
@@ -64,11 +65,16 @@ def load_csv_catalog(
     names: Iterable[str] = SOURCES,
     multiline: bool = True,
     with_order: bool = True,
+    file_names: dict[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Read ``<root>/<name>.csv`` for every name; a missing source fails, naming it."""
+    """Read ``<root>/<name>.csv``, or the file that ``file_names`` gives, for every name.
+
+    A missing source fails, naming it.
+    """
     out = {}
     for name in names:
-        path = source_path(root, name, "csv")
+        named = (file_names or {}).get(name)
+        path = f"{root.rstrip('/')}/{named}" if named else source_path(root, name, "csv")
         try:
             out[name] = read_csv_table(spark, path, multiline=multiline, with_order=with_order)
         except AnalysisException as exc:
@@ -82,11 +88,22 @@ def csv_catalog_shape(spark: SparkSession, root: str, multiline: bool = True) ->
 
 
 def load_typed_csv_catalog(
-    spark: SparkSession, root: str, names: Iterable[str] = SOURCES, multiline: bool = True
+    spark: SparkSession,
+    root: str,
+    names: Iterable[str] = SOURCES,
+    multiline: bool = True,
+    file_names: dict[str, str] | None = None,
+    null_text: bool = False,
 ) -> dict[str, DataFrame]:
     """Read CSV sources and give every text column the type its values support.
 
     Null tokens become null in typed columns; columns that stay text keep
-    their values as read.
+    their values as read, unless ``null_text`` makes null tokens null there too.
     """
-    return {name: typed(df) for name, df in load_csv_catalog(spark, root, names, multiline).items()}
+    tables = load_csv_catalog(spark, root, names, multiline, file_names=file_names)
+    if null_text:
+        tables = {
+            name: df.withColumns({c: without_null_tokens(F.col(f"`{c}`")) for c in text_columns(df)})
+            for name, df in tables.items()
+        }
+    return {name: typed(df) for name, df in tables.items()}
