@@ -13,6 +13,8 @@ import pytest
 
 from orderlake.operators.profile import union_all
 from orderlake.plans import metrics, report, star
+from orderlake.plans.pipeline import run_csv_etl
+from orderlake.sources.catalog import MissingSourceError
 from orderlake.sources.csv import load_typed_csv_catalog
 from orderlake.sources.schema import MissingColumnError, require_columns
 
@@ -120,6 +122,32 @@ def test_profile_summary_and_headlines(fixture_tables):
     assert "  Mean delivery time: 183.0 days" in lines
 
 
+def test_full_run_from_renamed_exports(spark, tmp_path):
+    renamed = {"purchase_orders": "orders.csv", "category_translation": "translation.csv"}
+    write_sources(tmp_path, {renamed.get(name, name).removesuffix(".csv"): text for name, text in FIXTURE.items()})
+    spark.sql("CREATE DATABASE IF NOT EXISTS from_exports")
+    run = run_csv_etl(spark, str(tmp_path), str(tmp_path / "out"), renamed, database="from_exports")
+    found = {r.table_name: r for r in run.collect()}
+    assert {name: r.n_rows for name, r in found.items()} == {
+        "dim_customers": 2,
+        "dim_sellers": 2,
+        "dim_products": 4,
+        "fact_order_items": 8,
+        "monthly_revenue": 4,
+        "top_categories": 2,
+        "delivery_metrics": 2,
+        "reviews_monthly": 4,
+    }
+    assert found["monthly_revenue"].total_revenue == 189.5
+    assert found["top_categories"].top_category == "B"
+    assert found["delivery_metrics"].mean_delivery_days == 183.0
+    assert found["dim_products"].n_missing == 3
+    assert found["reviews_monthly"].n_missing == 1
+    assert "  Total revenue: 189.50" in [r.value for r in spark.read.text(str(tmp_path / "out" / "report")).collect()]
+    with pytest.raises(MissingSourceError, match="absent.csv"):
+        run_csv_etl(spark, str(tmp_path), str(tmp_path / "out"), {**renamed, "sellers": "absent.csv"})
+
+
 def test_without_optional_columns(spark, tmp_path):
     tables = dict(FIXTURE)
     tables["category_translation"] = "index,product_category_name\n0,cat_a\n1,cat_b\n"
