@@ -77,13 +77,15 @@ def dedup_audit(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def duplicate_keys(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Keys held by two or more rows, with how many distinct row versions each has.
 
-    Null keys are skipped. ``n_versions`` = 1 means exact repeats only. The
-    distinct count is planned on (key, row), so a hot key is spread over many
-    tasks before its versions are counted.
+    Null keys are skipped. ``n_versions`` = 1 means exact repeats only. Rows
+    are told apart by the SHA-256 of their values, so long texts never leave
+    the task that reads them. The distinct count is planned on (key, hash), so
+    a hot key is spread over many tasks before its versions are counted.
     """
     parts = []
     for name, (df, key) in sources.items():
-        row = F.struct(*_cols(data_columns(df)))
+        # JSON names every value and leaves out nulls, so different rows never give the same text.
+        row = F.unhex(F.sha2(F.to_json(F.struct(*_cols(data_columns(df)))), 256))
         parts.append(
             df.where(F.col(f"`{key}`").isNotNull())
             .groupBy(F.col(f"`{key}`").cast("string").alias("key_value"))

@@ -1,7 +1,8 @@
 """Incremental ETL: apply batches of the sources to earlier published outputs.
 
-A batch is a root folder holding the sources that arrived together (a batch
-may lack a source that does not grow, such as the category translation).
+A batch is a root folder holding the sources that arrived together. A batch,
+the first included, may lack any source; a table is published once all
+sources that it needs have arrived.
 After the last batch, every published table equals one full run over all
 batches taken together, file order being batch order, then row position.
 
@@ -60,6 +61,7 @@ from orderlake.operators.joins import join_keep_order, semi_keys
 from orderlake.operators.profile import union_all
 from orderlake.plans import metrics, star
 from orderlake.sources.catalog import FILE_ORDER, MissingSourceError, data_columns, read_source
+from orderlake.sources.schema import require_columns
 
 BATCH = "_batch"
 RAW = ("order_items", "purchase_orders", "order_reviews", "category_translation")
@@ -106,10 +108,11 @@ class Layout:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None while it has no folder or its folder has no rows."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
@@ -159,6 +162,7 @@ def _load_batch(spark: SparkSession, batch_root: str) -> dict[str, DataFrame]:
 def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout) -> None:
     """Apply one batch; safe to repeat."""
     src = _load_batch(spark, batch_root)
+    require_columns(src)
     tag = F.lit(batch).alias(BATCH)
 
     # Raw rows of the growing sources, this batch's partition only.
@@ -183,15 +187,41 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
     done = run_together(tasks)
     new_keys: dict[str, DataFrame] = {name: done[name] for name, _ in KEYED if name in src}
 
-    customers_dim = _without_batch(spark.read.parquet(layout.table("customers")))
-    translation = _read(spark, layout.table("translation"))
-    products_base = _without_batch(spark.read.parquet(layout.table("products")))
-    products_dim = star.with_english(products_base, _without_batch(translation) if translation is not None else None)
+    stored = {name: _read(spark, layout.table(STATE_NAME[name])) for name in STATE_NAME}
+    dims = {name: _without_batch(stored[name]) for name, _ in KEYED if stored[name] is not None}
+    if "products" in dims:
+        translation = stored["category_translation"]
+        dims["products"] = star.with_english(dims["products"], None if translation is None else _without_batch(translation))
+
+    _store_pairs(spark, src, batch, layout, stored["order_items"], stored["purchase_orders"])
+    core = _read(spark, layout.table("fact_core"))
+    whole = {f"dim_{name}": dim for name, dim in dims.items()}
+    if core is not None and "customers" in dims and "products" in dims:
+        touched = _staged(_touched_months(src, batch, stored, core, new_keys), layout.stage(batch, "touched_months"))
+        whole["top_categories"] = _rewrite_months(spark, layout, core, touched, dims)
+    if stored["order_reviews"] is not None:
+        whole["reviews_monthly"] = _review_months(spark, src, batch, layout, stored["purchase_orders"])
 
-    # New item-order pairs: this batch's items with all orders, and earlier
-    # items with this batch's orders.
-    items = spark.read.parquet(layout.table("items"))
-    orders = spark.read.parquet(layout.table("orders"))
+    # Tables rewritten whole: they are small (top ten, months) or are
+    # dimensions published from their state.
+    run_together({name: (lambda name=name, df=df: df.write.mode("overwrite").parquet(layout.out(name))) for name, df in whole.items()})
+
+    # Done: record the batch.
+    seq = _sequence_of(spark, layout, batch)
+    _overwrite_partitions(spark.createDataFrame([(batch, seq)], f"{BATCH} string, seq int"), layout.log, BATCH)
+
+
+def _store_pairs(
+    spark: SparkSession,
+    src: dict[str, DataFrame],
+    batch: str,
+    layout: Layout,
+    items: DataFrame | None,
+    orders: DataFrame | None,
+) -> None:
+    """Store the batch's new item-order pairs: its items with all orders, and earlier items with its orders."""
+    if items is None or orders is None:
+        return
     pairs = []
     if "order_items" in src:
         pairs.append(star.fact_core(items.where(F.col(BATCH) == batch).drop(BATCH), orders.drop(BATCH)))
@@ -200,32 +230,45 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
             star.fact_core(items.where(F.col(BATCH) != batch).drop(BATCH), orders.where(F.col(BATCH) == batch).drop(BATCH))
         )
     if pairs:
-        new_core = _staged(union_all(pairs).select("*", tag), layout.stage(batch, "fact_core"))
+        new_core = _staged(union_all(pairs).select("*", F.lit(batch).alias(BATCH)), layout.stage(batch, "fact_core"))
         _overwrite_partitions(new_core, layout.table("fact_core"), "year_month", BATCH)
 
-    # Months whose fact rows change: new pairs, and rows whose customer or
-    # product key first arrived now; every month when the translation grew.
-    core = spark.read.parquet(layout.table("fact_core"))
-    if "category_translation" in src:
-        touched = core.select("year_month").distinct()
-    else:
-        parts = [core.where(F.col(BATCH) == batch).select("year_month")]
-        if "customers" in new_keys:
-            parts.append(core.join(new_keys["customers"], "customer_id", "left_semi").select("year_month"))
-        if "products" in new_keys:
-            parts.append(core.join(new_keys["products"], "product_id", "left_semi").select("year_month"))
-        touched = union_all(parts).distinct()
-    touched = _staged(touched, layout.stage(batch, "touched_months"))
-
-    # Rewrite the touched months of the fact and of the month metrics.
-    fact_rows = star.enrich_fact(core.join(touched, "year_month", "left_semi").drop(BATCH), customers_dim, products_dim)
+
+def _touched_months(
+    src: dict[str, DataFrame],
+    batch: str,
+    stored: dict[str, DataFrame | None],
+    core: DataFrame,
+    new_keys: dict[str, DataFrame],
+) -> DataFrame:
+    """Months whose fact rows change: new pairs, and rows whose customer or product key first arrived now.
+
+    Every month changes when the translation grew, and when the batch brings
+    the first customers or products, as no fact was published before.
+    """
+    months = core.select("year_month")
+    first = [name for name in ("customers", "products") if name in src and stored[name].where(F.col(BATCH) != batch).isEmpty()]
+    if first or "category_translation" in src:
+        return months.distinct()
+    parts = [core.where(F.col(BATCH) == batch).select("year_month")]
+    for name, key in (("customers", "customer_id"), ("products", "product_id")):
+        if name in new_keys:
+            parts.append(core.join(new_keys[name], key, "left_semi").select("year_month"))
+    return union_all(parts).distinct()
+
+
+def _rewrite_months(
+    spark: SparkSession, layout: Layout, core: DataFrame, touched: DataFrame, dims: dict[str, DataFrame]
+) -> DataFrame:
+    """Rewrite the touched months of the fact and of the month metrics; the new top categories."""
+    changed = core.join(touched, "year_month", "left_semi").drop(BATCH)
+    fact_rows = star.enrich_fact(changed, dims["customers"], dims["products"])
     _overwrite_partitions(fact_rows, layout.out("fact_order_items"), "year_month")
     fact = spark.read.parquet(layout.out("fact_order_items")).join(touched, "year_month", "left_semi")
     cat = metrics.category_column(fact)
-    per_month = (
-        fact.where(F.col(cat).isNotNull())
-        .groupBy("year_month", F.col(cat).alias("product_category"))
-        .agg(money_sum("item_total").alias("revenue"))
+    # Items without a category stay in, so that every touched month is rewritten.
+    per_month = fact.groupBy("year_month", F.col(cat).alias("product_category")).agg(
+        money_sum("item_total").alias("revenue")
     )
     run_together(
         {
@@ -238,25 +281,12 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
             "category_month": lambda: _overwrite_partitions(per_month, layout.table("category_month"), "year_month"),
         }
     )
-
-    # Tables rewritten whole: they are small (top ten, months) or are
-    # dimensions published from their state.
-    totals = spark.read.parquet(layout.table("category_month")).groupBy("product_category").agg(
-        money_sum("revenue").alias("revenue")
+    months = spark.read.schema("product_category string, revenue double, year_month string").parquet(
+        layout.table("category_month")
     )
-    top = totals.orderBy(F.desc("revenue"), F.asc("product_category")).limit(metrics.TOP_K)
-    whole = {
-        "top_categories": top,
-        "reviews_monthly": _review_months(spark, src, batch, layout, orders),
-        "dim_customers": customers_dim,
-        "dim_sellers": _without_batch(spark.read.parquet(layout.table("sellers"))),
-        "dim_products": products_dim,
-    }
-    run_together({name: (lambda name=name, df=df: df.write.mode("overwrite").parquet(layout.out(name))) for name, df in whole.items()})
-
-    # Done: record the batch.
-    seq = _sequence_of(spark, layout, batch)
-    _overwrite_partitions(spark.createDataFrame([(batch, seq)], f"{BATCH} string, seq int"), layout.log, BATCH)
+    named = months.where(F.col("product_category").isNotNull())
+    totals = named.groupBy("product_category").agg(money_sum("revenue").alias("revenue"))
+    return totals.orderBy(F.desc("revenue"), F.asc("product_category")).limit(metrics.TOP_K)
 
 
 def _sequence_of(spark: SparkSession, layout: Layout, batch: str) -> int:
@@ -275,7 +305,7 @@ def _scores(df: DataFrame) -> DataFrame:
 
 
 def _review_months(
-    spark: SparkSession, src: dict[str, DataFrame], batch: str, layout: Layout, orders: DataFrame
+    spark: SparkSession, src: dict[str, DataFrame], batch: str, layout: Layout, orders: DataFrame | None
 ) -> DataFrame:
     """The review metric, maintained from review-order pairs and reviews still without an order.
 
@@ -288,6 +318,8 @@ def _review_months(
     """
     seq = _sequence_of(spark, layout, batch)
     reviews = spark.read.parquet(layout.table("reviews"))
+    if orders is None:
+        orders = spark.createDataFrame([], f"order_id string, {star.PURCHASE_TIME} string, {BATCH} string")
     times = coerce_timestamps(orders.select("order_id", star.PURCHASE_TIME, BATCH))
 
     def paired(r: DataFrame, o: DataFrame) -> DataFrame:
@@ -303,15 +335,18 @@ def _review_months(
         staged = _staged(union_all(pairs).select("*", F.lit(batch).alias(BATCH)), layout.stage(batch, "review_pairs"))
         _overwrite_partitions(staged, layout.table("review_pairs"), "year_month", BATCH)
         touched = staged.select("year_month").distinct()
-        stored_pairs = spark.read.parquet(layout.table("review_pairs")).join(touched, "year_month", "left_semi")
-        _overwrite_partitions(_scores(stored_pairs), layout.table("review_month_scores"), "year_month")
+        stored_pairs = _read(spark, layout.table("review_pairs"))
+        if stored_pairs is not None:
+            changed = stored_pairs.join(touched, "year_month", "left_semi")
+            _overwrite_partitions(_scores(changed), layout.table("review_month_scores"), "year_month")
 
     # Reviews without any order row: the previous version minus those whose
     # order arrived now, plus this batch's reviews whose order is nowhere.
     order_ids = semi_keys(orders, "order_id")
     parts = []
-    if seq > 0:
-        parts.append(spark.read.parquet(f"{layout.table('orderless_reviews')}/seq={seq - 1}"))
+    before = _read(spark, f"{layout.table('orderless_reviews')}/seq={seq - 1}") if seq else None
+    if before is not None:
+        parts.append(before)
     if "order_reviews" in src:
         parts.append(reviews.where(F.col(BATCH) == batch).drop(BATCH))
     if parts:

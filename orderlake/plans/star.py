@@ -78,7 +78,7 @@ def fact_order_items(
     orders: DataFrame,
     customers_dim: DataFrame | None,
     products_dim: DataFrame,
-    split_hot_keys: bool = True,
+    stored_items: DataFrame | None = None,
 ) -> DataFrame:
     """Item-grain sales fact.
 
@@ -89,11 +89,13 @@ def fact_order_items(
     have no purchase time). Text columns whose name mentions date or time are
     parsed to timestamps.
 
-    Hot and null keys are joined apart (``split_hot_keys``): the products
-    holding at least 1% of the items, and the customers holding at least 1%
-    of the orders, are found with two passes over the key column, and their
-    rows are spread over many tasks of the join, as are rows with a null key.
-    No key, however frequent, is shuffled into one task.
+    Hot and null keys are joined apart: the products holding at least 1% of
+    the items, and the customers holding at least 1% of the orders, are found
+    with two passes over the key column, and their rows are spread over many
+    tasks of the join, as are rows with a null key. No key, however frequent,
+    is shuffled into one task. A stream cannot be counted beforehand:
+    ``stored_items``, the items present when it starts, then tell the frequent
+    products; without them only the customers are split.
     """
     item_cols = data_columns(items)
     items_t = coerce_timestamps(_data(items)).withColumn(
@@ -103,12 +105,13 @@ def fact_order_items(
     order_cols = [c for c in orders_t.columns if c != "order_id"]
 
     # Frequent keys of both lookups, found by two sketch jobs run side by side.
-    sketches = {}
-    if split_hot_keys and not items.isStreaming:
-        tasks = {"product_id": lambda: hot_keys(items, "product_id")}
-        if customers_dim is not None:
-            tasks["customer_id"] = lambda: hot_keys(orders, "customer_id")
-        sketches = run_together(tasks)
+    counted = items if stored_items is None else stored_items
+    tasks = {}
+    if not counted.isStreaming:
+        tasks["product_id"] = lambda: hot_keys(counted, "product_id")
+    if customers_dim is not None:
+        tasks["customer_id"] = lambda: hot_keys(orders, "customer_id")
+    sketches = run_together(tasks)
 
     place_cols: list[str] = []
     if customers_dim is not None:

@@ -55,8 +55,9 @@ def schema_rows(catalog: dict[str, DataFrame]) -> list[tuple]:
 
 
 def require_columns(catalog: dict[str, DataFrame]) -> None:
-    """Fail when a source lacks a required column, naming every one missing."""
-    absent = [f"{t}.{c}" for t, c, needed, present, _ in schema_rows(catalog) if needed == "required" and not present]
+    """Fail when a source of the catalog lacks a required column, naming every one missing."""
+    rows = [r for r in schema_rows(catalog) if r[0] in catalog]
+    absent = [f"{t}.{c}" for t, c, needed, present, _ in rows if needed == "required" and not present]
     if absent:
         raise MissingColumnError("required columns are missing: " + ", ".join(absent))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.config import fresh_folder
 from orderlake.plans import star
-from orderlake.sources.catalog import load_catalog
+from orderlake.sources.catalog import load_catalog, read_source
 from orderlake.streaming import pipelines as p
 from orderlake.streaming.feeds import source_stream
 
@@ -25,7 +25,8 @@ def _fact(spark: SparkSession, root: str, folder: str) -> DataFrame:
         ref["customers"], ref["products"], ref["category_translation"], f"{folder}/dimensions"
     )
     items = source_stream(spark, root, "order_items")
-    return star.fact_order_items(items, ref["purchase_orders"], customers, products)
+    stored = read_source(spark, root, "order_items", with_order=False)
+    return star.fact_order_items(items, ref["purchase_orders"], customers, products, stored)
 
 
 def stream_fact_order_items(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import money_sum
+from orderlake.functions.columns import mean_days, money_sum
 from orderlake.operators.dedup import keep_first
 from orderlake.operators.joins import join_keep_order
 from orderlake.plans import metrics, star
@@ -32,15 +32,21 @@ def _data(df: DataFrame) -> DataFrame:
 
 
 def fact_stream(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, translation: DataFrame
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    translation: DataFrame,
+    stored_items: DataFrame | None = None,
 ) -> DataFrame:
     """The item fact as a stream: arriving items enriched like the batch fact.
 
     Orders and the dimensions are batch tables, joined to every micro-batch
-    as they stand (stream-static joins).
+    as they stand (stream-static joins). ``stored_items``, a batch table of
+    items, names the products whose rows are spread over many tasks.
     """
     return star.fact_order_items(
-        items, orders, star.dim_customers(customers), star.dim_products(products, translation)
+        items, orders, star.dim_customers(customers), star.dim_products(products, translation), stored_items
     )
 
 
@@ -75,7 +81,7 @@ def keep_delivery_metrics(fact: DataFrame, path: str, checkpoint: str) -> None:
     agg = (
         metrics.delivery_days_items(fact)
         .groupBy("year_month")
-        .agg(F.avg("delivery_days").alias("avg_delivery_days"))
+        .agg(mean_days("delivery_days").alias("avg_delivery_days"))
     )
     replace_each_batch(agg, path, checkpoint, lambda df: df.orderBy("year_month"))
 

@@ -39,6 +39,19 @@ def batches(spark, odd, tmp_path_factory):
     return cut_into_batches(spark, odd, str(tmp_path_factory.mktemp("batches")), 3)
 
 
+def test_sources_may_arrive_in_different_batches(spark, odd, tmp_path):
+    """The first batch has items and products, the second all that they refer to."""
+    arrivals = {"first": ("order_items", "products", "order_reviews"), "second": ("purchase_orders", "customers", "sellers", "category_translation")}
+    for batch, names in arrivals.items():
+        for name in names:
+            spark.read.parquet(f"{odd}/{name}.parquet").coalesce(1).write.parquet(str(tmp_path / batch / f"{name}.parquet"))
+    state = str(tmp_path / "state")
+    early = incremental.apply_batches(spark, [str(tmp_path / "first")], state).collect()
+    assert {r.table_name for r in early} == {"dim_products", "reviews_monthly"}
+    incremental.apply_batches(spark, [str(tmp_path / "second")], state)
+    assert_equals_full_run(spark, odd, state)
+
+
 def assert_equals_full_run(spark, odd, state_root):
     full = jobs.published_tables(spark, odd)
     published = incremental.published_tables(spark, state_root)

@@ -66,6 +66,33 @@ def test_fact_and_metrics_survive_a_restart(spark, odd, split_root, tmp_path):
     assert_same_rows(spark.read.parquet(f"{out}/top").collect(), metrics.top_categories(batch_fact).collect())
 
 
+def test_delivery_and_review_metrics_survive_a_restart(spark, odd, split_root, tmp_path):
+    out = str(tmp_path / "out")
+    reviews_root = str(tmp_path / "reviews")
+    item_files = write_in_files(spark, odd, split_root, "order_items", 2)
+    review_files = write_in_files(spark, odd, reviews_root, "order_reviews", 2)
+    orders = load_catalog(spark, odd, ("purchase_orders",))["purchase_orders"]
+    for add_items, add_reviews in zip(item_files, review_files):
+        add_items()
+        add_reviews()
+        p.keep_delivery_metrics(_fact_stream(spark, split_root), f"{out}/delivery", f"{out}/ck_delivery")
+        reviews = source_stream(spark, reviews_root, "order_reviews")
+        p.keep_reviews_monthly(reviews, orders, f"{out}/reviews", f"{out}/ck_reviews")
+    assert_same_rows(spark.read.parquet(f"{out}/delivery").collect(), jobs.delivery_metrics(spark, split_root).collect())
+    assert_same_rows(spark.read.parquet(f"{out}/reviews").collect(), jobs.reviews_monthly(spark, odd).collect())
+
+
+def test_frequent_products_of_a_stream_are_spread(spark, odd, split_root, tmp_path):
+    for write in write_in_files(spark, odd, split_root, "order_items", 2):
+        write()
+    ref = load_catalog(spark, split_root, (*LOOKUPS, "order_items"))
+    items = source_stream(spark, split_root, "order_items")
+    tables = [ref[name] for name in LOOKUPS]
+    fact = p.fact_stream(items, *tables, stored_items=ref["order_items"])
+    p.append_fact(fact, str(tmp_path / "fact"), str(tmp_path / "checkpoint"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "fact")).collect(), jobs.fact_order_items(spark, odd).collect())
+
+
 def test_dimension_merge_keeps_first_rows_across_files(spark, odd, tmp_path):
     root = str(tmp_path / "src")
     writers = write_in_files(spark, odd, root, "customers", 4)
