@@ -1,11 +1,11 @@
-"""Near-duplicate vectors by NN-descent.
-
-A graph of neighbour lists starts from the leaves of random-projection trees
-and is refined by comparing the neighbours of every vector with each other.
-An audit compares a bounded sample with all vectors and measures how many of
-the links the lists hold; as long as it is too few, further trees and joins
-follow. Lists that are full of links are saturated: their vectors have more
-links than a list holds, so their lists are enlarged to the whole group.
+"""Near-duplicate vectors by random-projection trees and links counted within groups.
+
+Vectors that share a leaf of a tree are all compared with each other, and what
+is linked there is joined into groups. The links of a vector lie within its
+group, so they are counted by comparing each group as a whole.
+
+Leaves and groups of any size are compared completely: large ones block by
+block, except for their core, whose vectors are known to be linked.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected_components
@@ -22,20 +22,13 @@ from orderlake.llm.nearest import matrix, unit_vectors
 from orderlake.llm.tables import stored
 
 MIN_COSINE = 0.95
-# Length of a neighbour list.
-NEIGHBOURS = 8
-# Trees of one round, and the vectors that a leaf should hold.
-TREES, LEAF = 4, 512
-# Members that one local join compares with each other, and vectors of a block when lists are enlarged.
-LOCAL_JOIN, BLOCK = 128, 2048
-# Vectors that are compared with all others, the share of their links that must be found, and the most rounds.
-AUDITED, TARGET_RECALL, MAX_ROUNDS = 512, 0.98, 6
-
 LINK_ANGLE = np.arccos(MIN_COSINE)
-# Two vectors linked to a common one are never farther apart than this, so lists leave out what is.
-LIST_COSINE = np.cos(2 * LINK_ANGLE)
+# Vectors that a leaf should hold, and most vectors that are compared as one block.
+LEAF, BLOCK = 1024, 2048
+# Trees of a search, and trees that are searched in one pass.
+TREES, TREES_AT_ONCE = 10, 8
 
-EDGES = "a long, b long, cosine double"
+LINKS = "vec_id long, links long, other long"
 
 
 def normalised(column) -> np.ndarray:
@@ -43,157 +36,102 @@ def normalised(column) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1))[:, None]
 
 
-def nearest_of_group(ids: np.ndarray, rows: np.ndarray) -> dict[str, np.ndarray]:
-    """The best neighbours of each vector among the others of its group."""
-    cosine = rows @ rows.T
-    cosine[ids[:, None] == ids[None, :]] = -2
-    k = min(NEIGHBOURS, len(ids))
-    best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-    found = np.take_along_axis(cosine, best, 1).ravel()
-    near = found >= LIST_COSINE
-    return {"a": np.repeat(ids, k)[near], "b": ids[best.ravel()][near], "cosine": found[near]}
-
-
-def best_edges(edges: DataFrame) -> DataFrame:
-    """Each vector's neighbour list: its nearest distinct neighbours."""
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return edges.dropDuplicates(["a", "b"]).withColumn("rank", rank).where(F.col("rank") <= NEIGHBOURS).drop("rank")
+def trees_for(count: int) -> tuple[int, int]:
+    """Depth and number of the trees for a table of ``count`` vectors."""
+    depth = max(0, int(np.ceil(np.log2(max(1, count) / LEAF))))
+    return depth, TREES if depth else 1
 
 
-def tree_edges(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    """Neighbours within the leaves of random-projection trees.
+def leaves(vectors: DataFrame, depth: int, trees: range) -> DataFrame:
+    """Every vector once for each tree, with its leaf as ``group``."""
 
-    A leaf that holds too many vectors, because they are nearly equal, is
-    dealt to several tasks, differently for each tree.
-    """
-    depth = max(0, int(np.ceil(np.log2(max(1, count / LEAF)))))
-
-    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = matrix(batch.column("vector"))
-            for tree in range(TREES):
-                planes = np.random.default_rng([seed, tree]).standard_normal((rows.shape[1], depth))
-                leaf = (rows @ planes > 0) @ (1 << np.arange(depth, dtype=np.int64))
-                yield pa.record_batch(
-                    {"tree": np.full(len(rows), tree, np.int32), "leaf": leaf.astype(np.int64), "vec_id": batch.column("vec_id"), "vector": batch.column("vector")}
-                )
-
-    def compared(group: pa.Table) -> pa.Table:
-        return pa.table(nearest_of_group(group.column("vec_id").to_numpy(), normalised(group.column("vector"))))
-
-    placed = stored(vectors.mapInArrow(leaves, "tree int, leaf long, vec_id long, vector array<double>"), "leaves")
-    shares = placed.groupBy("tree", "leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * LEAF)).alias("shares"))
-    return (
-        placed.join(shares, ["tree", "leaf"])
-        .withColumn("share", F.pmod(F.xxhash64("tree", "vec_id"), "shares"))
-        .groupBy("tree", "leaf", "share")
-        .applyInArrow(compared, EDGES)
-    )
-
+            for tree in trees:
+                planes = np.random.default_rng(tree).standard_normal((rows.shape[1], depth))
+                leaf = (rows @ planes > 0) @ (1 << np.arange(depth, dtype=np.int64)) + (tree << depth)
+                yield pa.record_batch({"group": leaf.astype(np.int64), "vec_id": batch.column("vec_id"), "vector": batch.column("vector")})
 
-def joined_neighbours(lists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Compare the neighbours of every vector, in both directions, with each other.
+    return vectors.select("vec_id", "vector").mapInArrow(placed, f"group long, vec_id long, vector {vectors.schema['vector'].dataType.simpleString()}")
 
-    A vector that very many others list is dealt to several local joins.
-    """
-    both = lists.select(F.col("a").alias("centre"), F.col("b").alias("vec_id")).unionByName(
-        lists.select(F.col("b").alias("centre"), F.col("a").alias("vec_id"))
-    ).distinct()
-    shares = both.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / LOCAL_JOIN).alias("shares"))
-    members = (
-        both.join(shares, "centre")
-        .withColumn("share", F.pmod(F.xxhash64("centre", "vec_id"), "shares"))
-        .join(vectors, "vec_id")
-        .groupBy("centre", "share")
-        .agg(F.collect_list("vec_id").alias("ids"), F.collect_list("vector").alias("vectors"))
-        .where(F.size("ids") > 1)
-    )
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, rows in zip(batch.column("ids"), batch.column("vectors")):
-                yield pa.record_batch(nearest_of_group(ids.values.to_numpy(), normalised(rows.values)))
-
-    return members.select("ids", "vectors").mapInArrow(compared, EDGES)
 
+def compared(rows: pa.Table) -> pa.Table:
+    """Links between the blocks ``i`` and ``j`` of a group.
 
-def audited_recall(lists: DataFrame, vectors: DataFrame) -> float:
-    """Share of the links of a bounded sample of vectors that their lists hold, as far as lists can hold them."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).collect()
-    ids, rows = np.array([r["vec_id"] for r in sample]), np.array([r["vector"] for r in sample])
-    rows /= np.sqrt((rows * rows).sum(1))[:, None]
-
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            near = rows @ normalised(batch.column("vector")).T >= MIN_COSINE
-            near[ids[:, None] == batch.column("vec_id").to_numpy()[None, :]] = False
-            total += near.sum(1)
-        yield pa.record_batch({"vec_id": ids[total > 0], "links": total[total > 0]})
-
-    true = vectors.mapInArrow(linked, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
-    held = lists.where(F.col("cosine") >= MIN_COSINE).groupBy(F.col("a").alias("vec_id")).agg(F.count(F.lit(1)).alias("held"))
-    possible = F.least("links", F.lit(NEIGHBOURS))
-    sums = true.join(held, "vec_id", "left").agg(
-        F.sum(F.least(F.coalesce("held", F.lit(0)), possible)).alias("held"), F.sum(possible).alias("possible")
-    ).first()
-    return 1.0 if not sums["possible"] else sums["held"] / sums["possible"]
-
-
-def neighbour_lists(vectors: DataFrame) -> DataFrame:
-    """Neighbour lists ``a``, ``b``, ``cosine`` that hold at least the target share of links."""
-    count, lists = vectors.count(), None
-    for seed in range(MAX_ROUNDS):
-        grown = tree_edges(vectors, count, seed)
-        lists = stored(best_edges(grown if lists is None else lists.unionByName(grown)), "neighbours")
-        lists = stored(best_edges(lists.unionByName(joined_neighbours(lists, vectors))), "neighbours")
-        if audited_recall(lists, vectors) >= TARGET_RECALL:
-            break
-    return lists
-
-
-def enlarged_lists(members: DataFrame) -> DataFrame:
-    """Number of links of every vector to the others of its group.
-
-    ``members`` has ``root``, ``vec_id``, ``vector`` and ``pivot``, the vector
-    of the group's root. Vectors within half the linking angle of the pivot are
-    the group's core: all of them are linked to each other, so they are counted
-    and not compared, and a group of near copies of any size costs one pass.
-    The other vectors are compared with the whole group, block by block; only
-    counts leave a task.
+    ``other`` names a vector that is reachable over these links, the same for
+    all that are joined by them.
+    """
+    i, j = rows.column("i")[0].as_py(), rows.column("j")[0].as_py()
+    ids, block, unit = rows.column("vec_id").to_numpy(), rows.column("block").to_numpy(), normalised(rows.column("vector"))
+    a, b = ids[block == i], ids[block == j]
+    linked = unit[block == i] @ unit[block == j].T >= MIN_COSINE
+    if i == j:
+        np.fill_diagonal(linked, False)
+    x, y = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+    a, b, linked = a[x], b[y], linked[np.ix_(x, y)]
+    first, before = np.arange(len(b)), None
+    of_a = np.zeros(len(a), np.int64)
+    while len(b) and not np.array_equal(first, before):
+        before = first
+        of_a = np.where(linked, first, len(b)).min(1)
+        first = np.where(linked, of_a[:, None], len(b)).min(0)
+        first = first[first]
+    # Within one block each link stands on both sides already.
+    back = linked.sum(0) * (i != j)
+    return pa.table({"vec_id": np.concatenate([a, b]), "links": np.concatenate([linked.sum(1), back]), "other": np.concatenate([b[of_a], b[first]])})
+
+
+def links_within(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Links of every vector to the others of its group: parts of their number, and vectors they join it to.
+
+    ``members`` has ``group``, ``vec_id`` and ``vector``. In a group of more than
+    a block, the vectors within half the linking angle of one of them are its
+    core: all of them are linked to each other, so they are counted and not
+    compared, and a group of near copies of any size costs one pass. The other
+    vectors are compared with the whole group, block by block.
     """
-    dot = F.aggregate(F.zip_with("vector", "pivot", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-    members = stored(
-        members.withColumn("core", dot / (norm("vector") * norm("pivot")) > float(np.cos(LINK_ANGLE / 2)) + 1e-9).drop("pivot"),
-        "groups",
+    chosen = F.min_by("vec_id", F.xxhash64("vec_id")).alias("pivot_id")
+    large = stored(members.groupBy("group").agg(F.count(F.lit(1)).alias("n"), chosen).where(F.col("n") > BLOCK), "large-groups")
+    one = F.lit(0)
+    small = members.join(large, "group", "left_anti").select("group", one.alias("i"), one.alias("j"), one.alias("block"), "vec_id", "vector")
+    found = small.groupBy("group", "i", "j").applyInArrow(compared, LINKS)
+    if large.isEmpty():
+        return found
+
+    pivots = stored(large.join(vectors.select(F.col("vec_id").alias("pivot_id"), F.col("vector").alias("pivot")), "pivot_id").drop("n"), "pivots")
+    dot = F.aggregate(F.zip_with("vector", "pivot", lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
+    norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x.cast("double") * x))
+    core = dot / (norm("vector") * norm("pivot")) > float(np.cos(LINK_ANGLE / 2)) + 1e-9
+    parted = stored(members.join(pivots, "group").withColumn("core", core).drop("pivot"), "groups")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = parted.groupBy("group").agg(
+        F.count_if("core").alias("n_core"), blocks(F.count_if("core")).alias("core_blocks"), blocks(F.count_if(~F.col("core"))).alias("outer_blocks")
     )
-    sizes = members.groupBy("root").agg(
-        F.count_if("core").alias("n_core"),
-        F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
-        F.ceil(F.count_if(~F.col("core")) / BLOCK).alias("outer_blocks"),
+    sized = parted.join(stored(sizes, "group-sizes"), "group")
+    # Blocks of the core are numbered after the others, and meet only those.
+    deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+    block = F.when(F.col("core"), F.col("outer_blocks") + deal("core_blocks")).otherwise(deal("outer_blocks"))
+    met = F.col("outer_blocks") + F.when(F.col("core"), 0).otherwise(F.col("core_blocks"))
+    pairs = (
+        sized.where("outer_blocks > 0")
+        .select("group", block.alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("with"), "vec_id", "vector")
+        .select("group", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "vec_id", "vector")
     )
-    sized = members.join(stored(sizes, "group-sizes"), "root")
-    deal = lambda n: F.pmod(F.xxhash64("vec_id"), n)
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["vec_id", "vector", "core"]
-    rows = sized.where("outer_blocks > 0").select("root", deal("blocks").alias("x"), every("outer_blocks").alias("y"), *columns)
-    outer = sized.where("not core").select("root", every("blocks").alias("x"), deal("outer_blocks").alias("y"), *columns)
-    outer = outer.toDF(*outer.columns)  # columns of its own, apart from those of the rows
-
-    def compared(rows: pa.Table, outer: pa.Table) -> pa.Table:
-        if not len(rows) or not len(outer):
-            return pa.table({"vec_id": np.zeros(0, np.int64), "links": np.zeros(0, np.int64)})
-        a, b = rows.column("vec_id").to_numpy(), outer.column("vec_id").to_numpy()
-        linked = normalised(rows.column("vector")) @ normalised(outer.column("vector")).T >= MIN_COSINE
-        linked &= a[:, None] != b[None, :]
-        # Outer vectors meet each other as rows; their links to the core are counted here.
-        core = rows.column("core").to_numpy()
-        return pa.table({"vec_id": np.concatenate([a, b]), "links": np.concatenate([linked.sum(1), linked[core].sum(0)])})
-
-    counted = rows.groupBy("root", "x", "y").cogroup(outer.groupBy("root", "x", "y")).applyInArrow(compared, "vec_id long, links long")
-    within_core = sized.where("core").select("vec_id", (F.col("n_core") - 1).alias("links"))
-    return counted.unionByName(within_core).groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    within_core = sized.where("core").select("vec_id", (F.col("n_core") - 1).alias("links"), F.col("pivot_id").alias("other"))
+    return found.unionByName(pairs.groupBy("group", "i", "j").applyInArrow(compared, LINKS)).unionByName(within_core)
+
+
+def joined_vectors(vectors: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that join all vectors that are linked, directly or over others."""
+    depth, trees = trees_for(vectors.count())
+    found = None
+    for start in range(0, trees, TREES_AT_ONCE):
+        searched = range(start, min(trees, start + TREES_AT_ONCE))
+        links = links_within(leaves(vectors, depth, searched), vectors).select(F.col("vec_id").alias("a"), F.col("other").alias("b"))
+        links = stored(links.where("a <> b").distinct(), "joined")
+        found = links if found is None else found.unionByName(links)
+    return found
 
 
 def group_vectors(vectors: DataFrame) -> DataFrame:
@@ -208,20 +146,13 @@ def group_vectors(vectors: DataFrame) -> DataFrame:
     components, link with nothing and are kept. Rows that repeat a ``vec_id``
     share one result, made from one of them. An empty table gives an empty one.
     """
-    usable = stored(unit_vectors(vectors).dropDuplicates(["vec_id"]), "vectors")
-    lists = neighbour_lists(usable)
-    links = lists.where(F.col("cosine") >= MIN_COSINE).select("a", "b")
-    roots = stored(connected_components(links), "vector-groups")
-
-    saturated = links.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= NEIGHBOURS)
-    dense = stored(saturated.join(roots, "node").select("root").distinct(), "dense-groups")
-    pivots = dense.join(usable.select(F.col("vec_id").alias("root"), F.col("vector").alias("pivot")), "root")
-    members = roots.join(pivots, "root").join(usable, F.col("node") == F.col("vec_id")).select("root", "vec_id", "vector", "pivot")
-
-    pairs = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    listed = pairs.groupBy(F.col("a").alias("vec_id")).agg(F.count(F.lit(1)).alias("n_links"))
-    # The enlarged lists hold all that the shorter ones did.
-    counts = enlarged_lists(members).unionByName(listed).groupBy("vec_id").agg(F.max("n_links").alias("n_links"))
+    usable = unit_vectors(vectors).dropDuplicates(["vec_id"])
+    if vectors.schema["embedding"].dataType.simpleString() == "array<float>":
+        usable = usable.withColumn("vector", F.col("vector").cast("array<float>"))  # exact, and half as much to move
+    usable = stored(usable, "vectors")
+    roots = stored(connected_components(joined_vectors(usable)), "vector-groups")
+    members = stored(roots.join(usable, F.col("node") == F.col("vec_id")).select(F.col("root").alias("group"), "vec_id", "vector"), "members")
+    counts = links_within(members, usable).groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     found = stored(roots.withColumnRenamed("node", "vec_id").join(counts, "vec_id"), "vector-links")
     component = F.coalesce("root", "vec_id")
     return (

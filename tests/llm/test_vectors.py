@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from orderlake.llm import vector_dedup
 from orderlake.llm.nearest import nearest_neighbours
 from orderlake.llm.vector_dedup import group_vectors
 
@@ -46,6 +47,28 @@ def test_groups_match_all_pairs(spark, cosines):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _, _ in odd)
 
 
+def at_cosine(rng, vector, cosine):
+    """A random unit vector at the given cosine to a unit vector."""
+    aside = rng.standard_normal(len(vector))
+    aside -= (aside @ vector) * vector
+    return cosine * vector + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
+
+
+def as_table(spark, rows):
+    return spark.createDataFrame([(i, [float(x) for x in row], "x") for i, row in enumerate(rows)], SCHEMA)
+
+
+@pytest.mark.parametrize("block", [2048, 16])
+def test_groups_of_copies_that_are_linked(spark, monkeypatch, block):
+    """Two groups of 20 copies at cosine 0.96 are one component, in one block or several."""
+    monkeypatch.setattr(vector_dedup, "BLOCK", block)
+    rng = np.random.default_rng(4)
+    u = at_cosine(rng, np.eye(32)[0], 0.0)
+    v = at_cosine(rng, u, 0.96)
+    found = group_vectors(as_table(spark, [u] * 20 + [v] * 20 + list(rng.standard_normal((60, 32))))).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 39, 0) if i < 40 else (i, 0, i) for i in range(100)]
+
+
 def test_nearest_recall_and_order(spark, cosines):
     vectors, odd = made_up_vectors()
     df = spark.createDataFrame(vectors + odd, SCHEMA)
