@@ -1,8 +1,10 @@
 """Near-duplicate vectors by random-projection trees and links counted within groups.
 
 Vectors that share a leaf of a tree are all compared with each other, and what
-is linked there is joined into groups. The links of a vector lie within its
-group, so they are counted by comparing each group as a whole.
+is linked there is joined into groups. There are so many trees that two linked
+vectors share a leaf of one with a fixed high chance, whatever the size of the
+table. The links of a vector lie within its group, so they are counted by
+comparing each group as a whole.
 
 Leaves and groups of any size are compared completely: large ones block by
 block, except for their core, whose vectors are known to be linked.
@@ -25,8 +27,8 @@ MIN_COSINE = 0.95
 LINK_ANGLE = np.arccos(MIN_COSINE)
 # Vectors that a leaf should hold, and most vectors that are compared as one block.
 LEAF, BLOCK = 1024, 2048
-# Trees of a search, and trees that are searched in one pass.
-TREES, TREES_AT_ONCE = 10, 8
+# Chance that two vectors at the least cosine share no leaf, and trees that are searched in one pass.
+MISSED, TREES_AT_ONCE = 0.001, 8
 
 LINKS = "vec_id long, links long, other long"
 
@@ -37,9 +39,16 @@ def normalised(column) -> np.ndarray:
 
 
 def trees_for(count: int) -> tuple[int, int]:
-    """Depth and number of the trees for a table of ``count`` vectors."""
+    """Depth and number of the trees for a table of ``count`` vectors.
+
+    A random plane parts two vectors with a chance of their angle by pi, so the
+    deeper the trees, the more of them are needed. Where they would cost as much
+    as comparing all vectors, one leaf holds the whole table.
+    """
     depth = max(0, int(np.ceil(np.log2(max(1, count) / LEAF))))
-    return depth, TREES if depth else 1
+    together = (1 - LINK_ANGLE / np.pi) ** depth
+    trees = int(np.ceil(np.log(MISSED) / np.log1p(-together))) if depth else 1
+    return (depth, trees) if trees < 2**depth else (0, 1)
 
 
 def leaves(vectors: DataFrame, depth: int, trees: range) -> DataFrame:
@@ -142,9 +151,11 @@ def group_vectors(vectors: DataFrame) -> DataFrame:
     ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest ``vec_id`` reachable over links, itself included) and
     ``kept``, true for the vector that names its component. Cosines are in
-    double precision. Vectors that are null or zero, or hold null or non-finite
-    components, link with nothing and are kept. Rows that repeat a ``vec_id``
-    share one result, made from one of them. An empty table gives an empty one.
+    double precision. A link that alone joins two groups is found with a chance
+    of at least 0.999; up to 4096 vectors are all compared. Vectors that are
+    null or zero, or hold null or non-finite components, link with nothing and
+    are kept. Rows that repeat a ``vec_id`` share one result, made from one of
+    them. An empty table gives an empty one.
     """
     usable = unit_vectors(vectors).dropDuplicates(["vec_id"])
     if vectors.schema["embedding"].dataType.simpleString() == "array<float>":

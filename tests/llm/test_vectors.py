@@ -69,6 +69,24 @@ def test_groups_of_copies_that_are_linked(spark, monkeypatch, block):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, 39, 0) if i < 40 else (i, 0, i) for i in range(100)]
 
 
+def test_few_links_among_many_vectors(spark):
+    """Lone pairs just above the least cosine are found where a sample of the table would show none."""
+    rng = np.random.default_rng(6)
+    rows = rng.standard_normal((16_000, 32))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    pairs = [(i, len(rows) + i) for i in range(60)]
+    found = group_vectors(as_table(spark, [*rows, *(at_cosine(rng, rows[i], 0.951) for i, _ in pairs)]))
+    linked = found.where("n_links > 0").select("component_id", "vec_id").where("component_id <> vec_id").collect()
+    assert sorted(map(tuple, linked)) == pairs
+
+
+@pytest.mark.parametrize("count", [10**4, 10**6, 10**8])
+def test_trees_suffice_at_every_size(count):
+    depth, trees = vector_dedup.trees_for(count)
+    apart = 1 - (1 - np.arccos(0.95) / np.pi) ** depth
+    assert apart**trees <= 0.001
+
+
 def test_nearest_recall_and_order(spark, cosines):
     vectors, odd = made_up_vectors()
     df = spark.createDataFrame(vectors + odd, SCHEMA)
