@@ -20,9 +20,9 @@ from orderlake.llm.page_blocks import Block, page_blocks, training_page
 
 # Buckets for names on the path and for words, and measures of shape.
 PATH_BUCKETS, WORD_BUCKETS, SHAPES = 512, 64, 4
-INPUTS = PATH_BUCKETS + WORD_BUCKETS + SHAPES
+INPUTS = PATH_BUCKETS + 2 * WORD_BUCKETS + SHAPES
 HIDDEN = 16
-# Words of a block that are hashed from each end: menus and notices show there what they are.
+# Words at each end of a block that are hashed once more by themselves: menus and notices show there what they are.
 EDGE_WORDS = 12
 
 TRAINING_PAGES, BATCH, PASSES, STEP = 1500, 48, 16, 0.01
@@ -41,9 +41,10 @@ def features(blocks: list[Block], out: np.ndarray) -> None:
         row = out[i]
         for name in b.path:
             row[bucket(name, PATH_BUCKETS)] = 1
-        words = b.text[:200].split()[:EDGE_WORDS] + (b.text[-200:].split()[-EDGE_WORDS:] if len(b.text) > 200 else [])
-        for word in words:
-            row[PATH_BUCKETS + bucket(word.lower(), WORD_BUCKETS)] += 1 / len(words)
+        edges = b.text[:200].split()[:EDGE_WORDS] + (b.text[-200:].split()[-EDGE_WORDS:] if len(b.text) > 200 else [])
+        for start, words in (PATH_BUCKETS, edges), (PATH_BUCKETS + WORD_BUCKETS, b.text.split()):
+            found = np.bincount(np.array([bucket(word.lower(), WORD_BUCKETS) for word in words], np.int64), minlength=WORD_BUCKETS)
+            row[start : start + WORD_BUCKETS] = found / max(1, len(words))
         row[-SHAPES:] = np.log1p(len(b.text)) / 8, b.linked, i / len(blocks), 1 / len(blocks)
 
 

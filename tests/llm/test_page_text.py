@@ -29,6 +29,13 @@ def test_blocks():
     assert page_blocks("") == []
 
 
+def test_every_word_counts():
+    """A word in the middle of a long block changes what the labeller sees."""
+    filler = "word " * 200
+    x, _ = padded([page_blocks(f"<p>{filler}{middle} {filler}</p>") for middle in ("word", "sponsored")])
+    assert (x[:, 0] != x[:, 1]).sum() >= 2
+
+
 def test_gradients():
     """Back-propagation through time against differences."""
     rng = np.random.default_rng(0)
