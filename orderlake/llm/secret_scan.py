@@ -29,13 +29,17 @@ ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "novel")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+# An equals sign pads a value at its end; elsewhere it parts a name from its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{6,}=*")
 SENSITIVE = re.compile(r"(?i)passw|pwd|secret|token|credential|private.?key|access.?key|api.?key|auth|bearer|login")
 SENSITIVE_PARTS = ("pass", "pwd", "secret", "token", "credential", "key", "auth", "bearer", "login")
 # Characters on each side that are compressed with a candidate, and before it that are searched for a sensitive word.
 SURROUNDINGS, CONTEXT = 400, 60
-# Least added bytes for each character of a candidate.
-NOVELTY = 0.8
+# Least added bytes for each character of a candidate, and of one under SHORT characters, where a few bytes weigh more.
+NOVELTY, SHORT_NOVELTY, SHORT = 0.8, 1.0, 16
+# A short string that reads like words or a name is new to many texts, so it counts only as the value given to a sensitive word.
+WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[+/_.=-])+")
+GIVEN = re.compile(rf"""(?i)(?:{SENSITIVE.pattern.removeprefix('(?i)')})[\w-]*["']?\s*[:=]\s*["']?$|\bbearer\s+$""")
 
 # Identifiers and fragments that are common in code, settings and addresses.
 IDENTIFIERS = """
@@ -61,6 +65,17 @@ class Novelty:
         return len(self._compressor.compress(around + text[start:end].encode())) - len(self._compressor.compress(around))
 
 
+def is_novel(text: str, start: int, end: int, novelty: Novelty) -> bool:
+    """Whether a string after a sensitive word is too new for its surroundings."""
+    before, string = text[max(0, start - CONTEXT) : start], text[start:end]
+    if not re.search("[A-Za-z]", string) or not SENSITIVE.search(before):
+        return False
+    short = end - start < SHORT
+    if short and WORDS.fullmatch(string) and (SENSITIVE.search(string) or not GIVEN.search(before)):
+        return False
+    return novelty.added_bytes(text, start, end) >= (SHORT_NOVELTY if short else NOVELTY) * (end - start)
+
+
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
     """Spans (start, kind number, end) in code points, end exclusive, in listing order."""
     lowered = text.lower()
@@ -74,13 +89,7 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
         known = sorted((s, e) for s, _, e in spans)
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            if (
-                re.search("[0-9]", m[0])
-                and re.search("[A-Za-z]", m[0])
-                and SENSITIVE.search(text, max(0, start - CONTEXT), start)
-                and not any(s < end and start < e for s, e in known)
-                and novelty.added_bytes(text, start, end) >= NOVELTY * (end - start)
-            ):
+            if not any(s < end and start < e for s, e in known) and is_novel(text, start, end, novelty):
                 spans.append((start, 3, end))
     return sorted(spans)
 
