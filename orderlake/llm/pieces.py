@@ -22,8 +22,8 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 # How much worse than the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
-# Parts of texts, and pairs of pieces, that a Python worker remembers.
-REMEMBERED = 300_000
+# Parts of texts, and pairs of pieces, that a Python worker remembers, and the most characters of such a part.
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 64
 
 
 class PieceModel:
@@ -152,7 +152,7 @@ class PieceModel:
             at = self.ids.get(piece)
             ids.extend([at] if at is not None else [self.byte_ids[b] for b in piece.encode()])
         found = array("i", ids).tobytes()
-        if len(self._remembered) < REMEMBERED:
+        if len(self._remembered) < REMEMBERED and len(part) <= REMEMBERED_LENGTH:
             self._remembered[part] = found
         return found
 
@@ -196,8 +196,10 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), np.concatenate([np.zeros(0, np.int32), *ids]), mask=texts.is_null())
 
+    # Spark copies a repeatable function into every expression that uses its result, and would encode each text again.
+    once = encoded.asNondeterministic()
     kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() != "piece_ids"]
-    return documents.select(*kept, encoded("text").alias("piece_ids"))
+    return documents.select(*kept, once("text").alias("piece_ids"))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

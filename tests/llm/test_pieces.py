@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -75,3 +76,11 @@ def test_round_trip(spark, model_file):
     assert len(out) == len(rows) + 2 and all(r.decoded == r.text for r in out)
     assert [r.piece_ids for r in out if r.text is None] == [None]
     assert encode_pieces(df.where("false"), model_file).count() == 0
+
+
+def test_each_text_is_encoded_once(spark, model_file):
+    """Using the ids twice, as a round trip with a count does, must not run the search twice."""
+    encoded = encode_pieces(spark.range(3).selectExpr("id as doc_id", "'a b' as text"), model_file)
+    checked = decode_pieces(encoded, model_file).selectExpr("piece_ids", "size(piece_ids) as n", "decoded <=> text as same")
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bencoded\(", plan)) == 1
