@@ -16,6 +16,7 @@ from orderlake.llm.secret_scan import scan_secrets
 from orderlake.llm.simhash import simhash_groups
 from orderlake.llm.source_mix import mix_sources, word_count
 from orderlake.llm.vector_dedup import group_vectors
+from orderlake.llm.whitening import fixed_point, whiten_vectors
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -125,3 +126,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_whitening(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's coordinates on the eight main components, a row for each.
+
+    A deviation too large for a long is null.
+    """
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    return whiten_vectors(fixed_point(vectors, 1024, 100_000), components=8).select(
+        "vec_id",
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "identity_error",
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found"),
+    ).select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "found.whitened", "found.explained", "identity_error")
