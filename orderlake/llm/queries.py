@@ -12,9 +12,11 @@ from orderlake.llm.line_dedup import deduplicate_lines
 from orderlake.llm.nearest import nearest_neighbours
 from orderlake.llm.page_text import extract_main_text
 from orderlake.llm.pieces import decode_pieces, encode_pieces
+from orderlake.llm.quality_rules import judged, learn_rules, quality_counts
 from orderlake.llm.secret_scan import scan_secrets
 from orderlake.llm.simhash import simhash_groups
 from orderlake.llm.source_mix import mix_sources, word_count
+from orderlake.llm.tables import stored
 from orderlake.llm.vector_dedup import group_vectors
 from orderlake.llm.whitening import fixed_point, whiten_vectors
 
@@ -141,3 +143,12 @@ def vector_whitening(spark: SparkSession, root: str) -> DataFrame:
         "identity_error",
         F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found"),
     ).select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "found.whitened", "found.explained", "identity_error")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document, and whether rules learned from the labelled ones keep it."""
+    counted = stored(quality_counts(documents_of(spark, root).select("doc_id", "text")).drop("text"), "quality-counts")
+    labels = spark.read.parquet(f"{root}/labels.parquet").where("quality in (0, 1)").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    return judged(counted, learn_rules(counted.join(labels, "doc_id"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
