@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.sources.catalog import FILE_ORDER, data_columns
@@ -21,6 +21,14 @@ def _cols(names: Sequence[str]):
     return [F.col(f"`{c}`") for c in names]
 
 
+def row_hash(names: Sequence[str]) -> Column:
+    """SHA-256 of a row's values in the given columns; rows with a differing value differ.
+
+    JSON names every value and leaves out nulls, so different rows never give the same text.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*_cols(names))), 256))
+
+
 def keep_first(df: DataFrame, keys: Sequence[str] | str, order: str = FILE_ORDER) -> DataFrame:
     """The whole first row per key, by ``order`` (the file order by default).
 
@@ -84,8 +92,7 @@ def duplicate_keys(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """
     parts = []
     for name, (df, key) in sources.items():
-        # JSON names every value and leaves out nulls, so different rows never give the same text.
-        row = F.unhex(F.sha2(F.to_json(F.struct(*_cols(data_columns(df)))), 256))
+        row = row_hash(data_columns(df))
         parts.append(
             df.where(F.col(f"`{key}`").isNotNull())
             .groupBy(F.col(f"`{key}`").cast("string").alias("key_value"))

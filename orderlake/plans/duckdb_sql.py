@@ -412,3 +412,97 @@ REVIEWS_WITH_MONTH_SQL = f"""
 SELECT r.*, coalesce(strftime({_ts('o.order_purchase_timestamp')}, '%Y-%m'), 'NaT') AS year_month
 FROM order_reviews r LEFT JOIN purchase_orders o ON r.order_id = o.order_id
 """
+
+PREVIOUS_PRICES_SQL = f"""
+WITH sold AS (
+  SELECT DISTINCT i.order_id, i.order_item_id, i.product_id, o.sold_at,
+         CASE WHEN isnan(i.price) THEN NULL ELSE i.price END AS price
+  FROM order_items i
+  JOIN (SELECT order_id, {_ts('order_purchase_timestamp')} AS sold_at FROM purchase_orders) o ON i.order_id = o.order_id
+  WHERE i.product_id IS NOT NULL AND o.sold_at IS NOT NULL
+), ranked AS (
+  SELECT s.*, p.sold_at AS previous_sold_at, p.price AS previous_price,
+         row_number() OVER (PARTITION BY s.order_id, s.order_item_id
+                            ORDER BY p.sold_at DESC NULLS LAST, p.order_id DESC, p.order_item_id DESC) AS rk
+  FROM sold s LEFT JOIN sold p ON p.product_id = s.product_id AND p.price IS NOT NULL AND p.sold_at < s.sold_at
+)
+SELECT order_id, order_item_id, product_id, sold_at, price, previous_sold_at, previous_price FROM ranked WHERE rk = 1
+"""
+
+ORDERS_IN_TRANSIT_SQL = f"""
+WITH carried AS (
+  SELECT * FROM (
+    SELECT DISTINCT order_id, {_ts('order_delivered_carrier_date')} AS s, {_ts('order_delivered_customer_date')} AS e
+    FROM purchase_orders)
+  WHERE s IS NOT NULL AND (e IS NULL OR e > s)
+), moments AS (SELECT s AS moment FROM carried UNION SELECT e FROM carried WHERE e IS NOT NULL)
+SELECT moment,
+       (SELECT count(*) FROM carried WHERE s = moment) AS n_started,
+       (SELECT count(*) FROM carried WHERE e = moment) AS n_ended,
+       (SELECT count(*) FROM carried WHERE s <= moment AND (e IS NULL OR e > moment)) AS n_in_transit
+FROM moments
+"""
+
+PURCHASE_FUNNEL_SQL = """
+WITH steps AS (SELECT DISTINCT * FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+views AS (SELECT row_number() OVER () AS v, user_id, ts FROM steps WHERE event_type = 'view'),
+clicked AS (
+  SELECT v, v.user_id, v.ts, c.ts AS clicked_at
+  FROM views v JOIN steps c ON c.user_id = v.user_id AND c.event_type = 'click' AND c.ts > v.ts AND c.ts <= v.ts + INTERVAL 24 HOUR
+), bought AS (
+  SELECT DISTINCT v
+  FROM clicked c JOIN steps p ON p.user_id = c.user_id AND p.event_type = 'purchase'
+       AND p.ts > c.clicked_at AND p.ts <= c.ts + INTERVAL 24 HOUR
+)
+SELECT ts::DATE AS day, count(*) AS n_views,
+       count(*) FILTER (WHERE v IN (SELECT v FROM clicked)) AS n_clicked,
+       count(*) FILTER (WHERE v IN (SELECT v FROM bought)) AS n_purchased
+FROM views GROUP BY 1 ORDER BY 1
+"""
+
+BUYER_SUBTOTALS_SQL = STAR_CTES + """
+, bought AS (
+  SELECT f.year_month, f.customer_state, f.product_category_name_english AS product_category, c.customer_unique_id, f.order_id
+  FROM fact f JOIN dim_customers c ON f.customer_id = c.customer_id
+)
+SELECT concat_ws(',', CASE WHEN grouping(year_month) = 0 THEN 'year_month' END,
+                      CASE WHEN grouping(customer_state) = 0 THEN 'customer_state' END,
+                      CASE WHEN grouping(product_category) = 0 THEN 'product_category' END) AS grouped_by,
+       year_month, customer_state, product_category,
+       count(DISTINCT customer_unique_id) AS n_buyers, count(DISTINCT order_id) AS n_orders
+FROM bought GROUP BY CUBE (year_month, customer_state, product_category)
+"""
+
+# Exact counts, which the estimates of the job come near.
+ROLLING_BUYERS_SQL = STAR_CTES + f"""
+, days AS (
+  SELECT DISTINCT {_ts('o.order_purchase_timestamp')}::DATE AS day, c.customer_unique_id AS person
+  FROM purchase_orders o JOIN dim_customers c ON o.customer_id = c.customer_id
+  WHERE {_ts('o.order_purchase_timestamp')} IS NOT NULL
+)
+SELECT d.day, count(DISTINCT p.person)::DOUBLE AS n_buyers
+FROM (SELECT DISTINCT day FROM days) d JOIN days p ON p.day BETWEEN d.day - 27 AND d.day
+GROUP BY d.day ORDER BY d.day
+"""
+
+NEARBY_SELLERS_SQL = STAR_CTES + """
+, places AS (
+  SELECT geolocation_zip_code_prefix AS zip,
+         median(CASE WHEN isnan(geolocation_lat) THEN NULL ELSE geolocation_lat END) AS lat,
+         median(CASE WHEN isnan(geolocation_lng) THEN NULL ELSE geolocation_lng END) AS lng
+  FROM geoloc GROUP BY 1
+), buying AS (
+  SELECT zip, lat, lng, count(*) AS n FROM dim_customers JOIN places ON customer_zip_code_prefix = zip
+  WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY ALL
+), selling AS (
+  SELECT lat AS lat2, lng AS lng2 FROM dim_sellers JOIN places ON seller_zip_code_prefix = zip
+  WHERE lat IS NOT NULL AND lng IS NOT NULL
+), pairs AS (
+  SELECT zip, n, 2 * 6371 * asin(sqrt(least(1, sin(radians(lat2 - lat) / 2) ** 2
+         + cos(radians(lat)) * cos(radians(lat2)) * sin(radians(lng2 - lng) / 2) ** 2))) AS km
+  FROM buying LEFT JOIN selling ON true
+)
+SELECT zip AS customer_zip_code_prefix, n AS n_customers, count(*) FILTER (WHERE km <= 50) AS n_sellers,
+       min(km) FILTER (WHERE km <= 50) AS nearest_km
+FROM pairs GROUP BY 1, 2
+"""

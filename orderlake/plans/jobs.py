@@ -15,8 +15,9 @@ from orderlake import functions as columns
 from orderlake import sinks
 from orderlake.config import fresh_folder, work_root
 from orderlake.operators import dedup, profile
-from orderlake.plans import audits, insights, metrics, pipeline, report, star
+from orderlake.plans import audits, buyers, documents, insights, metrics, nearby, pipeline, report, star, timelines
 from orderlake.operators.joins import hot_keys, join_keep_order, split_join
+from orderlake.operators.slices import stored
 from orderlake.sources import catalog, schema
 from orderlake.sources import typing as source_types
 from orderlake.sources import csv as csv_sources
@@ -475,3 +476,48 @@ def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
     """Distance, freight and delivery time between seller and customer states."""
     cat = load_catalog(spark, root, ("order_items", "purchase_orders", "customers", "sellers", "geoloc"))
     return insights.shipping_lanes(cat["order_items"], cat["purchase_orders"], cat["customers"], cat["sellers"], cat["geoloc"])
+
+
+# What came before and after ---------------------------------------------------
+
+
+def previous_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Each sold item with the price its product fetched at the last earlier sale."""
+    cat = load_catalog(spark, root, ("order_items", "purchase_orders"), with_order=False)
+    return timelines.previous_prices(cat["order_items"], cat["purchase_orders"])
+
+
+def orders_in_transit(spark: SparkSession, root: str) -> DataFrame:
+    """How many orders are on their way to customers at every moment."""
+    return timelines.orders_in_transit(read_source(spark, root, "purchase_orders", with_order=False))
+
+
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many views lead to a click and then to a purchase within a day, per day of the view."""
+    return timelines.purchase_funnel(read_source(spark, root, "events", with_order=False))
+
+
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One record per order with its items, payments and reviews, stored by order."""
+    return documents.publish_order_documents(spark, load_catalog(spark, root, with_order=False))
+
+
+# Buyers and places --------------------------------------------------------------
+
+
+def buyer_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers and orders by month, state and category, with every subtotal."""
+    names = ("order_items", "purchase_orders", "customers", "products", "category_translation")
+    return buyers.buyer_subtotals(stored(buyers.bought_categories(*load_catalog(spark, root, names).values()), "bought"))
+
+
+def rolling_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Active buyers over the last 28 days for every day, from stored daily summaries."""
+    cat = load_catalog(spark, root, ("purchase_orders", "customers"))
+    return buyers.rolling_buyers(stored(buyers.daily_buyers(cat["purchase_orders"], cat["customers"]), "daily_buyers"))
+
+
+def nearby_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """How many sellers lie within 50 km of each customer zip prefix."""
+    cat = load_catalog(spark, root, ("customers", "sellers", "geoloc"))
+    return nearby.nearby_sellers(cat["customers"], cat["sellers"], cat["geoloc"])

@@ -64,18 +64,21 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     )
 
 
-def replace_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, name: str, database: str | None = None, buckets: tuple[int, str] | None = None) -> DataFrame:
     """Save ``df`` as catalog table ``name``, replacing any table of that name.
 
     Other tables are untouched. When no table has the name but files of an
     earlier session occupy its default location, those files are left alone
     and the table is created at a fresh location in the database's folder.
+    ``buckets``, a number and a column, arranges the rows for joins on that column.
     Returns the table as read back from the catalog.
     """
     spark = df.sparkSession
     db = database or spark.catalog.currentDatabase()
     full = f"{db}.{name}"
     writer = df.write.mode("overwrite").format("parquet")
+    if buckets:
+        writer = writer.bucketBy(*buckets).sortBy(buckets[1])
     if spark.catalog.tableExists(full):
         # A table kept at its own location stays there; a managed one stays managed.
         if table_detail(spark, full, "Type") == "EXTERNAL":

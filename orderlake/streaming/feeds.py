@@ -47,19 +47,26 @@ def source_stream(
     return drop_index(df)
 
 
-def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> None:
+def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> int:
     """Process everything available now, then stop; raises if the query fails.
 
     Started again with the same checkpoint, the query resumes after the last
-    committed batch.
+    committed batch. Returns how many rows were left out as later than the
+    stream's watermark, 0 for a stream without one.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def append_to_files(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet folder with the exactly-once file sink."""
-    run_until_drained(stream.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
+    late: dict[int, int] = {}
+    ended = False
+    while not ended:
+        # Spark remembers the progress of the latest batches only, so it is read while the query runs.
+        ended = query.awaitTermination(1)
+        late.update({p.batchId: sum(o.numRowsDroppedByWatermark for o in p.stateOperators) for p in query.recentProgress})
+    return sum(late.values())
+
+
+def append_to_files(stream: DataFrame, path: str, checkpoint: str) -> int:
+    """Append a stream to a Parquet folder with the exactly-once file sink; returns the rows that came too late."""
+    return run_until_drained(stream.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
 
 
 def replace_each_batch(

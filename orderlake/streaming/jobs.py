@@ -13,6 +13,7 @@ from orderlake.config import fresh_folder
 from orderlake.plans import star
 from orderlake.sources.catalog import load_catalog, read_source
 from orderlake.streaming import pipelines as p
+from orderlake.streaming import sessions
 from orderlake.streaming.feeds import source_stream
 
 LOOKUPS = ("purchase_orders", "customers", "products", "category_translation")
@@ -88,3 +89,11 @@ def stream_join_items_orders(spark: SparkSession, root: str) -> DataFrame:
     orders = source_stream(spark, root, "purchase_orders", with_order=False)
     p.pair_items_orders(items, orders, f"{folder}/table", f"{folder}/checkpoint")
     return p.read_table(spark, f"{folder}/table")
+
+
+def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Group the event feed into user sessions; the delay allowed covers all events present."""
+    folder = fresh_folder(spark, "stream_sessions")
+    delay = sessions.longest_delay(read_source(spark, root, "events", with_order=False))
+    sessions.keep_sessions(source_stream(spark, root, "events", with_order=False), delay, folder, ended=True)
+    return sessions.read_sessions(spark, folder)
