@@ -56,6 +56,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.select(*_cols(data_columns(df))).dropDuplicates()
 
 
+def of_distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of every distinct row, told apart by their hashes, so other values need not move."""
+    return df.select(*columns, row_hash(data_columns(df)).alias("_row")).dropDuplicates().drop("_row")
+
+
 def dedup_audit(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Rows before and after deduplicating each source by its key.
 

@@ -59,21 +59,33 @@ def join_keep_order(
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Key values that hold at least ``share`` of the rows; None stands for the null key.
+    """Key values that hold at least ``share`` of the rows; None stands for the null key."""
+    return hot_keys_of(df, [key], share)[key]
 
-    Spark's frequent-items sketch names at most ``1 / share`` candidates and
-    misses none; their rows are then counted exactly, so a table without a hot
-    key gives an empty list and joins plainly. Both passes read only the key
-    column, and the list brought to the Spark driver is bounded whatever the
-    data size.
+
+def hot_keys_of(df: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE) -> dict[str, list]:
+    """The hot values of several key columns of one type, found together.
+
+    Spark's frequent-items sketch names at most ``1 / share`` candidates for
+    each key and misses none; their rows are then counted exactly, so a table
+    without a hot key gives empty lists and joins plainly. Both passes read only
+    the key columns, and what is brought to the Spark driver is bounded whatever
+    the data size.
     """
-    keys = df.select(F.col(key).alias("k"))
-    candidates = keys.freqItems(["k"], support=share).collect()[0][0]
-    known = [k for k in candidates if k is not None]
-    named = F.when(F.col("k").isin(known), F.col("k")) if known else F.lit(None)
-    counts = keys.groupBy(named.alias("k"), F.col("k").isNull().alias("is_null")).count().collect()
-    total = sum(r["count"] for r in counts)
-    return [r["k"] for r in counts if r["count"] >= share * total and (r["k"] is not None or r["is_null"])]
+    names = [f"k{i}" for i in range(len(keys))]
+    columns = df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)])
+    candidates = columns.freqItems(names, support=share).collect()[0]
+    counted = []
+    for i, n in enumerate(names):
+        known = [k for k in candidates[i] if k is not None]
+        value = F.when(F.col(n).isin(known), F.col(n)) if known else F.lit(None).cast(columns.schema[n].dataType)
+        counted.append(F.struct(F.lit(i).alias("i"), value.alias("k"), F.col(n).isNull().alias("is_null")))
+    counts = columns.select(F.inline(F.array(*counted))).groupBy("i", "k", "is_null").count().collect()
+    total = sum(r["count"] for r in counts if r["i"] == 0)
+    return {
+        key: [r["k"] for r in counts if r["i"] == i and r["count"] >= share * total and (r["k"] is not None or r["is_null"])]
+        for i, key in enumerate(keys)
+    }
 
 
 def split_join(

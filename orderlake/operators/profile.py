@@ -10,12 +10,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from orderlake.functions.columns import missing
 from orderlake.sources.catalog import data_columns
 
 
+HASH_BYTES = 32
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -46,14 +49,20 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
 
     Distinct values skip nulls and float NaN; text compares exactly. All
     distinct counts of a table are answered by one aggregate, which Spark
-    expands into one shuffle keyed by (column, value).
+    expands into one shuffle keyed by (column, value). Long texts are counted
+    by their hashes and stay where they are read.
     """
     cols = data_columns(df)
     types = _field_types(df)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, c in enumerate(cols):
         col = F.col(f"`{c}`")
-        value = F.nanvl(col, F.lit(None).cast(types[c])) if isinstance(types[c], (DoubleType, FloatType)) else col
+        value = col
+        if isinstance(types[c], (DoubleType, FloatType)):
+            value = F.nanvl(col, F.lit(None).cast(types[c]))
+        elif isinstance(types[c], StringType):
+            # A short text is shorter than any hash, so the two never meet.
+            value = F.when(F.octet_length(col) < HASH_BYTES, col.cast("binary")).otherwise(F.unhex(F.sha2(col, 256)))
         aggs.append(F.count_if(missing(col, types[c])).alias(f"n_null_{i}"))
         aggs.append(F.count_distinct(value).alias(f"n_distinct_{i}"))
     stats = df.agg(*aggs)

@@ -59,6 +59,7 @@ from orderlake.operators.dedup import keep_first
 from orderlake.operators.parallel import run_together
 from orderlake.operators.joins import join_keep_order, semi_keys
 from orderlake.operators.profile import union_all
+from orderlake.operators.slices import stored as written
 from orderlake.plans import metrics, star
 from orderlake.sources.catalog import FILE_ORDER, MissingSourceError, data_columns, read_source
 from orderlake.sources.schema import require_columns
@@ -261,7 +262,8 @@ def _rewrite_months(
     spark: SparkSession, layout: Layout, core: DataFrame, touched: DataFrame, dims: dict[str, DataFrame]
 ) -> DataFrame:
     """Rewrite the touched months of the fact and of the month metrics; the new top categories."""
-    changed = core.join(touched, "year_month", "left_semi").drop(BATCH)
+    # Stored, since the frequent keys are counted before the rows are enriched.
+    changed = written(core.join(touched, "year_month", "left_semi").drop(BATCH), "changed_items")
     fact_rows = star.enrich_fact(changed, dims["customers"], dims["products"])
     _overwrite_partitions(fact_rows, layout.out("fact_order_items"), "year_month")
     fact = spark.read.parquet(layout.out("fact_order_items")).join(touched, "year_month", "left_semi")

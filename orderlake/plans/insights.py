@@ -7,7 +7,7 @@ or state ships partial sums, never its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import (
@@ -20,7 +20,7 @@ from orderlake.functions.columns import (
     month_label,
     nan_to_null,
 )
-from orderlake.operators.dedup import distinct_rows
+from orderlake.operators.dedup import distinct_rows, of_distinct_rows
 from orderlake.operators.joins import hot_keys, split_join
 from orderlake.plans.audits import orders_of_persons
 from orderlake.plans.metrics import MAX_DELIVERY_DAYS, reviews_with_month
@@ -70,13 +70,27 @@ def review_answer_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 def zip_places(geoloc: DataFrame) -> DataFrame:
     """Points and exact median coordinates per zip prefix; a NaN coordinate is left out of its median.
 
-    The median counts equal values in every task before the shuffle, so a
-    crowded prefix ships its distinct coordinates only.
+    Equal values are counted in every task before the shuffle. The middle ones
+    are then found from running counts over the sorted values, which Spark
+    spills to disk if need be, so no prefix must fit in a task's memory.
     """
-    return geoloc.groupBy(F.col("geolocation_zip_code_prefix").cast("bigint").alias("geolocation_zip_code_prefix")).agg(
-        F.count(F.lit(1)).alias("n_points"),
-        F.median(nan_to_null("geolocation_lat")).alias("median_lat"),
-        F.median(nan_to_null("geolocation_lng")).alias("median_lng"),
+    code = F.col("geolocation_zip_code_prefix").cast("bigint").alias("geolocation_zip_code_prefix")
+    measured = [F.struct(F.lit(name).alias("of"), value.alias("value")) for name, value in (
+        ("points", F.lit(0.0)), ("lat", nan_to_null("geolocation_lat")), ("lng", nan_to_null("geolocation_lng"))
+    )]
+    counts = geoloc.select(code, F.inline(F.array(*measured))).where("value is not null").groupBy(code, "of", "value").count()
+    values = Window.partitionBy("geolocation_zip_code_prefix", "of")
+    placed = counts.withColumns({"upto": F.sum("count").over(values.orderBy("value")), "n": F.sum("count").over(values)})
+
+    def half_at(place: Column) -> Column:
+        """Half of the value that stands at a place, counted from 1, of all sorted values."""
+        return F.when((place > F.col("upto") - F.col("count")) & (place <= F.col("upto")), F.col("value") / 2).otherwise(0)
+
+    middle = half_at(F.floor((F.col("n") + 1) / 2)) + half_at(F.floor((F.col("n") + 2) / 2))
+    return placed.groupBy("geolocation_zip_code_prefix").agg(
+        F.max(F.when(F.col("of") == "points", F.col("n"))).alias("n_points"),
+        F.sum(F.when(F.col("of") == "lat", middle)).alias("median_lat"),
+        F.sum(F.when(F.col("of") == "lng", middle)).alias("median_lng"),
     )
 
 
@@ -87,7 +101,7 @@ def late_delivery_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     Orders lacking one of the three times are left out; exact repeats count once.
     """
     scores = (
-        distinct_rows(reviews)
+        of_distinct_rows(reviews, "order_id", "review_score")
         .groupBy("order_id")
         .agg(F.sum("review_score").alias("points"), F.count("review_score").alias("n_scores"))
     )

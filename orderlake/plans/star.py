@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import coerce_timestamps, item_total, month_label
 from orderlake.operators.dedup import keep_first
-from orderlake.operators.joins import hot_keys, join_keep_order, split_join
+from orderlake.operators.joins import hot_keys, hot_keys_of, join_keep_order, split_join
 from orderlake.operators.parallel import run_together
 from orderlake.sources.catalog import FILE_ORDER, data_columns
 
@@ -180,7 +180,8 @@ def enrich_fact(core: DataFrame, customers_dim: DataFrame, products_dim: DataFra
     place_cols = ["customer_city", "customer_state"]
     category_cols = [c for c in (CATEGORY, ENGLISH) if c in products_dim.columns]
     places = customers_dim.select("customer_id", *place_cols)
-    placed = split_join(core, places, "customer_id", hot_keys(core, "customer_id"), spread_by="order_id")
+    hot = hot_keys_of(core, ("customer_id", "product_id"))
+    placed = split_join(core, places, "customer_id", hot["customer_id"], spread_by="order_id")
     names = products_dim.select("product_id", *category_cols)
-    named = split_join(placed, names, "product_id", hot_keys(core, "product_id"), spread_by="order_id")
+    named = split_join(placed, names, "product_id", hot["product_id"], spread_by="order_id")
     return named.select(*[F.col(f"`{c}`") for c in [*base, *place_cols, *category_cols, *tail]])

@@ -48,8 +48,8 @@ def user_sessions(events: DataFrame, delay: timedelta, gap: timedelta = SESSION_
     its session closes, the state holds each event's id.
     """
     in_time = events.withWatermark("at", _interval(delay)).dropDuplicates(["user_id", "event_id", "at"])
-    # Spark ends a session before the gap is full; one that is exactly as long still belongs to it.
-    session = F.session_window("at", _interval(gap + timedelta(microseconds=1))).alias("session")
+    # Spark joins sessions that touch, so an event exactly one gap later still belongs to the session.
+    session = F.session_window("at", _interval(gap)).alias("session")
     return (
         in_time.groupBy("user_id", session)
         .agg(F.max("at").alias("last"), F.size(F.collect_set("event_id")).cast("long").alias("n_events"))

@@ -16,6 +16,7 @@ SOURCE_TABLES = (
     "order_items",
     "order_pymts",
     "order_reviews",
+    "events",
 )
 
 

@@ -58,6 +58,11 @@ CASES = [
     ("orders_with_places", jobs.orders_with_places, ref.ORDERS_WITH_PLACES_SQL, False),
     ("items_with_categories", jobs.items_with_categories, ref.ITEMS_WITH_CATEGORIES_SQL, False),
     ("reviews_with_month", jobs.reviews_with_month, ref.REVIEWS_WITH_MONTH_SQL, False),
+    ("previous_prices", jobs.previous_prices, ref.PREVIOUS_PRICES_SQL, False),
+    ("orders_in_transit", jobs.orders_in_transit, ref.ORDERS_IN_TRANSIT_SQL, False),
+    ("purchase_funnel", jobs.purchase_funnel, ref.PURCHASE_FUNNEL_SQL, True),
+    ("buyer_subtotals", jobs.buyer_subtotals, ref.BUYER_SUBTOTALS_SQL, False),
+    ("nearby_sellers", jobs.nearby_sellers, ref.NEARBY_SELLERS_SQL, False),
 ]
 
 
