@@ -9,7 +9,6 @@ been trained on.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,24 +20,37 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 # Texts the classifier is fitted on, over all languages; every language gets an equal share.
 SAMPLE_TEXTS = 6000
-# One of so many sampled texts is kept for fitting the temperature.
-CALIBRATION_SHARE = 5
+# Most languages that are learned; rarer labels are left out.
+MAX_LANGUAGES = 250
+# The temperature is fitted on predictions for each of so many parts of the sample, made without that part.
+FOLDS = 3
 
 # n-grams of one to three characters are hashed into so many buckets.
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
+# Characters of a text that are looked at together.
+PART = 1 << 16
 
 # Learning rate and its smoothing, absolute and square penalty.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.001
 
 
-def gram_buckets(text: str) -> np.ndarray:
-    """Bucket of every n-gram of the lower-cased text."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    one = codes * np.uint32(0x9E3779B1)
-    two = (one[:-1] ^ codes[1:]) * np.uint32(0x85EBCA77)
-    three = (two[:-1] ^ codes[2:]) * np.uint32(0xC2B2AE3D)
-    return np.concatenate([one, two, three]) >> np.uint32(16)
+def gram_buckets(text: str) -> Iterator[np.ndarray]:
+    """Bucket of every n-gram of the lower-cased text, part by part."""
+    text = text.lower()
+    for start in range(0, len(text), PART):
+        # Two more characters, for the n-grams that reach into the next part.
+        codes = np.frombuffer(text[start : start + PART + 2].encode("utf-32-le", "replace"), np.uint32)
+        one = codes * np.uint32(0x9E3779B1)
+        two = (one[:-1] ^ codes[1:]) * np.uint32(0x85EBCA77)
+        three = (two[:-1] ^ codes[2:]) * np.uint32(0xC2B2AE3D)
+        yield np.concatenate([one[:PART], two[:PART], three]) >> np.uint32(16)
+
+
+def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur in a text, and how often."""
+    counts = sum((np.bincount(part, minlength=BUCKETS) for part in gram_buckets(text)), np.zeros(BUCKETS, np.int64))
+    used = np.flatnonzero(counts)
+    return used.astype(np.int32), counts[used].astype(np.int32)
 
 
 def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,16 +58,26 @@ def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     seen, counts, texts = np.zeros(BUCKETS, np.int8), np.zeros(BUCKETS, np.int64), 0
     for batch in batches:
         for text in batch.column("text"):
-            buckets = gram_buckets(text.as_py())
-            seen[buckets] = 1
+            for part in gram_buckets(text.as_py()):
+                seen[part] = 1
             counts += seen
-            seen[buckets] = 0
+            seen[:] = 0
             texts += 1
     used = np.flatnonzero(counts)
     # The number of texts travels as one more bucket.
     yield pa.record_batch({"bucket": np.append(used, BUCKETS).astype(np.int32), "texts": np.append(counts[used], texts)})
 
 
+def lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-gram counts of every text, and of a few words from it."""
+    for batch in batches:
+        for at, lang, text in zip(*(batch.column(c) for c in ("at", "lang", "text"))):
+            text = text.as_py()
+            found = [gram_counts(t) for t in (text, excerpt(text, np.random.default_rng(at.as_py() % 2**63)))]
+            buckets, counts = (pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))
+            yield pa.record_batch({"at": pa.array([at.as_py()] * 2), "excerpt": pa.array([False, True]), "lang": pa.array([lang.as_py()] * 2), "buckets": buckets, "counts": counts})
+
+
 @dataclass
 class LanguageModel:
     """Languages, the weight of every bucket for each of them with its IDF multiplied in, and the temperature."""
@@ -67,10 +89,14 @@ class LanguageModel:
 
     def logits(self, text: str) -> np.ndarray:
         # Term frequency is the share of all n-grams, in percent.
-        return self.weights[gram_buckets(text)].mean(0, np.float64) * 100 + self.bias
+        total, n = np.zeros(len(self.languages)), 0
+        for part in gram_buckets(text):
+            total += self.weights[part].sum(0, np.float64)
+            n += len(part)
+        return total * (100 / max(1, n)) + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if text is None or not LETTER.search(text) or not self.languages:
+        if text is None or not any(map(str.isalpha, text)) or not self.languages:
             return UNKNOWN, 0.0
         chances = softmax(self.logits(text) / self.temperature)
         best = int(chances.argmax())
@@ -89,8 +115,22 @@ def excerpt(text: str, rng: np.random.Generator) -> str:
     return " ".join(words[start : start + int(rng.integers(1, 9))])
 
 
-def fit_weights(texts: list[str], targets: np.ndarray, n_languages: int, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights per bucket and bias, by follow-the-regularised-leader over the texts in turn."""
+@dataclass
+class Lesson:
+    """The buckets of a text, their counts, the number of its language, and the part of the sample that it belongs to."""
+
+    buckets: np.ndarray
+    counts: np.ndarray
+    language: int
+    part: int
+
+    def weighted(self, idf: np.ndarray) -> np.ndarray:
+        """TF-IDF of the buckets; term frequency is the share of all n-grams, in percent."""
+        return self.counts * idf[self.buckets] * (100 / self.counts.sum())
+
+
+def fit_weights(taught: list[Lesson], n_languages: int, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights per bucket and bias, by follow-the-regularised-leader over the lessons in turn."""
     rows = BUCKETS + 1  # the last row is the bias
     z, n = np.zeros((rows, n_languages)), np.zeros((rows, n_languages))
 
@@ -98,15 +138,12 @@ def fit_weights(texts: list[str], targets: np.ndarray, n_languages: int, idf: np
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - L1, 0)
         return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
 
-    for text, target in zip(texts, targets):
-        buckets, counts = np.unique(gram_buckets(text), return_counts=True)
-        if not len(buckets):
-            continue
-        at = np.append(buckets, BUCKETS)
-        x = np.append(counts * idf[buckets] * (100 / counts.sum()), 1.0)
+    for lesson in taught:
+        at = np.append(lesson.buckets, BUCKETS)
+        x = np.append(lesson.weighted(idf), 1.0)
         w = weights(at)
         wrong = softmax(x @ w)
-        wrong[target] -= 1
+        wrong[lesson.language] -= 1
         gradient = x[:, None] * wrong
         square = gradient**2
         z[at] += gradient - (np.sqrt(n[at] + square) - np.sqrt(n[at])) / ALPHA * w
@@ -115,24 +152,37 @@ def fit_weights(texts: list[str], targets: np.ndarray, n_languages: int, idf: np
     return w[:-1], w[-1]
 
 
-def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
-    """The temperature with the least log loss, among steps of about 10 %."""
-    steps = np.geomspace(0.2, 20, 50)
-    loss = [-np.log(softmax(logits / t)[np.arange(len(targets)), targets] + 1e-12).mean() for t in steps]
-    return float(steps[int(np.argmin(loss))])
-
+def fit_temperature(taught: list[Lesson], n_languages: int, idf: np.ndarray) -> float:
+    """The temperature with the least log loss on texts not learned from, among steps of about 10 %.
 
-def train_language_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, seed: int = 11) -> LanguageModel:
+    Without any such text it is 1.
+    """
+    steps = sorted(np.geomspace(0.2, 20, 50), key=lambda t: abs(np.log(t)))
+    loss = np.zeros(len(steps))
+    for part in range(FOLDS):
+        held, others = [x for x in taught if x.part == part], [x for x in taught if x.part != part]
+        if held and others:
+            weights, bias = fit_weights(others, n_languages, idf)
+            logits = np.array([x.weighted(idf) @ weights[x.buckets] + bias for x in held])
+            chosen = np.arange(len(held)), np.array([x.language for x in held])
+            loss += [-np.log(softmax(logits / t)[chosen] + 1e-12).sum() for t in steps]
+    return float(steps[int(np.argmin(loss))]) if loss.any() else 1.0
+
+
+def train_language_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, max_languages: int = MAX_LANGUAGES, seed: int = 11) -> LanguageModel:
     """Learn the languages of a table with ``doc_id``, ``text`` and ``lang``.
 
     Inverse document frequencies are counted over all rows. The weights are
     fitted on about ``sample_texts`` whole texts, chosen by the hash of their
-    ``doc_id`` with an equal share for each language, so the part that reaches
-    Spark's driver does not grow with the table. Rows without text or language
-    take no part; a table without any gives a model that knows no language.
+    ``doc_id`` with an equal share for each language. Only their n-gram counts
+    reach Spark's driver, at most one number for each bucket and text. The
+    ``max_languages`` most frequent labels are learned, so stray labels do not
+    make the model grow. Rows without text or language take no part; a table
+    without any gives a model that knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    sizes = {r["lang"]: r["count"] for r in common.collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
@@ -144,20 +194,20 @@ def train_language_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS,
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) / 1_000_000
+    # The share is null, and no text drawn, for a language that is not learned.
     share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, sample_texts / len(languages) / sizes[k])]), F.col("lang"))
-    sample = sorted(labelled.where(draw < share).select(F.xxhash64("doc_id").alias("h"), "text", "lang").collect())
-    texts, targets = [r["text"] for r in sample], np.array([languages.index(r["lang"]) for r in sample], int)
-    held = np.arange(len(sample)) % CALIBRATION_SHARE == 0 if len(sample) >= 10 * CALIBRATION_SHARE else np.zeros(len(sample), bool)
-
-    rng = np.random.default_rng(seed)
-    order = rng.permutation(np.flatnonzero(~held))
-    lessons = [(t, targets[i]) for i in order for t in (texts[i], excerpt(texts[i], rng))]
-    w, bias = fit_weights([t for t, _ in lessons], np.array([k for _, k in lessons], int), len(languages), idf)
-    model = LanguageModel(languages, (w * idf[:, None]).astype(np.float32), bias)
-    checked = [(t, targets[i]) for i in np.flatnonzero(held) for t in (texts[i], excerpt(texts[i], rng)) if t]
-    if checked:
-        model.temperature = fit_temperature(np.array([model.logits(t) for t, _ in checked]), np.array([k for _, k in checked]))
-    return model
+    drawn = labelled.where(draw < share).select(F.xxhash64("doc_id").alias("at"), "lang", "text")
+    sample = drawn.mapInArrow(lessons, "at long, excerpt boolean, lang string, buckets array<int>, counts array<int>").toArrow()
+    sample = sample.sort_by([("at", "ascending"), ("excerpt", "ascending")])
+    number = {lang: i for i, lang in enumerate(languages)}
+    taught = [
+        Lesson(buckets.values.to_numpy(), counts.values.to_numpy(), number[lang.as_py()], at.as_py() % FOLDS)
+        for at, _, lang, buckets, counts in zip(*sample.columns)
+        if len(buckets)
+    ]
+
+    w, bias = fit_weights(taught, len(languages), idf)
+    return LanguageModel(languages, (w * idf[:, None]).astype(np.float32), bias, fit_temperature(taught, len(languages), idf))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -7,7 +7,8 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from orderlake.llm.language import BUCKETS, document_frequencies, gram_buckets, identify_languages, train_language_model
+from orderlake.llm import language
+from orderlake.llm.language import BUCKETS, document_frequencies, gram_buckets, gram_counts, identify_languages, train_language_model
 
 
 def test_held_out_accuracy(spark):
@@ -41,4 +42,26 @@ def test_document_frequencies():
     (counts,) = document_frequencies(iter([pa.record_batch({"text": ["aa", "ab", "b"]})]))
     found = dict(zip(counts.column("bucket").to_pylist(), counts.column("texts").to_pylist()))
     assert found[BUCKETS] == 3
-    assert [found[gram_buckets(c)[0]] for c in "ab"] == [2, 2]
+    assert [found[next(gram_buckets(c))[0]] for c in "ab"] == [2, 2]
+
+
+def test_long_texts_are_read_in_parts(monkeypatch):
+    """Every n-gram counts once wherever the parts are cut."""
+    text = "The quick brown fox jumps over the lazy dog. " * 9
+    buckets, counts = gram_counts(text)
+    monkeypatch.setattr(language, "PART", 7)
+    again = gram_counts(text)
+    assert buckets.tolist() == again[0].tolist() and counts.tolist() == again[1].tolist()
+    assert counts.sum() == 3 * len(text) - 3
+
+
+def test_only_unicode_letters_make_a_language(spark):
+    model = train_language_model(spark.createDataFrame([(1, "ab", "a")], "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(t,) for t in ("½ ² ①", "٣ _ 4", "é", "ʰ", "😀")], "text string")
+    assert [r.lang_pred for r in identify_languages(asked, model).collect()] == ["und", "und", "a", "a", "und"]
+
+
+def test_rare_labels_are_not_learned(spark):
+    rows = [(i, "some words", "common") for i in range(9)] + [(100 + i, "other", f"stray {i}") for i in range(50)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_languages=2)
+    assert model.languages == ["common", "stray 0"]
