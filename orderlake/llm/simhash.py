@@ -13,6 +13,7 @@ the 65,536 values of the two free bytes.
 from __future__ import annotations
 
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ SEED = 42
 FINGERPRINT_BYTES = 8
 # Each differing bit spoils one byte at most.
 SHARED_BYTES = FINGERPRINT_BYTES - MAX_BITS
+# Fingerprints that one task enters in the index.
+TASK_FINGERPRINTS = 20_000
 
 
 def fingerprint_of(text: str | None) -> int:
@@ -90,7 +93,9 @@ def near_fingerprints(distinct: DataFrame) -> DataFrame:
         sum(0xFF << 8 * byte for byte in positions) for positions in combinations(range(FINGERPRINT_BYTES), SHARED_BYTES)
     ]
     signed = [m - 2**64 if m >= 2**63 else m for m in masks]
-    entries = distinct.select(
+    # Every fingerprint becomes 28 entries, so few of them make a task's work.
+    dealt = distinct.select("fingerprint").repartition(max(1, ceil(distinct.count() / TASK_FINGERPRINTS)), "fingerprint")
+    entries = dealt.select(
         "fingerprint",
         F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("positions", "shared"),
     )
