@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import hot_keys, split_join
+
 AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*"
 
 
@@ -73,8 +75,10 @@ def match_url_lists(captures: DataFrame, changes: DataFrame) -> DataFrame:
     active = (F.col("fetched_at") >= F.col("from")) & (F.col("to").isNull() | (F.col("fetched_at") < F.col("to")))
     covered = (F.col("path") == "") | F.startswith(F.concat("url_path", F.lit("/")), F.concat("path", F.lit("/")))
     entries = validity_intervals(changes).where("host <> ''")
+    # The captures of a popular host, or of an ending such as com, are spread over many tasks.
     found = (
-        keys.join(entries.withColumnRenamed("host", "entry_host"), (F.col("host") == F.col("entry_host")) & active & covered)
+        split_join(keys, entries, "host", hot_keys(keys, "host"), "inner", spread_by="url")
+        .where(active & covered)
         .groupBy(F.col("url").alias("_url"), F.col("fetched_at").alias("_fetched_at"))
         .agg(F.array_sort(F.collect_set("list")).alias("_lists"))
     )
