@@ -1,7 +1,8 @@
 """From raw documents to training tokens in five stages.
 
 Each stage takes (spark, docs, root) and returns a table that is written and
-read back before the next one starts, so a run can resume after any stage.
+read back before the next one starts, so what a lost executor held is read
+again and not worked out again from the first stage on.
 """
 
 from __future__ import annotations
