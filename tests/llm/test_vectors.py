@@ -80,11 +80,30 @@ def test_few_links_among_many_vectors(spark):
     assert sorted(map(tuple, linked)) == pairs
 
 
-@pytest.mark.parametrize("count", [10**4, 10**6, 10**8])
-def test_trees_suffice_at_every_size(count):
-    depth, trees = vector_dedup.trees_for(count)
-    apart = 1 - (1 - np.arccos(0.95) / np.pi) ** depth
-    assert apart**trees <= 0.001
+@pytest.mark.parametrize("mean", [0.0, 0.8])
+def test_groups_in_a_crowded_space_match_all_pairs(spark, monkeypatch, mean):
+    """Clusters, copies and lone pairs, in many small sections; with a mean cosine of 0.8 all vectors lie on one side."""
+    monkeypatch.setattr(vector_dedup, "SECTION", 256)
+    monkeypatch.setattr(vector_dedup, "BLOCK", 512)
+    rng = np.random.default_rng(12)
+    centre = np.eye(48)[0]
+    loose = [at_cosine(rng, centre, mean**0.5) for _ in range(5000)]
+    rows = loose + [at_cosine(rng, v, 0.951) for v in loose[:60]]
+    for size, cosine in ((40, 0.99), (300, 0.98), (700, 0.985)):
+        rows += [at_cosine(rng, loose[size], cosine) for _ in range(size)]
+    rows += [loose[100]] * 30 + [at_cosine(rng, loose[100], 0.96)] * 30
+    x = np.array(rows, np.float32)[rng.permutation(len(rows))]
+    found = sorted(group_vectors(as_table(spark, x)).collect())
+
+    unit = x.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    label, before = np.arange(len(x)), None
+    while not np.array_equal(label, before):
+        before = label
+        label = np.array([label[row].min() for row in linked])
+    assert [r.n_links for r in found] == (linked.sum(1) - 1).tolist()
+    assert [r.component_id for r in found] == label.tolist()
 
 
 def test_nearest_recall_and_order(spark, cosines):
