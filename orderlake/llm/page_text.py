@@ -1,9 +1,11 @@
 """Main text of web pages by a recurrent block labeller.
 
 A page is a sequence of text blocks. A bidirectional LSTM reads for each block
-the names on its tag path, its hashed words and a few measures of its shape,
-and decides from the whole page whether the block belongs to the article. It
-is trained on invented pages whose main text is known.
+the names on its tag path, its hashed words, how far it stands from the part that
+holds most of the page's text, and a few measures of its shape, and decides from
+the whole page whether the block belongs to the article. It is trained on
+invented pages whose main text is known. The parts of half of them have no
+telling names, so it learns to read their structure too.
 """
 
 from __future__ import annotations
@@ -16,18 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.page_blocks import Block, page_blocks, training_page
+from orderlake.llm.page_blocks import PATH_BITS, Block, page_blocks, training_page
 
-# Buckets for names on the path and for words, and measures of shape.
-PATH_BUCKETS, WORD_BUCKETS, SHAPES = 512, 64, 4
-INPUTS = PATH_BUCKETS + 2 * WORD_BUCKETS + SHAPES
+# Buckets for words, measures of shape, and levels away from the leading part that are told apart.
+WORD_BUCKETS, SHAPES, LEVELS = 64, 5, 4
+INPUTS = PATH_BITS + 2 * WORD_BUCKETS + LEVELS + SHAPES
 HIDDEN = 16
 # Words at each end of a block that are hashed once more by themselves: menus and notices show there what they are.
 EDGE_WORDS = 12
 
 TRAINING_PAGES, BATCH, PASSES, STEP = 1500, 48, 16, 0.01
-# Blocks, padding included, that are labelled together.
-CELLS = 1 << 14
+# Blocks, padding included, that are labelled together, and most blocks of a page that are read at once.
+CELLS, PART = 1 << 14, 1 << 12
 
 
 @lru_cache(maxsize=1 << 16)
@@ -35,17 +37,18 @@ def bucket(name: str, buckets: int) -> int:
     return crc32(name.encode()) % buckets
 
 
-def features(blocks: list[Block], out: np.ndarray) -> None:
-    """Fill one row for each block."""
+def features(blocks: list[Block], out: np.ndarray, first: int = 0, total: int | None = None) -> None:
+    """Fill one row for each block; the blocks start at number ``first`` of a page's ``total``."""
+    total = total or len(blocks)
     for i, b in enumerate(blocks):
         row = out[i]
-        for name in b.path:
-            row[bucket(name, PATH_BUCKETS)] = 1
+        row[:PATH_BITS] = np.unpackbits(np.frombuffer(b.path.to_bytes(PATH_BITS // 8, "little"), np.uint8), bitorder="little")
         edges = b.text[:200].split()[:EDGE_WORDS] + (b.text[-200:].split()[-EDGE_WORDS:] if len(b.text) > 200 else [])
-        for start, words in (PATH_BUCKETS, edges), (PATH_BUCKETS + WORD_BUCKETS, b.text.split()):
+        for start, words in (PATH_BITS, edges), (PATH_BITS + WORD_BUCKETS, b.text.split()):
             found = np.bincount(np.array([bucket(word.lower(), WORD_BUCKETS) for word in words], np.int64), minlength=WORD_BUCKETS)
             row[start : start + WORD_BUCKETS] = found / max(1, len(words))
-        row[-SHAPES:] = np.log1p(len(b.text)) / 8, b.linked, i / len(blocks), 1 / len(blocks)
+        row[PATH_BITS + 2 * WORD_BUCKETS + min(b.away, LEVELS - 1)] = 1
+        row[-SHAPES:] = np.log1p(len(b.text)) / 8, b.linked, (first + i) / total, 1 / total, b.text[-1] in ".!?…。"
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -62,10 +65,11 @@ class Direction:
             np.repeat(np.array([0, 1, 0, 0], np.float32), HIDDEN),
         ]
 
-    def forward(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    def forward(self, x: np.ndarray, mask: np.ndarray, start: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """The states over time, from zero or from where an earlier part ended (``self.end``)."""
         wx, wh, bias = self.weights
         z = x @ wx + bias
-        h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
+        h, c = start or [np.zeros((x.shape[1], HIDDEN), np.float32)] * 2
         self.steps, states = [], np.empty((*x.shape[:2], HIDDEN), np.float32)
         for t in range(len(x)):
             a = z[t] + h @ wh
@@ -76,6 +80,7 @@ class Direction:
             h = o * reach * mask[t]
             self.steps.append((*before, i, f, o, g, reach))
             states[t] = h
+        self.end = h, c
         return states
 
     def backward(self, x: np.ndarray, mask: np.ndarray, error: np.ndarray) -> list[np.ndarray]:
@@ -118,10 +123,27 @@ class BlockLabeller:
     def weights(self) -> list[np.ndarray]:
         return [*self.ahead.weights, *self.back.weights, *self.out]
 
+    def long_page(self, blocks: list[Block]) -> np.ndarray:
+        """Chances of the blocks of one page of any length, read part by part in both directions."""
+        states = np.empty((len(blocks), 1, 2 * HIDDEN), np.float32)
+        parts = range(0, len(blocks), PART)
+        for direction, order, step, columns in (self.ahead, parts, 1, slice(HIDDEN)), (self.back, reversed(parts), -1, slice(HIDDEN, None)):
+            end = None
+            for first in order:
+                part = blocks[first : first + PART]
+                x = np.zeros((len(part), 1, INPUTS), np.float32)
+                features(part, x[:, 0], first, len(blocks))
+                states[first : first + PART, :, columns] = direction.forward(x[::step], np.ones((len(part), 1, 1), np.float32), end)[::step]
+                end = direction.end
+        return sigmoid(states @ self.out[0] + self.out[1])[:, 0]
+
     def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
         """Which blocks of each page are main text; pages of like length are read together."""
         found: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
+        while order and len(pages[order[-1]]) > PART:
+            longest = order.pop()
+            found[longest] = self.long_page(pages[longest]) >= 0.5
         while order:
             take = [order.pop()]
             while order and (len(take) + 1) * len(pages[take[0]]) <= CELLS:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
+from orderlake.llm import page_text
 from orderlake.llm.page_blocks import page_blocks, training_page
 from orderlake.llm.page_text import BlockLabeller, extract_main_text, padded, trained_labeller
 
@@ -29,6 +32,51 @@ def test_blocks():
     assert page_blocks("") == []
 
 
+def test_images_stand_within_a_line():
+    found = page_blocks('<p>word<img src="a.png">. un<picture><source srcset="b"><img></picture>til <video></video>end</p>')
+    assert [b.text for b in found] == ["word. until", "end"]
+
+
+STORY = [
+    "The council met on Tuesday to discuss the new bridge across the river, which has been planned for many years.",
+    "Work will begin in spring, said the mayor, and should be finished within two years if the weather allows.",
+    "Residents had asked for a footpath as well; the plan now includes one on each side.",
+]
+
+
+@pytest.mark.parametrize(
+    "names",
+    [None, ("x12", "c-body9", "q7", "z"), ("kopfzeile", "inhalt", "seitenleiste", "fusszeile"), ("css-1x2y", "css-9k", "css-77q", "css-0z"), ("menu", "content", "related", "footer")],
+)
+def test_pages_are_read_by_structure(names):
+    """A page made up for the test: its article is found whatever its parts are called."""
+    menu, main, more, foot = (f'<div class="{n}">' for n in names) if names else ["<div>"] * 4
+    page = f"""<html><head><title>Bridge</title></head><body>{menu}<a href="/">Start</a> <a href="/n">News</a> <a href="/s">Sport</a></div>
+    {main}<h1>New bridge</h1><p>{STORY[0]}</p><p>{STORY[1]}</p><img src="x.png"><p>{STORY[2]}</p></div>
+    {more}<h3>More</h3><ul><li><a href="/1">Another story</a></li><li><a href="/2">A third story</a></li></ul></div>
+    {foot}Imprint and contact</div></body></html>"""
+    blocks = page_blocks(page)
+    (found,) = trained_labeller().label([blocks])
+    assert [b.text for b, kept in zip(blocks, found) if kept] == ["New bridge", *STORY]
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, '<x "' * 250_000, "<!" * 500_000, "<div>" * 100_000 + "text", "<div>" * 50_000 + "</span></p>" * 50_000 + "text"])
+def test_broken_markup_takes_linear_time(page):
+    started = time.process_time()
+    assert len(page_blocks(page)) == 1
+    assert time.process_time() - started < 10
+
+
+def test_long_pages_are_read_in_parts(monkeypatch):
+    """The labels do not depend on where a page is cut for reading."""
+    blocks = training_page(np.random.default_rng(5))[0] * 9
+    model = trained_labeller()
+    x, mask = padded([blocks])
+    whole = model.chances(x, mask)[:, 0]
+    monkeypatch.setattr(page_text, "PART", 7)
+    assert model.long_page(blocks) == pytest.approx(whole, abs=1e-4)
+
+
 def test_every_word_counts():
     """A word in the middle of a long block changes what the labeller sees."""
     filler = "word " * 200
