@@ -2,10 +2,11 @@
 
 Known forms are assignments to a sensitive name, access keys and long hex
 runs. Beyond them, a string in a sensitive context is a secret if it does not
-compress: zstandard is primed with a dictionary of code identifiers, and the
-bytes that the string adds to the compressed text around it are compared with
-its length. Names, paths and words seen nearby cost a few bytes; keys and
-passwords cost about as many as they have characters.
+compress: zstandard is primed with a dictionary of identifiers, general ones and
+those that many of the documents share, and the bytes that the string adds to the
+compressed text around it are compared with its length. Names, paths and words
+seen nearby cost a few bytes; keys and passwords cost about as many as they have
+characters.
 """
 
 from __future__ import annotations
@@ -33,14 +34,15 @@ KINDS = ("assign", "access", "hex", "novel")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{6,}=*")
 SENSITIVE = re.compile(r"(?i)passw|pwd|secret|token|credential|private.?key|access.?key|api.?key|auth|bearer|login")
 SENSITIVE_PARTS = ("pass", "pwd", "secret", "token", "credential", "key", "auth", "bearer", "login")
-# Characters on each side that are compressed with a candidate, and before it that are searched for a sensitive word.
-SURROUNDINGS, CONTEXT = 400, 60
-# Least added bytes for each character of a candidate, and of one under SHORT characters, where a few bytes weigh more.
-NOVELTY, SHORT_NOVELTY, SHORT = 0.8, 1.0, 16
-# A short string that reads like words or a name is new to many texts, so it counts only as the value given to a sensitive word.
+# Bytes that a candidate must add: a share of its characters, and a little more, which weighs on short ones.
+NOVELTY, LEAST_BYTES = 0.8, 1.2
+# What reads like words or a name is new to many texts, so it counts only as the value given to a sensitive word.
 WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[+/_.=-])+")
 GIVEN = re.compile(rf"""(?i)(?:{SENSITIVE.pattern.removeprefix('(?i)')})[\w-]*["']?\s*[:=]\s*["']?$|\bbearer\s+$""")
 
+# Names of several words, without digits, so that no key is taken for one.
+IDENTIFIER = r"\b(?:[A-Za-z]{2,}(?:[_.-][A-Za-z]{2,})+|[a-z]{2,}(?:[A-Z][a-z]+)+)\b"
+
 # Identifiers and fragments that are common in code, settings and addresses.
 IDENTIFIERS = """
 access_token refresh_token client_id client_secret api_key secret_key private_key public_key password username
@@ -53,27 +55,38 @@ connection_string timestamp created_at updated_at deleted_at version release des
 """
 
 
+def common_identifiers(documents: DataFrame, most: int = 2000, least_documents: int = 3) -> str:
+    """The identifiers that most documents hold, the commonest last, where zstandard finds them cheapest."""
+    found = documents.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)))).alias("name"))
+    counted = found.where(F.length("name") <= 64).groupBy("name").count().where(F.col("count") >= least_documents)
+    return " ".join(r["name"] for r in reversed(counted.orderBy(F.desc("count"), "name").limit(most).collect()))
+
+
 class Novelty:
-    """Bytes that a string adds to its compressed surroundings."""
+    """Which strings are too new for their surroundings.
+
+    ``context`` characters before a string are searched for a sensitive word, and
+    ``surroundings`` characters on each side are compressed with it.
+    """
 
-    def __init__(self):
-        primed = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    def __init__(self, identifiers: str = "", context: int = 60, surroundings: int = 400):
+        primed = zstandard.ZstdCompressionDict((IDENTIFIERS + identifiers).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=6, dict_data=primed, write_content_size=False)
+        self.context, self.surroundings = context, surroundings
 
     def added_bytes(self, text: str, start: int, end: int) -> int:
-        around = (text[max(0, start - SURROUNDINGS) : start] + text[end : end + SURROUNDINGS]).encode()
+        """Bytes that a string adds to its compressed surroundings."""
+        around = (text[max(0, start - self.surroundings) : start] + text[end : end + self.surroundings]).encode()
         return len(self._compressor.compress(around + text[start:end].encode())) - len(self._compressor.compress(around))
 
-
-def is_novel(text: str, start: int, end: int, novelty: Novelty) -> bool:
-    """Whether a string after a sensitive word is too new for its surroundings."""
-    before, string = text[max(0, start - CONTEXT) : start], text[start:end]
-    if not re.search("[A-Za-z]", string) or not SENSITIVE.search(before):
-        return False
-    short = end - start < SHORT
-    if short and WORDS.fullmatch(string) and (SENSITIVE.search(string) or not GIVEN.search(before)):
-        return False
-    return novelty.added_bytes(text, start, end) >= (SHORT_NOVELTY if short else NOVELTY) * (end - start)
+    def is_secret(self, text: str, start: int, end: int) -> bool:
+        """Whether the string stands after a sensitive word and does not compress."""
+        before, string = text[max(0, start - self.context) : start], text[start:end]
+        if not re.search("[A-Za-z]", string) or not SENSITIVE.search(before):
+            return False
+        if WORDS.fullmatch(string) and (SENSITIVE.search(string) or not GIVEN.search(before)):
+            return False
+        return self.added_bytes(text, start, end) >= NOVELTY * (end - start) + LEAST_BYTES
 
 
 def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
@@ -86,10 +99,14 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
         spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX_RUN.finditer(text)]
     if any(part in lowered for part in SENSITIVE_PARTS):
-        known = sorted((s, e) for s, _, e in spans)
+        # Known spans and candidates come in order, so one pass tells which of them overlap.
+        known, at, reached = sorted((s, e) for s, _, e in spans), 0, 0
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            if not any(s < end and start < e for s, e in known) and is_novel(text, start, end, novelty):
+            while at < len(known) and known[at][0] < end:
+                reached = max(reached, known[at][1])
+                at += 1
+            if reached <= start and novelty.is_secret(text, start, end):
                 spans.append((start, 3, end))
     return sorted(spans)
 
@@ -97,25 +114,25 @@ def find_secrets(text: str, novelty: Novelty) -> list[tuple[int, int, str]]:
 SPANS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 
 
-@F.arrow_udf(SPANS)
-def secret_spans(texts: pa.Array) -> pa.Array:
-    """All secret spans of each text."""
-    novelty = Novelty()
-    found = [
-        [{"kind": KINDS[k], "start": s, "end": e} for s, k, e in find_secrets(t or "", novelty)] for t in texts.to_pylist()
-    ]
-    return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
-
-
-def scan_secrets(documents: DataFrame) -> DataFrame:
+def scan_secrets(documents: DataFrame, context: int = 60, surroundings: int = 400) -> DataFrame:
     """Add ``secrets``, an array of (``kind``, ``start``, ``end``), to every document.
 
     The whole ``text`` is searched; positions count characters, ``end`` is
     exclusive, and spans come in the order of start and kind. Kinds are
     ``assign``, ``access`` and ``hex`` for the known forms and ``novel`` for
-    incompressible strings in a sensitive context that none of them covers. A
-    null or empty text has no secrets. All other columns are kept; an earlier
-    ``secrets`` column is replaced. An empty table gives an empty one.
+    incompressible strings that none of them covers, at most ``context``
+    characters after a sensitive word; ``surroundings`` characters on each side
+    tell what is new. A null or empty text has no secrets. All other columns are
+    kept; an earlier ``secrets`` column is replaced. An empty table gives an
+    empty one.
     """
+    identifiers = common_identifiers(documents)
+
+    @F.arrow_udf(SPANS)
+    def secret_spans(texts: pa.Array) -> pa.Array:
+        novelty = Novelty(identifiers, context, surroundings)
+        found = ([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in find_secrets(t.as_py() or "", novelty)] for t in texts)
+        return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+
     kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() != "secrets"]
     return documents.select(*kept, secret_spans("text").alias("secrets"))
