@@ -8,10 +8,15 @@ finer ones, so nothing is hashed again). A vector that has entered the windows
 of enough directions is close to the query with high probability; only such
 vectors are compared with it exactly.
 
+How many vectors must be verified depends on the data, so some queries are first
+compared with a block of vectors completely: the search then verifies as many as
+it took to find their neighbours.
+
 The collection is cut into blocks, each with its own sorted arrays, so a task
 holds one block of the index and one block of queries whatever the size of the
 collection. Each block gives the best it holds, and the best of these are the
-answer.
+answer. The more blocks there are, the fewer of the neighbours lie in each, and
+the fewer vectors need to be verified.
 """
 
 from __future__ import annotations
@@ -27,10 +32,11 @@ from orderlake.llm.tables import stored
 DIRECTIONS, COLLISION_SHARE = 128, 0.6
 # First half-width of the windows for unit vectors, in standard deviations of a projection, and its growth.
 FIRST_WIDTH, GROWTH = 0.25, 1.2
-# Of a block's vectors, this share (beside the wanted number) is verified before the search may stop.
-VERIFIED_SHARE = 0.05
+# Shares of a block's vectors (beside the wanted number) that may be verified before the search stops,
+# queries that choose among them, and the share of their neighbours that must be found.
+VERIFIED_SHARES, TRIED, FOUND_SHARE = (0.01, 0.02, 0.05, 0.1, 0.2, 0.4, 1.0), 64, 0.96
 # Vectors of a block of the index, and queries of a block of queries.
-INDEX_BLOCK, QUERY_BLOCK = 8192, 1024
+INDEX_BLOCK, QUERY_BLOCK = 8192, 8192
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -67,10 +73,10 @@ class ProjectionIndex:
     def project(self, rows: np.ndarray) -> np.ndarray:
         return rows / np.sqrt((rows * rows).sum(1))[:, None] @ self.directions
 
-    def candidates(self, at: np.ndarray, wanted: int) -> np.ndarray:
-        """Rows that share enough windows with a query projected to ``at``."""
+    def candidates(self, at: np.ndarray, wanted: int, share: float) -> np.ndarray:
+        """Rows that share enough windows with a query projected to ``at``: those wanted and a share of all."""
         n = len(self.rows)
-        enough = min(n, wanted + int(VERIFIED_SHARE * n))
+        enough = min(n, wanted + int(share * n))
         needed = int(np.ceil(COLLISION_SHARE * DIRECTIONS))
         count = np.zeros(n, np.int32)
         # A projection of a unit vector has standard deviation 1.
@@ -88,12 +94,25 @@ class ProjectionIndex:
             width *= GROWTH
 
 
+def share_to_verify(vectors: np.ndarray, queries: np.ndarray, k: int) -> float:
+    """The least share with which a search among the vectors finds the ``k`` nearest of nearly all queries."""
+    index = ProjectionIndex(vectors)
+    exact = [cosines(vectors, q) for q in queries]
+    # As near as the last one wanted: equal vectors stand in for each other.
+    least = [np.sort(c)[-min(k, len(c))] for c in exact]
+    for share in VERIFIED_SHARES:
+        found = [min(k, int((c[index.candidates(at, k, share)] >= x).sum())) for c, x, at in zip(exact, least, index.project(queries))]
+        if sum(found) >= FOUND_SHARE * len(queries) * min(k, len(vectors)):
+            return share
+    return VERIFIED_SHARES[-1]
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors found nearest to each query by cosine.
 
     Both tables have an integer ``vec_id`` and a numeric array ``embedding``,
-    all of one length; other columns are ignored. A vector is no neighbour of
-    the query with its own ``vec_id``. Returns ``query_id``, ``rank`` from 1,
+    all of one length; other columns are ignored. At least about nine in ten of
+    the true neighbours are found. A vector is no neighbour of the query with its own ``vec_id``. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the cosine in double precision; nearest first,
     equal scores by the smaller ``vec_id``. With fewer than ``k`` candidates all
     are returned. Vectors that are null or zero, or hold null or non-finite
@@ -104,6 +123,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     asked = stored(unit_vectors(queries).dropDuplicates(["vec_id"]), "queries")
     blocks = max(1, -(-indexed.count() // INDEX_BLOCK))
     query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
+    drawn = [df.orderBy(F.xxhash64(F.lit(1), "vec_id")).limit(most).select("vector").toArrow().column(0) for df, most in ((indexed, INDEX_BLOCK), (asked, TRIED))]
+    # A query takes part in its own trial, which adds one neighbour that is found in any case.
+    share = share_to_verify(*map(matrix, drawn), 1 + -(-k // blocks)) if all(map(len, drawn)) else 1.0
 
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
@@ -112,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
             asked = matrix(queries.column("vector"))
             for query_id, query, at in zip(queries.column("vec_id").to_pylist(), asked, block.project(asked)):
                 # One more, since the query itself may be in the block.
-                found = block.candidates(at, k + 1)
+                found = block.candidates(at, k + 1, share)
                 found = found[ids[found] != query_id]
                 score = cosines(block.rows[found], query)
                 best = np.lexsort((ids[found], -score))[:k]
@@ -122,7 +144,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         return pa.table(out, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
     # Every block of queries meets every block of the index once.
-    block, query_block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks))
+    # The numbers are integers on both sides, since Spark deals an integer and an equal long to different tasks.
+    block, query_block = (F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (blocks, query_blocks))
     index_side = indexed.select(block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), "*")
     query_side = asked.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), query_block.alias("query_block"), "*")
     found = (

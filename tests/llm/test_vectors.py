@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from orderlake.llm import vector_dedup
+from orderlake.llm import nearest, vector_dedup
 from orderlake.llm.nearest import nearest_neighbours
 from orderlake.llm.vector_dedup import group_vectors
 
@@ -123,6 +123,31 @@ def test_nearest_recall_and_order(spark, cosines):
     assert hits >= 0.9 * 5 * len(found)
 
 
+@pytest.mark.parametrize("length, blocks", [(64, 1), (256, 1), (64, 6)])
+def test_nearest_recall_in_random_space(spark, monkeypatch, length, blocks):
+    """Random vectors have no near ones, which is the hardest case for a hash."""
+    monkeypatch.setattr(nearest, "INDEX_BLOCK", 6000 // blocks)
+    x = np.random.default_rng(3).standard_normal((6000, length)).astype(np.float32)
+    df = as_table(spark, x)
+    found = nearest_neighbours(df, df.where("vec_id % 60 = 0")).select("query_id", "vec_id").collect()
+    unit = x.astype(np.float64) / np.linalg.norm(x, axis=1)[:, None]
+    hits = 0
+    for q in range(0, len(x), 60):
+        near = unit @ unit[q]
+        near[q] = -2
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(-near)[:5].tolist()))
+    assert hits >= 0.9 * 5 * 100
+
+
+def test_fewer_vectors_are_verified_where_neighbours_are_near():
+    rng = np.random.default_rng(4)
+    loose = rng.standard_normal((4000, 64))
+    near = np.repeat(loose[:400], 10, 0) + 0.3 * rng.standard_normal((4000, 64))
+    share = lambda x, k: nearest.share_to_verify(x, x[::80], k)
+    assert share(near, 5) <= 0.02 < share(loose, 5)
+    assert share(loose, 2) <= share(loose, 5)
+
+
 def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0], "x"), (2, [1.0, 0.0], "x"), (2, [1.0, 0.0], "x"), (3, [0.0, 1.0], "x")], SCHEMA)
     assert [(r.rank, r.vec_id, r.score) for r in nearest_neighbours(df, df.where("vec_id = 3")).orderBy("rank").collect()] == [(1, 1, 0.0), (2, 2, 0.0)]
