@@ -24,22 +24,32 @@ MIN_LANGUAGE_SCORE = 0.4
 MIX_SHARE = 0.8
 
 
-def as_documents(df: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the length brought up to date."""
-    columns = [F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns]
-    return df.select(*columns)
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that an operator uses, and all others packed in one, so that none clashes with a column it adds."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("_others"))
+
+
+def as_documents(df: DataFrame, docs: DataFrame, new_texts: bool = False) -> DataFrame:
+    """The columns of ``docs`` from rows that were :func:`set_aside`; new texts get their length."""
+    used = df.columns
+    columns = {c: F.col(c) if c in used else F.col(f"_others.`{c}`") for c in docs.columns}
+    if new_texts and "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast("long")
+    return df.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without words or without a clear language."""
     model = train_language_model(docs.where(~queries.held_out()))
-    found = identify_languages(docs, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    found = identify_languages(set_aside(docs, "text"), model)
+    clear = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return as_documents(found.where(clear).select("text", "_others"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep a repeated line only in the first document that holds it."""
-    return as_documents(deduplicate_lines(docs), docs)
+    changed = deduplicate_lines(set_aside(docs, "doc_id", "text")).select("doc_id", "text", "_others")
+    return as_documents(changed, docs, new_texts=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -49,8 +59,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Choose documents so that lengths, languages and sources get their weights."""
-    mixed = mix_sources(docs, queries.length_domain(), queries.length_weights(spark), share=MIX_SHARE, max_epochs=1)
-    return mixed.select(*docs.columns)
+    used = "doc_id", "text", "lang", "source"
+    mixed = mix_sources(set_aside(docs, *used), queries.length_domain(), queries.length_weights(spark), share=MIX_SHARE, max_epochs=1)
+    return as_documents(mixed.select(*used, "_others"), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
