@@ -21,6 +21,8 @@ the fewer vectors need to be verified.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.tables import stored
 
 # Random directions, and the share of them in whose windows a vector must lie to be verified.
-DIRECTIONS, COLLISION_SHARE = 128, 0.6
+DIRECTIONS, COLLISION_SHARE = 32, 0.6
 # First half-width of the windows for unit vectors, in standard deviations of a projection, and its growth.
 FIRST_WIDTH, GROWTH = 0.25, 1.2
 # Shares of a block's vectors (beside the wanted number) that may be verified before the search stops,
@@ -55,16 +57,17 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64, copy=False)
 
 
-def cosines(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+def cosines(rows: np.ndarray, query: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
     """Cosine of each row with the query; equal rows get equal values wherever they stand."""
-    return (rows * query).sum(1) / (np.sqrt((rows * rows).sum(1)) * np.sqrt((query * query).sum()))
+    lengths = np.sqrt((rows * rows).sum(1)) if lengths is None else lengths
+    return (rows * query).sum(1) / (lengths * np.sqrt((query * query).sum()))
 
 
 class ProjectionIndex:
     """Sorted projections of one block of vectors."""
 
     def __init__(self, rows: np.ndarray, seed: int = 5):
-        self.rows = rows
+        self.rows, self.lengths = rows, np.sqrt((rows * rows).sum(1))
         self.directions = np.random.default_rng(seed).standard_normal((rows.shape[1], DIRECTIONS))
         projected = self.project(rows)
         self.order = projected.argsort(0).T.copy()
@@ -73,38 +76,49 @@ class ProjectionIndex:
     def project(self, rows: np.ndarray) -> np.ndarray:
         return rows / np.sqrt((rows * rows).sum(1))[:, None] @ self.directions
 
-    def candidates(self, at: np.ndarray, wanted: int, share: float) -> np.ndarray:
-        """Rows that share enough windows with a query projected to ``at``: those wanted and a share of all."""
+    def windows(self, at: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows around projected queries begin and end in every sorted array."""
+        low = np.array([np.searchsorted(s, x) for s, x in zip(self.sorted, at.T - width)])
+        high = np.array([np.searchsorted(s, x, "right") for s, x in zip(self.sorted, at.T + width)])
+        return low.T, high.T
+
+    def candidates(self, at: np.ndarray, wanted: int, share: float, width: float = FIRST_WIDTH) -> Iterator[tuple[np.ndarray, float]]:
+        """For each query projected to ``at``, the rows that share enough windows with it, and the half-width that it took.
+
+        The windows start at ``width`` and widen until they hold those wanted and
+        a share of all.
+        """
         n = len(self.rows)
         enough = min(n, wanted + int(share * n))
         needed = int(np.ceil(COLLISION_SHARE * DIRECTIONS))
-        count = np.zeros(n, np.int32)
-        # A projection of a unit vector has standard deviation 1.
-        width = FIRST_WIDTH
-        low = high = np.array([np.searchsorted(s, x) for s, x in zip(self.sorted, at)])
-        while True:
-            wider_low = np.array([np.searchsorted(s, x) for s, x in zip(self.sorted, at - width)])
-            wider_high = np.array([np.searchsorted(s, x, "right") for s, x in zip(self.sorted, at + width)])
-            entered = [o[a:b] for o, a, b in zip(self.order, wider_low, low)] + [o[a:b] for o, a, b in zip(self.order, high, wider_high)]
-            count += np.bincount(np.concatenate(entered), minlength=n).astype(np.int32)
-            low, high = np.minimum(wider_low, low), np.maximum(wider_high, high)
-            found = np.flatnonzero(count >= needed)
-            if len(found) >= enough:
-                return found
-            width *= GROWTH
-
-
-def share_to_verify(vectors: np.ndarray, queries: np.ndarray, k: int) -> float:
-    """The least share with which a search among the vectors finds the ``k`` nearest of nearly all queries."""
+        for query, low, high in zip(at, *self.windows(at, width)):
+            # A projection of a unit vector has standard deviation 1.
+            reached = width
+            count = np.bincount(np.concatenate([o[a:b] for o, a, b in zip(self.order, low, high)]), minlength=n)
+            while np.count_nonzero(count >= needed) < enough:
+                reached *= GROWTH
+                (wider_low,), (wider_high,) = self.windows(query[None], reached)
+                entered = [o[a:b] for o, a, b in zip(self.order, wider_low, low)] + [o[a:b] for o, a, b in zip(self.order, high, wider_high)]
+                count += np.bincount(np.concatenate(entered), minlength=n)
+                low, high = wider_low, wider_high
+            yield np.flatnonzero(count >= needed), reached
+
+
+def share_to_verify(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[float, float]:
+    """The least share with which a search among the vectors finds the ``k`` nearest of nearly all queries.
+
+    Also returns a half-width that the windows of few queries exceed from the start.
+    """
     index = ProjectionIndex(vectors)
     exact = [cosines(vectors, q) for q in queries]
     # As near as the last one wanted: equal vectors stand in for each other.
     least = [np.sort(c)[-min(k, len(c))] for c in exact]
     for share in VERIFIED_SHARES:
-        found = [min(k, int((c[index.candidates(at, k, share)] >= x).sum())) for c, x, at in zip(exact, least, index.project(queries))]
+        rows, widths = zip(*index.candidates(index.project(queries), k, share))
+        found = [min(k, int((c[r] >= x).sum())) for c, x, r in zip(exact, least, rows)]
         if sum(found) >= FOUND_SHARE * len(queries) * min(k, len(vectors)):
-            return share
-    return VERIFIED_SHARES[-1]
+            break
+    return share, float(np.quantile(widths, 0.1))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -125,18 +139,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     drawn = [df.orderBy(F.xxhash64(F.lit(1), "vec_id")).limit(most).select("vector").toArrow().column(0) for df, most in ((indexed, INDEX_BLOCK), (asked, TRIED))]
     # A query takes part in its own trial, which adds one neighbour that is found in any case.
-    share = share_to_verify(*map(matrix, drawn), 1 + -(-k // blocks)) if all(map(len, drawn)) else 1.0
+    share, width = share_to_verify(*map(matrix, drawn), 1 + -(-k // blocks)) if all(map(len, drawn)) else (1.0, FIRST_WIDTH)
 
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
         if len(index) and len(queries):
             ids, block = index.column("vec_id").to_numpy(), ProjectionIndex(matrix(index.column("vector")))
             asked = matrix(queries.column("vector"))
-            for query_id, query, at in zip(queries.column("vec_id").to_pylist(), asked, block.project(asked)):
-                # One more, since the query itself may be in the block.
-                found = block.candidates(at, k + 1, share)
+            # One more, since the query itself may be in the block.
+            searched = block.candidates(block.project(asked), k + 1, share, width)
+            for query_id, query, (found, _) in zip(queries.column("vec_id").to_pylist(), asked, searched):
                 found = found[ids[found] != query_id]
-                score = cosines(block.rows[found], query)
+                score = cosines(block.rows[found], query, block.lengths[found])
                 best = np.lexsort((ids[found], -score))[:k]
                 out["query_id"] += [query_id] * len(best)
                 out["vec_id"] += ids[found][best].tolist()

@@ -143,7 +143,7 @@ def test_fewer_vectors_are_verified_where_neighbours_are_near():
     rng = np.random.default_rng(4)
     loose = rng.standard_normal((4000, 64))
     near = np.repeat(loose[:400], 10, 0) + 0.3 * rng.standard_normal((4000, 64))
-    share = lambda x, k: nearest.share_to_verify(x, x[::80], k)
+    share = lambda x, k: nearest.share_to_verify(x, x[::80], k)[0]
     assert share(near, 5) <= 0.02 < share(loose, 5)
     assert share(loose, 2) <= share(loose, 5)
 
