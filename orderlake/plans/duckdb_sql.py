@@ -506,3 +506,22 @@ SELECT zip AS customer_zip_code_prefix, n AS n_customers, count(*) FILTER (WHERE
        min(km) FILTER (WHERE km <= 50) AS nearest_km
 FROM pairs GROUP BY 1, 2
 """
+
+CUSTOMER_ADDRESS_HISTORY_SQL = STAR_CTES + f"""
+, placed AS (
+  SELECT c.customer_unique_id AS person, {_ts('o.order_purchase_timestamp')} AS t, o.order_id,
+         c.customer_zip_code_prefix AS zip, c.customer_city AS city, c.customer_state AS state
+  FROM (SELECT DISTINCT order_id, customer_id, order_purchase_timestamp FROM purchase_orders) o
+  JOIN dim_customers c ON o.customer_id = c.customer_id
+), one AS (
+  SELECT * FROM placed WHERE t IS NOT NULL QUALIFY row_number() OVER (PARTITION BY person, t ORDER BY order_id DESC) = 1
+), flagged AS (
+  SELECT *, CASE WHEN lag(t) OVER w IS NOT NULL AND lag(zip) OVER w IS NOT DISTINCT FROM zip
+                  AND lag(state) OVER w IS NOT DISTINCT FROM state THEN 0 ELSE 1 END AS starts
+  FROM one WINDOW w AS (PARTITION BY person ORDER BY t)
+), runs AS (SELECT *, sum(starts) OVER (PARTITION BY person ORDER BY t) AS run FROM flagged)
+SELECT person AS customer_unique_id, min(t) AS valid_from, lead(min(t)) OVER (PARTITION BY person ORDER BY run) AS valid_to,
+       arg_min(struct_pack(v := zip), t).v AS customer_zip_code_prefix, arg_min(struct_pack(v := city), t).v AS customer_city,
+       arg_min(struct_pack(v := state), t).v AS customer_state, count(*) AS n_orders
+FROM runs GROUP BY person, run
+"""

@@ -487,6 +487,12 @@ def previous_prices(spark: SparkSession, root: str) -> DataFrame:
     return timelines.previous_prices(cat["order_items"], cat["purchase_orders"])
 
 
+def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
+    """Where each person lived when, from the addresses of their orders."""
+    cat = load_catalog(spark, root, ("purchase_orders", "customers"))
+    return timelines.address_history(cat["purchase_orders"], cat["customers"])
+
+
 def orders_in_transit(spark: SparkSession, root: str) -> DataFrame:
     """How many orders are on their way to customers at every moment."""
     return timelines.orders_in_transit(read_source(spark, root, "purchase_orders", with_order=False))

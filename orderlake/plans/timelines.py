@@ -1,4 +1,4 @@
-"""Questions about what came before or after: earlier prices, orders under way, purchase funnels.
+"""Questions about what came before or after: earlier prices, addresses, orders under way, purchase funnels.
 
 Each follows one order of time over tables of any size, see
 :mod:`orderlake.operators.slices`.
@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import nan_to_null, parse_timestamp
+from orderlake.operators.dedup import keep_first
+from orderlake.operators.joins import hot_keys, split_join
 from orderlake.operators.slices import epoch_micros, with_latest_before, with_running_total
 from orderlake.plans.star import DELIVERED_TIME, PURCHASE_TIME
+from orderlake.sources.catalog import FILE_ORDER
 
 CARRIER_TIME = "order_delivered_carrier_date"
 FUNNEL_HOURS = 24
@@ -58,6 +61,34 @@ def orders_in_transit(orders: DataFrame) -> DataFrame:
     return with_running_total(moments, "moment", "change", "n_in_transit").drop("change")
 
 
+def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The periods in which each person ordered from one address, without gaps or overlaps.
+
+    An address is a zip prefix and a state; the city is that of the period's
+    first order. A period ends when the next one starts; the last one is open.
+    Orders without a known customer or a purchase time are left out, and of a
+    person's orders at the same time the one with the greatest id counts.
+    """
+    address = ("customer_zip_code_prefix", "customer_city", "customer_state")
+    persons = keep_first(customers.select("customer_id", "customer_unique_id", *address, FILE_ORDER), "customer_id").drop(FILE_ORDER)
+    bought = orders.select("order_id", "customer_id", parse_timestamp(PURCHASE_TIME).alias("time")).where("time is not null").distinct()
+    placed = split_join(bought, persons, "customer_id", hot_keys(orders, "customer_id"), "inner", "order_id")
+    stays = placed.groupBy("customer_unique_id", "time").agg(F.max(F.struct("order_id", *address)).alias("order"))
+    stays = stays.select("customer_unique_id", "time", epoch_micros("time").alias("at"), *[F.col(f"order.{c}") for c in address])
+
+    here = F.struct("customer_zip_code_prefix", "customer_state")
+    moved = with_latest_before(stays, "customer_unique_id", "at", here, "before").withColumn("moved", ~F.col("before").eqNullSafe(here))
+    period = F.when(F.col("moved"), F.col("at"))
+    periods = (
+        with_latest_before(moved.drop("before"), "customer_unique_id", "at", period, "since")
+        .groupBy("customer_unique_id", (-F.coalesce(period, "since")).alias("ahead"))
+        .agg(F.max(F.when(F.col("moved"), F.struct("time", *address))).alias("first"), F.count(F.lit(1)).alias("n_orders"))
+    )
+    return with_latest_before(periods, "customer_unique_id", "ahead", F.col("first.time"), "valid_to").select(
+        "customer_unique_id", F.col("first.time").alias("valid_from"), "valid_to", *[F.col(f"first.{c}") for c in address], "n_orders"
+    )
+
+
 def purchase_funnel(events: DataFrame, hours: int = FUNNEL_HOURS) -> DataFrame:
     """Views per day, and those followed by a click and then a purchase of the same user within ``hours``.
 

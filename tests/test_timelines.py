@@ -79,3 +79,15 @@ def test_funnel_of_a_very_active_user_equals_a_loop(spark):
             day = expected.setdefault(at.date(), [0, 0, 0])
             day[0], day[1], day[2] = day[0] + 1, day[1] + bool(clicks), day[2] + bought
     assert {r.day: [r.n_views, r.n_clicked, r.n_purchased] for r in timelines.purchase_funnel(df).collect()} == expected
+
+
+def test_someone_who_moves_back_gets_a_new_period(spark):
+    homes = [("c1", "p", 1, "Rio", "RJ"), ("c2", "p", 1, "RIO", "RJ"), ("c3", "p", None, "X", "SP"), ("c4", "p", 1, "Rio", "RJ"), ("c5", "q", 2, "Y", None)]
+    customers = spark.createDataFrame([(*h, i) for i, h in enumerate(homes)], "customer_id string, customer_unique_id string, customer_zip_code_prefix long, customer_city string, customer_state string, _file_order int")
+    sold = [("c1", 1), ("c2", 2), ("c3", 3), ("c3", 4), ("c4", 5), ("c5", 1), (None, 1), ("c9", 1)]
+    orders = [(f"o{i}", c, f"2021-01-0{day} 00:00:00") for i, (c, day) in enumerate(sold)] + [("o0", "c1", "2021-01-01 00:00:00"), ("a", "c3", "2021-01-05 00:00:00"), ("b", "c1", "n/a")]
+    found = timelines.address_history(spark.createDataFrame(orders, "order_id string, customer_id string, order_purchase_timestamp string"), customers)
+    day = lambda t: t and t.day
+    assert sorted((r.customer_unique_id, day(r.valid_from), day(r.valid_to), r.customer_city, r.n_orders) for r in found.collect()) == [
+        ("p", 1, 3, "Rio", 2), ("p", 3, 5, "X", 2), ("p", 5, None, "Rio", 1), ("q", 1, None, "Y", 1)
+    ]
