@@ -525,3 +525,24 @@ SELECT person AS customer_unique_id, min(t) AS valid_from, lead(min(t)) OVER (PA
        arg_min(struct_pack(v := state), t).v AS customer_state, count(*) AS n_orders
 FROM runs GROUP BY person, run
 """
+
+SELLER_PAYOUTS_SQL = f"""
+WITH paid AS (
+  SELECT order_id, sum({_cents('payment_value')})::HUGEINT AS total FROM (SELECT DISTINCT * FROM order_pymts) GROUP BY 1
+), weighed AS (
+  SELECT i.*, coalesce(total, 0) AS total, greatest({_cents('price')} + {_cents('freight_value')}, 0)::HUGEINT AS w
+  FROM (SELECT DISTINCT * FROM order_items) i LEFT JOIN paid USING (order_id)
+), fair AS (
+  SELECT * EXCLUDE (w), CASE WHEN sum(w) OVER (PARTITION BY order_id) > 0 THEN w ELSE 1 END::HUGEINT AS w FROM weighed
+), parts AS (
+  SELECT *, (total * w) // (sum(w) OVER o)::HUGEINT AS share, (total * w) % (sum(w) OVER o)::HUGEINT AS cut
+  FROM fair WINDOW o AS (PARTITION BY order_id)
+), shares AS (
+  SELECT *, share + CASE WHEN row_number() OVER (PARTITION BY order_id ORDER BY cut DESC, order_item_id)
+                           <= total - sum(share) OVER (PARTITION BY order_id) THEN 1 ELSE 0 END AS cents
+  FROM parts
+)
+SELECT seller_id, coalesce(strftime(t, '%Y-%m'), 'NaT') AS year_month, count(*) AS n_items, (sum(cents) / 100.0)::DOUBLE AS paid
+FROM shares LEFT JOIN (SELECT DISTINCT order_id, {_ts('order_purchase_timestamp')} AS t FROM purchase_orders) USING (order_id)
+GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import (
+    MISSING_MONTH,
     coerce_timestamps,
     elapsed_days,
     exact_money,
@@ -19,6 +20,7 @@ from orderlake.functions.columns import (
     money_sum,
     month_label,
     nan_to_null,
+    parse_timestamp,
 )
 from orderlake.operators.dedup import distinct_rows, of_distinct_rows
 from orderlake.operators.joins import hot_keys, split_join
@@ -217,3 +219,37 @@ def shipping_lanes(
         )
         .orderBy("seller_state", "customer_state")
     )
+
+
+def seller_payouts(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """What customers paid for each seller's items per purchase month, to the cent.
+
+    An order's payments are shared over its items in proportion to price plus
+    freight, or equally if all of these are 0. Shares are rounded down, and the
+    cents left over go one each to the items that lost most by it, the lower item
+    number first. So the sum over all sellers is what was paid for orders with
+    items. Exact repeats count once; unpaid items are counted with 0.
+    """
+    cents = lambda money: (F.round(F.coalesce(exact_money(money), F.lit(0)), 2) * 100).cast("decimal(18,0)")
+    zero = F.lit(0).cast("decimal(18,0)")
+    paid = of_distinct_rows(payments, "order_id", "payment_value").groupBy("order_id").agg(F.sum(cents("payment_value")).cast("decimal(18,0)").alias("total"))
+    months = orders.select("order_id", month_label(parse_timestamp(PURCHASE_TIME)).alias("year_month")).distinct()
+    order = Window.partitionBy("order_id")
+    shared = (
+        of_distinct_rows(items, "order_id", "order_item_id", "seller_id", "price", "freight_value")
+        .join(paid, "order_id", "left")
+        .withColumn("weight", F.greatest(cents("price") + cents("freight_value"), zero).cast("decimal(18,0)"))
+        .withColumn("weight", F.when(F.sum("weight").over(order) > 0, F.col("weight")).otherwise(1).cast("decimal(18,0)"))
+        .withColumn("weights", F.sum("weight").over(order).cast("decimal(18,0)"))
+        .withColumn("part", F.coalesce("total", zero) * F.col("weight"))
+        .withColumn("cut", F.pmod("part", "weights"))
+        .withColumn("share", ((F.col("part") - F.col("cut")) / F.col("weights")).cast("decimal(18,0)"))
+        .withColumn("left", F.coalesce("total", zero) - F.sum("share").over(order))
+        .withColumn("place", F.row_number().over(order.orderBy(F.desc("cut"), "order_item_id")))
+    )
+    share = F.col("share") + F.when(F.col("place") <= F.col("left"), 1).otherwise(0)
+    return (
+        shared.join(months, "order_id", "left")
+        .groupBy("seller_id", F.coalesce("year_month", F.lit(MISSING_MONTH)).alias("year_month"))
+        .agg(F.count(F.lit(1)).alias("n_items"), (F.sum(share) / 100).cast("double").alias("paid"))
+    )

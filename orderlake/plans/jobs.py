@@ -478,6 +478,12 @@ def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
     return insights.shipping_lanes(cat["order_items"], cat["purchase_orders"], cat["customers"], cat["sellers"], cat["geoloc"])
 
 
+def seller_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """What customers paid for each seller's items per month, to the cent."""
+    cat = load_catalog(spark, root, ("order_items", "order_pymts", "purchase_orders"), with_order=False)
+    return insights.seller_payouts(*cat.values())
+
+
 # What came before and after ---------------------------------------------------
 
 

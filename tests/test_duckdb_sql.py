@@ -60,6 +60,7 @@ CASES = [
     ("reviews_with_month", jobs.reviews_with_month, ref.REVIEWS_WITH_MONTH_SQL, False),
     ("previous_prices", jobs.previous_prices, ref.PREVIOUS_PRICES_SQL, False),
     ("customer_address_history", jobs.customer_address_history, ref.CUSTOMER_ADDRESS_HISTORY_SQL, False),
+    ("seller_payouts", jobs.seller_payouts, ref.SELLER_PAYOUTS_SQL, False),
     ("orders_in_transit", jobs.orders_in_transit, ref.ORDERS_IN_TRANSIT_SQL, False),
     ("purchase_funnel", jobs.purchase_funnel, ref.PURCHASE_FUNNEL_SQL, True),
     ("buyer_subtotals", jobs.buyer_subtotals, ref.BUYER_SUBTOTALS_SQL, False),

@@ -136,3 +136,15 @@ def test_a_hot_key_join_reads_the_big_side_once(spark):
     joined = split_join(big, small, "k", ["hot"], spread_by="id")
     assert joined._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
     assert sorted(r["v"] for r in joined.where("v is not null").collect()) == [1] * 1000 + [2]
+
+
+def test_payouts_add_up_to_the_cent(spark, orders):
+    """Three equal items share 10.00; free items share equally; unpaid items count with 0."""
+    items = spark.createDataFrame(
+        [("o1", 1, "a", 5.0, 0.0), ("o1", 2, "b", 5.0, None), ("o1", 3, "b", 4.0, 1.0), ("o1", 3, "b", 4.0, 1.0), ("o2", 1, "a", NAN, 0.0), ("o2", 2, "b", 0.0, 0.0), ("o8", 1, "a", 9.0, 1.0)],
+        "order_id string, order_item_id long, seller_id string, price double, freight_value double",
+    )
+    paid = spark.createDataFrame([("o1", 1, 7.5), ("o1", 2, 2.5), ("o1", 2, 2.5), ("o2", 1, 0.05), ("o9", 1, 99.0)], "order_id string, payment_sequential long, payment_value double")
+    assert sorted(rows(insights.seller_payouts(items, paid, orders))) == [
+        ("a", "2021-01", 1, 3.34), ("a", "2021-03", 1, 0.03), ("a", "NaT", 1, 0.0), ("b", "2021-01", 2, 6.66), ("b", "2021-03", 1, 0.02)
+    ]
