@@ -7,6 +7,9 @@ again and not worked out again from the first stage on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,23 @@ MIN_LANGUAGE_SCORE = 0.4
 MIX_SHARE = 0.8
 
 
+# Documents handed to Python at once. Ten thousand whole texts, Spark's default, take up much of an executor's memory.
+BATCH_DOCUMENTS = 1000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage with the session set to hand few documents to Python at once."""
+
+    @wraps(stage)
+    def set_up(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_DOCUMENTS))
+        return stage(spark, docs, root)
+
+    return set_up
+
+
 def set_aside(docs: DataFrame, *used: str) -> DataFrame:
     """The columns that an operator uses, and all others packed in one, so that none clashes with a column it adds."""
     return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("_others"))
@@ -38,6 +58,7 @@ def as_documents(df: DataFrame, docs: DataFrame, new_texts: bool = False) -> Dat
     return df.select(*[column.alias(c) for c, column in columns.items()])
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without words or without a clear language."""
     model = train_language_model(docs.where(~queries.held_out()))
@@ -46,17 +67,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return as_documents(found.where(clear).select("text", "_others"), docs)
 
 
+@in_small_batches
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep a repeated line only in the first document that holds it."""
     changed = deduplicate_lines(set_aside(docs, "doc_id", "text")).select("doc_id", "text", "_others")
     return as_documents(changed, docs, new_texts=True)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return drop_near_copies(docs)
 
 
+@in_small_batches
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Choose documents so that lengths, languages and sources get their weights."""
     used = "doc_id", "text", "lang", "source"
@@ -64,6 +88,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return as_documents(mixed.select(*used, "_others"), docs)
 
 
+@in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add the piece ids of every text."""
     return encode_pieces(docs, queries.piece_model_file())
