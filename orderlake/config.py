@@ -43,6 +43,11 @@ LARGE_SCALE_SETTINGS = {
 }
 
 
+# Most of the stored bytes are ids of random hex digits. Zstandard halves them;
+# Spark's default codec leaves them as they are.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
+
 def tune_session(spark: SparkSession, large_scale: bool = False) -> None:
     """Turn on adaptive execution and skew-join splitting; optionally the large-run settings."""
     settings = dict(ADAPTIVE_SETTINGS)

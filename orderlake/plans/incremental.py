@@ -8,39 +8,36 @@ batches taken together, file order being batch order, then row position.
 
 State, below ``<state_root>/state``, every table partitioned by ``_batch``:
 
-* ``items``, ``orders``, ``reviews``, ``translation``: the raw rows of every
-  batch, so that items of one batch pair with orders of any other;
+* ``items``, ``orders``, ``translation``: the raw rows of every batch, so that
+  items of one batch pair with orders of any other; ``reviews``: the order and
+  score of every review;
 * ``customers``, ``sellers``, ``products``: the first row of every key, in
   the batch that first held it; a later row of a known key is never stored;
-* ``fact_core``: items paired with orders, partitioned by ``year_month`` and
-  ``_batch``;
-* ``category_month``: revenue per month and English category, for the top
-  categories;
-* ``review_pairs`` and ``review_month_scores``: reviews paired with their
-  order rows, by month, and their score sums per month;
+* ``fact_rows``: items paired with orders, with customer place and native
+  category, in the batch that made the pair. Rows whose customer or product has
+  not arrived are marked ``_waiting`` and handed on from batch to batch;
+* ``month_totals``: items, revenue and delivery sums per month and category;
+* ``review_scores``: score sums per month of the reviews paired with orders;
 * ``orderless_reviews``: reviews without any order row, one version per
   applied batch.
 
 Published tables, below ``<state_root>/published``: the three dimensions,
-``fact_order_items``, ``monthly_revenue`` and ``delivery_metrics``
-(partitioned by ``year_month``), ``top_categories`` and ``reviews_monthly``.
-
-Applying a batch writes its own partitions with dynamic partition overwrite,
-so applying it again, or restarting it after a failure, rewrites the same
-partitions with the same rows. Only the months a batch touches are rewritten
-in the fact and the month metrics: months of its new item-order pairs, and
-months holding items whose customer or product first arrived with it. A batch
-that brings translation rows touches every month. The review metric keeps
-per-month score sums of review-order pairs (rewritten for touched months) and
-a versioned set of reviews whose order has not arrived yet (the ``NaT``
-month). A log of applied batches, with their order, lets a rerun skip them.
-Batches apply in order; re-applying the last one (a restart) is safe.
+``fact_order_items`` (partitioned by ``_batch``), ``monthly_revenue`` and
+``delivery_metrics`` (partitioned by ``year_month``), ``top_categories`` and
+``reviews_monthly``.
+
+Every batch replaces its own partitions, so applying it again, or restarting it
+after a failure, leaves the same rows. A fact row is written once, when its
+customer and product are known; the few rows still waiting are a partition of
+their own, replaced by every batch. Only a batch that brings translation rows,
+or the first customers or products, publishes the whole fact anew. Months are
+rewritten in the month metrics if the batch adds or completes fact rows in them.
+A log of applied batches, with their order, lets a rerun skip them. Batches
+apply in order; re-applying the last one (a restart) is safe.
 
 Pairing a batch reads all stored orders (for the batch's items) and all
-stored items (for the batch's orders). The read grows with history, but the
-shuffle need not: Spark's runtime bloom filter, on by default for scans above
-10 GB, filters the stored side by the batch's order ids before the exchange,
-so only matching rows move.
+stored items (for the batch's orders). A small batch is broadcast, so the
+stored rows do not move.
 """
 
 from __future__ import annotations
@@ -48,16 +45,17 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import MISSING_MONTH, coerce_timestamps, money_sum, month_label
+from orderlake.config import PARQUET_OPTIONS
+from orderlake.functions.columns import MISSING_MONTH, coerce_timestamps, month_label
 from orderlake.operators.dedup import keep_first
 from orderlake.operators.parallel import run_together
-from orderlake.operators.joins import join_keep_order, semi_keys
+from orderlake.operators.joins import hot_keys, join_keep_order
 from orderlake.operators.profile import union_all
 from orderlake.operators.slices import stored as written
 from orderlake.plans import metrics, star
@@ -65,6 +63,10 @@ from orderlake.sources.catalog import FILE_ORDER, MissingSourceError, data_colum
 from orderlake.sources.schema import require_columns
 
 BATCH = "_batch"
+# Marks fact rows whose customer or product has not arrived, and their published partition.
+WAITING = "_waiting"
+NOT_YET = "waiting"
+REVIEW_COLUMNS = ("order_id", "review_score")
 RAW = ("order_items", "purchase_orders", "order_reviews", "category_translation")
 KEYED = (("customers", "customer_id"), ("sellers", "seller_id"), ("products", "product_id"))
 STATE_NAME = {
@@ -89,21 +91,17 @@ PUBLISHED = (
 
 
 class Layout:
-    """Paths of the state, staging and published tables."""
+    """Paths of the state and published tables."""
 
     def __init__(self, state_root: str):
         root = state_root.rstrip("/")
         self.state = f"{root}/state"
-        self.staging = f"{root}/staging"
         self.published = f"{root}/published"
         self.log = f"{root}/state/applied"
 
     def table(self, name: str) -> str:
         return f"{self.state}/{name}"
 
-    def stage(self, batch: str, name: str) -> str:
-        return f"{self.staging}/{batch}/{name}"
-
     def out(self, name: str) -> str:
         return f"{self.published}/{name}"
 
@@ -129,10 +127,10 @@ def _overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
     )
 
 
-def _staged(df: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate result once and read it back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _store(df: DataFrame, path: str, batch: str) -> None:
+    """Replace one batch's partition of a table, written by the tasks that hold its rows."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**PARQUET_OPTIONS)
+    writer.parquet(f"{path}/{BATCH}={batch}")
 
 
 def _without_batch(df: DataFrame) -> DataFrame:
@@ -164,131 +162,135 @@ def apply_batch(spark: SparkSession, batch_root: str, batch: str, layout: Layout
     """Apply one batch; safe to repeat."""
     src = _load_batch(spark, batch_root)
     require_columns(src)
-    tag = F.lit(batch).alias(BATCH)
+    if _read(spark, layout.table("fact_core")) is not None:
+        raise ValueError(f"{layout.state} has an earlier layout; apply its batches to a new folder")
 
     # Raw rows of the growing sources, this batch's partition only.
     def store_raw(name: str) -> None:
         df = src[name]
-        _overwrite_partitions(df.select(*data_columns(df), tag), layout.table(STATE_NAME[name]), BATCH)
+        columns = REVIEW_COLUMNS if name == "order_reviews" else data_columns(df)
+        _store(df.select(*columns), layout.table(STATE_NAME[name]), batch)
 
     # Dimension keys first seen in this batch: the batch's first row per key,
     # minus keys held by other batches.
-    def store_new_keys(name: str, key: str) -> DataFrame:
+    def store_new_keys(name: str, key: str) -> None:
         firsts = keep_first(src[name], key)
         held = _read(spark, layout.table(STATE_NAME[name]))
         if held is not None:
-            held_keys = held.where(F.col(BATCH) != batch).select(F.col(key).alias("_held"))
-            firsts = firsts.join(held_keys, firsts[key].eqNullSafe(held_keys["_held"]), "left_anti")
-        fresh = _staged(firsts.select(*data_columns(firsts), tag), layout.stage(batch, name))
-        _overwrite_partitions(fresh, layout.table(STATE_NAME[name]), BATCH)
-        return fresh.select(key)
+            held_keys = held.where(F.col(BATCH) != batch).select(key)
+            # The null key is a key like others, but joins never match it.
+            if not held_keys.where(F.col(key).isNull()).isEmpty():
+                firsts = firsts.where(F.col(key).isNotNull())
+            firsts = join_keep_order(firsts, held_keys, key, "left_anti")
+        _store(firsts.select(*data_columns(firsts)), layout.table(STATE_NAME[name]), batch)
 
     tasks = {name: (lambda name=name: store_raw(name)) for name in RAW if name in src}
     tasks.update({name: (lambda name=name, key=key: store_new_keys(name, key)) for name, key in KEYED if name in src})
-    done = run_together(tasks)
-    new_keys: dict[str, DataFrame] = {name: done[name] for name, _ in KEYED if name in src}
+    run_together(tasks)
 
     stored = {name: _read(spark, layout.table(STATE_NAME[name])) for name in STATE_NAME}
     dims = {name: _without_batch(stored[name]) for name, _ in KEYED if stored[name] is not None}
-    if "products" in dims:
-        translation = stored["category_translation"]
-        dims["products"] = star.with_english(dims["products"], None if translation is None else _without_batch(translation))
-
-    _store_pairs(spark, src, batch, layout, stored["order_items"], stored["purchase_orders"])
-    core = _read(spark, layout.table("fact_core"))
+    translation = None if stored["category_translation"] is None else _without_batch(stored["category_translation"])
     whole = {f"dim_{name}": dim for name, dim in dims.items()}
-    if core is not None and "customers" in dims and "products" in dims:
-        touched = _staged(_touched_months(src, batch, stored, core, new_keys), layout.stage(batch, "touched_months"))
-        whole["top_categories"] = _rewrite_months(spark, layout, core, touched, dims)
+    if "products" in dims:
+        whole["dim_products"] = star.with_english(dims["products"], translation)
+
+    if stored["order_items"] is not None and stored["purchase_orders"] is not None:
+        _store_fact_rows(spark, src, batch, layout, stored["order_items"], stored["purchase_orders"], dims)
+        if "customers" in dims and "products" in dims:
+            first = any(name in src and stored[name].where(F.col(BATCH) != batch).isEmpty() for name in ("customers", "products"))
+            anew = first or "category_translation" in src
+            whole["top_categories"] = _publish_fact(spark, batch, layout, translation, anew)
     if stored["order_reviews"] is not None:
         whole["reviews_monthly"] = _review_months(spark, src, batch, layout, stored["purchase_orders"])
 
     # Tables rewritten whole: they are small (top ten, months) or are
     # dimensions published from their state.
-    run_together({name: (lambda name=name, df=df: df.write.mode("overwrite").parquet(layout.out(name))) for name, df in whole.items()})
+    def publish(name: str, df: DataFrame) -> None:
+        df.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(layout.out(name))
+
+    run_together({name: (lambda name=name, df=df: publish(name, df)) for name, df in whole.items()})
 
     # Done: record the batch.
     seq = _sequence_of(spark, layout, batch)
     _overwrite_partitions(spark.createDataFrame([(batch, seq)], f"{BATCH} string, seq int"), layout.log, BATCH)
 
 
-def _store_pairs(
+def _store_fact_rows(
     spark: SparkSession,
     src: dict[str, DataFrame],
     batch: str,
     layout: Layout,
-    items: DataFrame | None,
-    orders: DataFrame | None,
+    items: DataFrame,
+    orders: DataFrame,
+    dims: dict[str, DataFrame],
 ) -> None:
-    """Store the batch's new item-order pairs: its items with all orders, and earlier items with its orders."""
-    if items is None or orders is None:
-        return
-    pairs = []
+    """Store the fact rows that the batch makes or may complete.
+
+    These are its items with all orders, earlier items with its orders, and the
+    rows that were still waiting for their customer or product.
+    """
+    rows = []
     if "order_items" in src:
-        pairs.append(star.fact_core(items.where(F.col(BATCH) == batch).drop(BATCH), orders.drop(BATCH)))
+        rows.append(star.fact_core(items.where(F.col(BATCH) == batch).drop(BATCH), orders.drop(BATCH)))
     if "purchase_orders" in src:
-        pairs.append(
+        rows.append(
             star.fact_core(items.where(F.col(BATCH) != batch).drop(BATCH), orders.where(F.col(BATCH) == batch).drop(BATCH))
         )
-    if pairs:
-        new_core = _staged(union_all(pairs).select("*", F.lit(batch).alias(BATCH)), layout.stage(batch, "fact_core"))
-        _overwrite_partitions(new_core, layout.table("fact_core"), "year_month", BATCH)
-
-
-def _touched_months(
-    src: dict[str, DataFrame],
-    batch: str,
-    stored: dict[str, DataFrame | None],
-    core: DataFrame,
-    new_keys: dict[str, DataFrame],
-) -> DataFrame:
-    """Months whose fact rows change: new pairs, and rows whose customer or product key first arrived now.
-
-    Every month changes when the translation grew, and when the batch brings
-    the first customers or products, as no fact was published before.
-    """
-    months = core.select("year_month")
-    first = [name for name in ("customers", "products") if name in src and stored[name].where(F.col(BATCH) != batch).isEmpty()]
-    if first or "category_translation" in src:
-        return months.distinct()
-    parts = [core.where(F.col(BATCH) == batch).select("year_month")]
-    for name, key in (("customers", "customer_id"), ("products", "product_id")):
-        if name in new_keys:
-            parts.append(core.join(new_keys[name], key, "left_semi").select("year_month"))
-    return union_all(parts).distinct()
-
-
-def _rewrite_months(
-    spark: SparkSession, layout: Layout, core: DataFrame, touched: DataFrame, dims: dict[str, DataFrame]
-) -> DataFrame:
-    """Rewrite the touched months of the fact and of the month metrics; the new top categories."""
-    # Stored, since the frequent keys are counted before the rows are enriched.
-    changed = written(core.join(touched, "year_month", "left_semi").drop(BATCH), "changed_items")
-    fact_rows = star.enrich_fact(changed, dims["customers"], dims["products"])
-    _overwrite_partitions(fact_rows, layout.out("fact_order_items"), "year_month")
-    fact = spark.read.parquet(layout.out("fact_order_items")).join(touched, "year_month", "left_semi")
-    cat = metrics.category_column(fact)
-    # Items without a category stay in, so that every touched month is rewritten.
-    per_month = fact.groupBy("year_month", F.col(cat).alias("product_category")).agg(
-        money_sum("item_total").alias("revenue")
+    before = _read(spark, layout.table("fact_rows"))
+    if before is not None:
+        seq = _sequence_of(spark, layout, batch)
+        last = [b for b, n in _applied_sequence(spark, layout).items() if n == seq - 1]
+        waiting = before.where(F.col(BATCH).isin(last) & F.col(WAITING))
+        rows.append(waiting.drop(BATCH, WAITING, "customer_city", "customer_state", star.CATEGORY))
+    if not rows:
+        return
+    customers = dims.get("customers", spark.createDataFrame([], "customer_id string, customer_city string, customer_state string"))
+    products = dims.get("products", spark.createDataFrame([], f"product_id string, {star.CATEGORY} string"))
+    # Busy keys are counted where they are stored, so that the pairs are made only once.
+    hot = run_together(
+        {"customer_id": lambda: hot_keys(orders, "customer_id"), "product_id": lambda: hot_keys(items, "product_id")}
     )
+    names = products.select("product_id", star.CATEGORY)
+    _store(star.enrich_fact(union_all(rows), customers, names, hot, WAITING), layout.table("fact_rows"), batch)
+
+
+def _publish_fact(spark: SparkSession, batch: str, layout: Layout, translation: DataFrame | None, anew: bool) -> DataFrame:
+    """Publish the batch's fact rows, or all rows ``anew``, and the months they touch; the new top categories."""
+    stored = _read(spark, layout.table("fact_rows"))
+    current = stored.where(F.col(BATCH) == batch)
+    done = (stored if anew else current).where(~F.col(WAITING))
+    waiting = current.where(F.col(WAITING))
+
+    def english(rows: DataFrame) -> DataFrame:
+        # The lookup comes last, as a category listed twice repeats its rows.
+        named = star.with_english(rows.drop(BATCH, WAITING), translation)
+        return named.select(*[F.col(f"`{c}`") for c in named.columns if c != "year_month"], "year_month")
+
+    def replace(of_rows: Callable[[DataFrame], DataFrame], path: str) -> None:
+        if anew:
+            writer = of_rows(english(done)).withColumn(BATCH, F.lit(batch)).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").options(**PARQUET_OPTIONS).partitionBy(BATCH).parquet(path)
+        else:
+            _store(of_rows(english(done)), path, batch)
+        _store(of_rows(english(waiting)), path, NOT_YET)
+
     run_together(
         {
-            "monthly_revenue": lambda: _overwrite_partitions(
-                metrics.monthly_revenue(fact), layout.out("monthly_revenue"), "year_month"
-            ),
-            "delivery_metrics": lambda: _overwrite_partitions(
-                metrics.delivery_metrics(fact), layout.out("delivery_metrics"), "year_month"
-            ),
-            "category_month": lambda: _overwrite_partitions(per_month, layout.table("category_month"), "year_month"),
+            "fact": lambda: replace(lambda rows: rows, layout.out("fact_order_items")),
+            "totals": lambda: replace(metrics.month_category_totals, layout.table("month_totals")),
         }
     )
-    months = spark.read.schema("product_category string, revenue double, year_month string").parquet(
-        layout.table("category_month")
+    totals = _without_batch(spark.read.parquet(layout.table("month_totals")))
+    touched = (stored if anew else current).select("year_month").distinct()
+    changed = metrics.metrics_from_totals(totals.join(touched, "year_month", "left_semi"))
+    run_together(
+        {
+            name: (lambda name=name: _overwrite_partitions(changed[name], layout.out(name), "year_month"))
+            for name in ("monthly_revenue", "delivery_metrics")
+        }
     )
-    named = months.where(F.col("product_category").isNotNull())
-    totals = named.groupBy("product_category").agg(money_sum("revenue").alias("revenue"))
-    return totals.orderBy(F.desc("revenue"), F.asc("product_category")).limit(metrics.TOP_K)
+    return metrics.metrics_from_totals(totals)["top_categories"]
 
 
 def _sequence_of(spark: SparkSession, layout: Layout, batch: str) -> int:
@@ -309,58 +311,44 @@ def _scores(df: DataFrame) -> DataFrame:
 def _review_months(
     spark: SparkSession, src: dict[str, DataFrame], batch: str, layout: Layout, orders: DataFrame | None
 ) -> DataFrame:
-    """The review metric, maintained from review-order pairs and reviews still without an order.
+    """The review metric, maintained from score sums and reviews still without an order.
 
     A review's rows are its pairs with every order row of its id, or one
-    ``NaT`` row while no order row exists. Pairs only ever grow, so they are
-    stored by month and batch and only touched months' score sums are
-    recomputed. Reviews without an order only shrink; that small set is kept
-    as one version per applied batch, each derived from the previous one, so
-    replaying a batch derives the same version again.
+    ``NaT`` row while no order row exists. Pairs only ever grow, so every batch
+    adds the score sums of its own. Reviews without an order only shrink; that
+    small set is kept as one version per applied batch, each derived from the
+    previous one, so replaying a batch derives the same version again.
     """
     seq = _sequence_of(spark, layout, batch)
-    reviews = spark.read.parquet(layout.table("reviews"))
+    reviews = spark.read.parquet(layout.table("reviews")).select(*REVIEW_COLUMNS, BATCH)
     if orders is None:
         orders = spark.createDataFrame([], f"order_id string, {star.PURCHASE_TIME} string, {BATCH} string")
     times = coerce_timestamps(orders.select("order_id", star.PURCHASE_TIME, BATCH))
-
-    def paired(r: DataFrame, o: DataFrame) -> DataFrame:
-        joined = join_keep_order(r.drop(BATCH), o.drop(BATCH), "order_id", "inner")
-        return joined.withColumn("year_month", month_label(star.PURCHASE_TIME)).drop(star.PURCHASE_TIME)
+    months = times.select("order_id", month_label(star.PURCHASE_TIME).alias("year_month"), BATCH)
 
     pairs = []
     if "order_reviews" in src:
-        pairs.append(paired(reviews.where(F.col(BATCH) == batch), times))
+        pairs.append(join_keep_order(reviews.where(F.col(BATCH) == batch).drop(BATCH), months.drop(BATCH), "order_id", "left"))
     if "purchase_orders" in src:
-        pairs.append(paired(reviews.where(F.col(BATCH) != batch), times.where(F.col(BATCH) == batch)))
-    if pairs:
-        staged = _staged(union_all(pairs).select("*", F.lit(batch).alias(BATCH)), layout.stage(batch, "review_pairs"))
-        _overwrite_partitions(staged, layout.table("review_pairs"), "year_month", BATCH)
-        touched = staged.select("year_month").distinct()
-        stored_pairs = _read(spark, layout.table("review_pairs"))
-        if stored_pairs is not None:
-            changed = stored_pairs.join(touched, "year_month", "left_semi")
-            _overwrite_partitions(_scores(changed), layout.table("review_month_scores"), "year_month")
-
-    # Reviews without any order row: the previous version minus those whose
-    # order arrived now, plus this batch's reviews whose order is nowhere.
-    order_ids = semi_keys(orders, "order_id")
-    parts = []
+        new_orders = months.where(F.col(BATCH) == batch).drop(BATCH)
+        pairs.append(join_keep_order(reviews.where(F.col(BATCH) != batch).drop(BATCH), new_orders, "order_id", "inner"))
     before = _read(spark, f"{layout.table('orderless_reviews')}/seq={seq - 1}") if seq else None
-    if before is not None:
-        parts.append(before)
-    if "order_reviews" in src:
-        parts.append(reviews.where(F.col(BATCH) == batch).drop(BATCH))
-    if parts:
-        orderless = join_keep_order(union_all(parts), order_ids, "order_id", "left_anti")
-    else:
-        orderless = reviews.drop(BATCH).limit(0)
-    orderless.write.mode("overwrite").parquet(f"{layout.table('orderless_reviews')}/seq={seq}")
-    orderless = spark.read.parquet(f"{layout.table('orderless_reviews')}/seq={seq}")
+    orderless = [] if before is None else [before]
+    if before is not None and "purchase_orders" in src:
+        orderless = [join_keep_order(before, new_orders.select("order_id"), "order_id", "left_anti")]
+    if pairs:
+        # Stored, since both the sums and the reviews without an order come from it.
+        met = written(union_all(pairs), "review_pairs")
+        _store(_scores(met.where("year_month is not null")), layout.table("review_scores"), batch)
+        orderless.append(met.where("year_month is null").select(*REVIEW_COLUMNS))
+    if not orderless:
+        orderless = [reviews.drop(BATCH).limit(0)]
+    path = f"{layout.table('orderless_reviews')}/seq={seq}"
+    union_all(orderless).write.mode("overwrite").parquet(path)
 
     columns = ["year_month", "score_sum", "score_n", "rows"]
-    parts = [_scores(orderless.withColumn("year_month", F.lit(MISSING_MONTH))).select(columns)]
-    stored = _read(spark, layout.table("review_month_scores"))
+    parts = [_scores(spark.read.parquet(path).withColumn("year_month", F.lit(MISSING_MONTH))).select(columns)]
+    stored = _read(spark, layout.table("review_scores"))
     if stored is not None:
         parts.append(stored.select(columns))
     # A month whose scores are all null keeps its row with a null mean.
@@ -383,8 +371,7 @@ def published_tables(spark: SparkSession, state_root: str) -> dict[str, DataFram
         if df is None:
             continue
         if name == "fact_order_items":
-            # A partition column is read last; it is also the fact's last column.
-            df = df.select(*[c for c in df.columns if c != "year_month"], "year_month")
+            df = _without_batch(df)
         elif name in ("monthly_revenue", "delivery_metrics"):
             df = df.select("year_month", *[c for c in df.columns if c != "year_month"])
         out[name] = df

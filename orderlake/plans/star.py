@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import coerce_timestamps, item_total, month_label
 from orderlake.operators.dedup import keep_first
-from orderlake.operators.joins import hot_keys, hot_keys_of, join_keep_order, split_join
+from orderlake.operators.joins import hot_keys, join_keep_order, split_join
 from orderlake.operators.parallel import run_together
 from orderlake.sources.catalog import FILE_ORDER, data_columns
 
@@ -173,15 +173,24 @@ def fact_core(items: DataFrame, orders: DataFrame) -> DataFrame:
     return core
 
 
-def enrich_fact(core: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """Add customer place and both category names to fact core rows, in the fact's column order."""
+def enrich_fact(
+    core: DataFrame, customers_dim: DataFrame, products_dim: DataFrame, hot: dict[str, list], waiting: str
+) -> DataFrame:
+    """Add customer place and categories to fact core rows, in the fact's column order.
+
+    ``hot`` holds the busy values of ``customer_id`` and ``product_id``. The last
+    column, named by ``waiting``, is true where the customer or the product of a
+    row is not in its dimension.
+    """
     base = [c for c in core.columns if c != "year_month"]
     tail = ["year_month"] if "year_month" in core.columns else []
     place_cols = ["customer_city", "customer_state"]
     category_cols = [c for c in (CATEGORY, ENGLISH) if c in products_dim.columns]
-    places = customers_dim.select("customer_id", *place_cols)
-    hot = hot_keys_of(core, ("customer_id", "product_id"))
+    places = customers_dim.select("customer_id", *place_cols, F.lit(True).alias("_placed"))
     placed = split_join(core, places, "customer_id", hot["customer_id"], spread_by="order_id")
-    names = products_dim.select("product_id", *category_cols)
+    names = products_dim.select("product_id", *category_cols, F.lit(True).alias("_named"))
     named = split_join(placed, names, "product_id", hot["product_id"], spread_by="order_id")
-    return named.select(*[F.col(f"`{c}`") for c in [*base, *place_cols, *category_cols, *tail]])
+    absent = (F.col("customer_id").isNotNull() & F.col("_placed").isNull()) | (
+        F.col("product_id").isNotNull() & F.col("_named").isNull()
+    )
+    return named.select(*[F.col(f"`{c}`") for c in [*base, *place_cols, *category_cols, *tail]], absent.alias(waiting))

@@ -80,3 +80,24 @@ def test_reapplying_and_restarting_change_nothing(spark, odd, batches, tmp_path)
     incremental.apply_batches(spark, batches, state)
     assert incremental.applied_batches(spark, layout) == {incremental.batch_id(b) for b in batches}
     assert_equals_full_run(spark, odd, state)
+
+
+def test_fact_rows_stay_as_written_and_english_names_may_come_late(spark, odd, tmp_path):
+    """Later orders leave the rows of the first batch alone; later translations reach them all."""
+    first, second, third = (str(tmp_path / name) for name in ("first", "second", "third"))
+    for name in SOURCES:
+        df = spark.read.parquet(f"{odd}/{name}.parquet").select("*", F.col("_metadata.row_index").alias("_pos"))
+        cut = df.count() // 2 if name in ("order_items", "purchase_orders") else df.count()
+        df.where(F.col("_pos") < cut).drop("_pos").coalesce(1).write.parquet(f"{first}/{name}.parquet")
+        if name in ("order_items", "purchase_orders"):
+            df.where(F.col("_pos") >= cut).drop("_pos").coalesce(1).write.parquet(f"{second}/{name}.parquet")
+    spark.read.parquet(f"{odd}/category_translation.parquet").coalesce(1).write.parquet(f"{third}/category_translation.parquet")
+
+    state = tmp_path / "state"
+    fact = state / "published" / "fact_order_items" / f"_batch={incremental.batch_id(first)}"
+    incremental.apply_batches(spark, [first], str(state))
+    written = {p.name for p in fact.glob("*.parquet")}
+    incremental.apply_batches(spark, [second], str(state))
+    assert written and written == {p.name for p in fact.glob("*.parquet")}
+    incremental.apply_batches(spark, [third], str(state))
+    assert_equals_full_run(spark, odd, str(state))
