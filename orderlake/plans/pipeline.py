@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.config import fresh_folder
+from orderlake.config import PARQUET_OPTIONS, fresh_folder
 from orderlake.functions.columns import coerce_timestamps
 from orderlake.operators.parallel import run_together
 from orderlake.operators.profile import table_shape, union_all
@@ -114,7 +114,7 @@ def run_csv_etl(
     landing = fresh_folder(spark, "csv-sources")
 
     def land(name: str, df: DataFrame) -> DataFrame:
-        coerce_timestamps(df, layout=time_layout).write.parquet(f"{landing}/{name}")
+        coerce_timestamps(df, layout=time_layout).write.options(**PARQUET_OPTIONS).parquet(f"{landing}/{name}")
         return spark.read.parquet(f"{landing}/{name}")
 
     catalog = run_together({name: (lambda name=name, df=df: land(name, df)) for name, df in typed.items()})

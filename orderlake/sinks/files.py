@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType, TimestampNTZType
 
+from orderlake.config import PARQUET_OPTIONS
 from orderlake.sources.csv import CSV_READ_OPTIONS
 
 # Writer options that read back to the same values: doubled quotes, blanks
@@ -76,7 +77,7 @@ def replace_table(df: DataFrame, name: str, database: str | None = None, buckets
     spark = df.sparkSession
     db = database or spark.catalog.currentDatabase()
     full = f"{db}.{name}"
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").options(**PARQUET_OPTIONS)
     if buckets:
         writer = writer.bucketBy(*buckets).sortBy(buckets[1])
     if spark.catalog.tableExists(full):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import glob
+import os
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 
@@ -135,3 +137,12 @@ def test_managed_table_stays_managed_and_can_be_retired(spark):
         assert table_detail(spark, "default.managed_example", "Type") == "MANAGED"
     retire_table(spark, "managed_example")
     assert not spark.catalog.tableExists("default.managed_example")
+
+
+def test_random_ids_take_half_their_text_in_a_catalog_table(spark):
+    """Ids of 32 hex digits hold 16 bytes; a stored table comes close to that."""
+    ids = spark.range(0, 20000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("order_id"))
+    table = replace_table(ids, "compressed_ids")
+    stored = sum(os.path.getsize(unquote(urlparse(f).path)) for f in table.inputFiles())
+    assert table.count() == 20000
+    assert stored < 20000 * 24
